@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Python workers; ship them by value so workers
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def heavy_hitters(df: DataFrame, item: str, counters: int) -> DataFrame:
     """Misra-Gries summary of `item`: (item, est) with est <= true count.

@@ -235,3 +235,10 @@ def lead_snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_run_folder(spark, 'lead_snapshot')}/stg_leads"
     write_json_snapshot(staged, path)
     return read_json_snapshot(spark, path, S.STG_LEADS)
+
+
+def read_lead_pages(spark: SparkSession, pages_path: str, pipeline_id: int | None = S.RENTAL_PIPELINE_ID) -> DataFrame:
+    """Lead API pages landed as JSON text (extract_date, page, body) to decoded lead
+    records in page order, optionally only one pipeline's."""
+    pages = spark.read.schema(S.LANDED_PAGES).parquet(pages_path)
+    return P.lead_entries(pages, pipeline_id)
