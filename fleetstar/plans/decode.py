@@ -18,7 +18,7 @@ from fleetstar.functions import (
     ts_from_epoch_seconds,
 )
 
-_BAG = F.col("custom_fields_values")
+_BAG = "custom_fields_values"
 
 
 def _typed(raw: Column, kind: str) -> Column:
@@ -46,7 +46,7 @@ def _bad_fields(checks: list[tuple[str, Column]]) -> Column:
 def _decode_bag(fields: list[tuple[str, int, str]]) -> tuple[list[Column], list[tuple[str, Column]]]:
     cols, checks = [], []
     for name, field_id, kind in fields:
-        raw = custom_field(_BAG, field_id)
+        raw = custom_field(F.col(_BAG), field_id)
         value = _typed(raw, kind)
         cols.append(value.alias(name))
         if kind != "text":

@@ -46,8 +46,6 @@ LEAD_FIELDS = [
     ("rental_end", 883845, "epoch_ts"),
 ]
 
-DEC = T.DecimalType(38, 9)
-NTZ = T.TimestampNTZType()
 
 BAG = T.ArrayType(
     T.StructType(
@@ -59,8 +57,27 @@ BAG = T.ArrayType(
 )
 
 
+DEC = T.DecimalType(38, 9)
+NTZ = T.TimestampNTZType()
+
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "decimal(38,9)": DEC,
+}
+
+
 def _fields(spec: str) -> list[T.StructField]:
-    return list(T._parse_datatype_string(f"struct<{spec}>").fields)
+    """Fields of a flat column list such as "id bigint, name string" (no session needed)."""
+    out = []
+    for part in spec.replace("decimal(38,9)", "decimal(38;9)").split(","):
+        name, type_name = part.split()
+        out.append(T.StructField(name, _TYPES[type_name.replace(";", ",")]))
+    return out
 
 
 CAR_COLS = "id bigint, model string, color string, year int, plate string, vin string, dailyrate decimal(38,9)"
