@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,15 @@ SCHEMAS = {
     "fact_fleet_usage_day": S.FACT_FLEET_USAGE_DAY,
 }
 
+# Tables whose inputs are all in earlier groups; a group's tables are independent
+# Spark jobs and are submitted together.
+DEPENDENCY_LEVELS = [
+    ["stg_cars", "stg_clients", "stg_leads", "dict_status_leads"],
+    ["ods_cars_hist", "ods_clients_hist", "ods_leads_hist", "dim_status"],
+    ["dim_car", "dim_client", "fact_lead_status_change"],
+    ["fact_rentals", "fact_fleet_usage_day"],
+]
+
 _ENTITY_OF = {"stg_cars": "cars", "stg_clients": "clients", "stg_leads": "leads"}
 _HIST_OF = {"ods_cars_hist": "cars", "ods_clients_hist": "clients", "ods_leads_hist": "leads"}
 
@@ -124,15 +134,23 @@ class DailyRefresh:
         prior = self._prior("dict_status_leads")
         return prior if prior is not None else tables.load(self.spark, self.data_dir, "status_dict", S.STATUS_DICT)
 
+    def _extract(self, entity: str) -> DataFrame:
+        """The day's first valid record per id, decoded once per run and committed,
+        together with the day's quarantine and load counts."""
+        name = f"_extract_{entity}"
+        if self.store.commit_record(self.version, name) is None:
+            decoded = ST.decoded_entities(self.spark, self.data_dir, entity, self.day)
+            self.store.write(ST.quarantine_records(decoded, entity), self.version, f"_quarantine_{entity}")
+            self.store.write(ST.load_counts(decoded, entity), self.version, f"_load_counts_{entity}")
+            self.store.write(ST.stage_first_seen(decoded, entity), self.version, name)
+        return self.store.read(self.version, name, ST.STAGING_SCHEMA[entity])
+
     # -- table builders
     def build(self, table: str) -> DataFrame:
         ts = self.run_ts
         if table in _ENTITY_OF:
             entity = _ENTITY_OF[table]
-            decoded = ST.decoded_entities(self.spark, self.data_dir, entity, self.day)
-            self.store.write(ST.quarantine_records(decoded, entity), self.version, f"_quarantine_{entity}")
-            self.store.write(ST.load_counts(decoded, entity), self.version, f"_load_counts_{entity}")
-            batch = ST.stage_first_seen(decoded, entity)
+            batch = self._extract(entity)
             prior = self._prior(table)
             if prior is None:
                 return batch
@@ -148,10 +166,7 @@ class DailyRefresh:
         if table in _HIST_OF:
             entity = _HIST_OF[table]
             stg = self._committed(f"stg_{entity}")
-            if self.staging_mode == "latest":
-                source = stg
-            else:
-                source = ST.stage_first_seen(ST.decoded_entities(self.spark, self.data_dir, entity, self.day), entity)
+            source = stg if self.staging_mode == "latest" else self._extract(entity)
             return H.merge_history(self._prior_history(entity), source, entity, ts)
         if table == "dim_car":
             return W.dim_from_history(self._prior(table), self._committed("ods_cars_hist"), S.DIM_CAR, ts, "current cars")
@@ -174,22 +189,27 @@ class DailyRefresh:
             return W.fact_fleet_usage_day(self._prior(table), self._committed("ods_leads_hist"), self._committed("dim_car"), ts)
         raise ValueError(f"unknown table {table!r}")
 
-    def run(self, only: list[str] | None = None) -> list[dict]:
-        """Build (or skip, when committed) every table, in order; returns commit records."""
-        records = []
-        for table in TABLE_ORDER:
-            if only is not None and table not in only:
-                continue
-            rec = self.store.commit_record(self.version, table)
-            if rec is None:
-                rec = self.store.write(self.build(table), self.version, table)
-                log.info("committed %s (%s rows) for run %s", table, rec["row_count"], self.version)
-            if table == "dict_status_leads":
-                self.store.write(tables.empty(self.spark, S.STATUS_STG), self.version, "dict_status_leads_stg_cleared")
-            records.append(rec)
+    def _ensure(self, table: str) -> dict:
+        rec = self.store.commit_record(self.version, table)
+        if rec is None:
+            rec = self.store.write(self.build(table), self.version, table)
+            log.info("committed %s (%s rows) for run %s", table, rec["row_count"], self.version)
+        if table == "dict_status_leads":
+            self.store.write(tables.empty(self.spark, S.STATUS_STG), self.version, "dict_status_leads_stg_cleared")
+        return rec
+
+    def run(self, only: list[str] | None = None, parallel: int = 4) -> list[dict]:
+        """Build (or skip, when committed) every table level by level; returns commit
+        records in table order."""
+        records: dict[str, dict] = {}
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            for level in DEPENDENCY_LEVELS:
+                todo = [t for t in level if only is None or t in only]
+                for table, rec in zip(todo, pool.map(self._ensure, todo)):
+                    records[table] = rec
         if only is None:
             self.store.write(self.spark.createDataFrame([{"run": self.version}], "run string"), self.version, "_run_complete")
-        return records
+        return [records[t] for t in TABLE_ORDER if t in records]
 
 
 def _summary(spark: SparkSession, records: list[dict]) -> DataFrame:

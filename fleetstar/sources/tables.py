@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,16 +72,23 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[tuple[str, str], dict] = {}
 
     def _commit_path(self, version: str, table: str) -> str:
         return f"{self.root}/_commits/{version}/{table}"
 
     def commit_record(self, version: str, table: str) -> dict | None:
+        known = self._known.get((version, table))
+        if known is not None:
+            return known
         try:
             rows = self.spark.read.parquet(self._commit_path(version, table)).collect()
         except AnalysisException:
             return None
-        return rows[0].asDict() if rows else None
+        if not rows:
+            return None
+        self._known[(version, table)] = rows[0].asDict()
+        return self._known[(version, table)]
 
     def is_committed(self, version: str, table: str) -> bool:
         return self.commit_record(version, table) is not None
@@ -96,14 +103,15 @@ class TableStore:
         if existing is not None:
             return existing
         data_path = f"{self.root}/{table}/{version}/{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
+        rows = Observation(f"rows_{uuid.uuid4().hex}")
+        writer = df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(data_path)
-        count = self.spark.read.parquet(data_path).count()
-        record = {"table": table, "version": version, "path": data_path, "row_count": count}
+        record = {"table": table, "version": version, "path": data_path, "row_count": int(rows.get["n"])}
         self.spark.createDataFrame([record], "table string, version string, path string, row_count bigint") \
             .coalesce(1).write.mode("errorifexists").parquet(self._commit_path(version, table))
+        self._known[(version, table)] = record
         return record
 
     def read(self, version: str, table: str, schema: T.StructType) -> DataFrame:

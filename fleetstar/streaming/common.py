@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of Parquet files landing in `landing_dir`, oldest first."""
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    """A stream of Parquet files landing anywhere under `landing_dir`, oldest first."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false").option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(landing_dir)
