@@ -1,90 +1,82 @@
 """Continuous lead staging: the first valid record of each lead, exactly once.
 
-Records are decoded and checked as in batch staging. A stateful step keyed by lead
-id remembers which ids are staged (in the checkpointed state store), so a lead is
-staged once with its earliest record by (extract_date, page, pos) and a record
-delivered again after a restart changes nothing. Staged rows and quarantined
-records go to file sinks, whose commit logs make each output exactly-once.
+Each micro-batch is decoded and checked as in batch staging, reduced to its first
+valid record per lead id by (extract_date, page, pos), and anti-joined with the
+ids already staged. The batch's new rows and its quarantined records are
+committed under the batch id; a batch replayed after a restart finds its commit
+and changes nothing, and a record delivered again finds its id already staged.
+All of it runs as DataFrame plans inside `foreachBatch`.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetstar import schemas as S
-from fleetstar.functions import load_stamp
+from fleetstar.operators.merge import first_per_key
 from fleetstar.plans.decode import decode_leads
+from fleetstar.plans.staging import ENTITY_COLUMNS, quarantine_records
+from fleetstar.functions import load_stamp
+from fleetstar.sources.tables import TableStore
 from fleetstar.streaming.common import read_landing, run_available
 
-# Functions of this module run inside Python workers; ship them by value so workers
-# need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_OUT_COLS = [f.name for f in S.STG_LEADS.fields if f.name != "load_date"]
-_CANDIDATE = S.struct(S.LEAD_COLS, "extract_date date, page int, pos int")
-
-
-def _first_unseen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if rows.empty:
-        return
-    first = rows.sort_values(["extract_date", "page", "pos"], kind="mergesort").head(1)
-    state.update((True,))
-    yield first
-
-
-def staged_leads_stream(records: DataFrame) -> DataFrame:
-    """Streaming staging rows from a stream of lead records."""
-    decoded = decode_leads(records)
-    valid = decoded.where((F.size("bad_fields") == 0) & F.col("id").isNotNull()).select(*_CANDIDATE.fieldNames())
-    staged = valid.groupBy("id").applyInPandasWithState(
-        _first_unseen, _CANDIDATE, "staged boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    return staged.select(*_OUT_COLS, load_stamp(F.col("extract_date"), S.LOAD_HOUR).alias("load_date"))
-
-
-def quarantined_leads_stream(records: DataFrame) -> DataFrame:
-    decoded = decode_leads(records)
-    return decoded.where(F.size("bad_fields") > 0).select(
-        F.lit("leads").alias("entity"), "extract_date", "page", "pos", "id", F.col("bad_fields").alias("reasons")
-    )
+_STAGED = "stg_leads"
+_QUARANTINE = "quarantine_leads"
+
+
+class StreamingStaging:
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark = spark
+        self.store = TableStore(spark, f"{out_dir.rstrip('/')}/store")
+
+    def _committed(self, table: str) -> DataFrame | None:
+        try:
+            recs = self.spark.read.parquet(f"{self.store.root}/_commits/batch=*/{table}").collect()
+        except AnalysisException:
+            return None
+        paths = [r["path"] for r in recs if r["row_count"] > 0]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def staged(self) -> DataFrame:
+        df = self._committed(_STAGED)
+        return df.select(*S.STG_LEADS.fieldNames()) if df is not None else self.spark.createDataFrame([], S.STG_LEADS)
+
+    def quarantined(self) -> DataFrame:
+        df = self._committed(_QUARANTINE)
+        schema = "entity string, extract_date date, page int, pos int, id bigint, reasons array<string>"
+        return df if df is not None else self.spark.createDataFrame([], schema)
+
+    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        version = f"batch={batch_id:012d}"
+        if self.store.is_committed(version, _STAGED):
+            return
+        decoded = decode_leads(batch)
+        self.store.write(quarantine_records(decoded, "leads"), version, _QUARANTINE)
+        valid = decoded.where((F.size("bad_fields") == 0) & F.col("id").isNotNull())
+        first = first_per_key(valid, ["id"], ["extract_date", "page", "pos"])
+        new = first.join(self.staged().select("id"), "id", "left_anti")
+        rows = new.select(*ENTITY_COLUMNS["leads"], load_stamp(F.col("extract_date"), S.LOAD_HOUR).alias("load_date"))
+        self.store.write(rows, version, _STAGED)
 
 
 def run_lead_staging(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int | None = 1) -> None:
     """Process every lead-record file landed so far (available-now), then stop.
 
-    Progress and state live in `out_dir/_checkpoints`; a later call resumes there.
+    Progress lives in `out_dir/_checkpoints`; a later call resumes there.
     """
-    records = read_landing(spark, landing_dir, S.LEAD_RECORDS, files_per_batch)
-    staging = (
-        staged_leads_stream(records)
-        .writeStream.format("parquet")
+    job = StreamingStaging(spark, out_dir)
+    query = (
+        read_landing(spark, landing_dir, S.LEAD_RECORDS, files_per_batch)
+        .writeStream.foreachBatch(job.on_batch)
         .option("checkpointLocation", f"{out_dir}/_checkpoints/staging")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(f"{out_dir}/stg_leads")
-    )
-    quarantine = (
-        quarantined_leads_stream(records)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/quarantine")
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(f"{out_dir}/quarantine_leads")
+        .start()
     )
-    run_available(staging)
-    run_available(quarantine)
+    run_available(query)
 
 
 def read_staged(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The staging table written by the stream (committed files only)."""
-    return spark.read.schema(S.STG_LEADS).parquet(f"{out_dir}/stg_leads")
+    """The staging table committed by the stream."""
+    return StreamingStaging(spark, out_dir).staged()
