@@ -156,7 +156,7 @@ def _unknown_entries(rows: DataFrame, entity: str) -> DataFrame:
         F.struct("extract_date", "page", "pos", "landing_seq").alias("_row"),
         F.explode("custom_fields_values").alias("e"),
     ).select("_row", F.col("e.field_id").alias("field_id"))
-    unknown = entries.where(~F.col("field_id").isin(KNOWN_FIELDS[entity]) | F.col("field_id").isNull())
+    unknown = entries.where(~F.col("field_id").isin(KNOWN_FIELDS[entity]))
     per_row = unknown.groupBy("field_id", "_row").agg(F.count(F.lit(1)).alias("_n"))
     return per_row.groupBy("field_id").agg(F.count(F.lit(1)).alias("records"), F.sum("_n").cast("bigint").alias("entries")).select(
         F.lit(entity).alias("entity"), "field_id", "records", "entries"

@@ -9,10 +9,11 @@ written table, and an interrupted write is simply never referenced.
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,27 +65,50 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 class TableStore:
     """A folder of committed tables.
 
-    Layout: `<root>/<table>/<version>/<attempt>/` holds data files and
-    `<root>/_commits/<version>/<table>/` holds the commit record (table, version,
-    data path, row count). `version` names a run, for example its run time.
+    Data of a table goes to `<root>/<table>/<version>/<attempt>/`, where `version`
+    names a run (for example its run time). A table is committed by writing a
+    one-row commit record (table, version, data path, row count) to its own folder
+    `<root>/_commits/<version>/<table>/` once the data is written. Spark publishes
+    the record's file only when its write job commits, so the log never points at a
+    partly written table, and concurrent commits of different tables never share a
+    folder.
     """
 
+    _LOG_SCHEMA = "table string, version string, path string, row_count bigint"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.log_path = f"{self.root}/_commits"
         self._known: dict[tuple[str, str], dict] = {}
-
-    def _commit_path(self, version: str, table: str) -> str:
-        return f"{self.root}/_commits/{version}/{table}"
+        self._log_ready = False
+        self._lock = threading.Lock()
+
+    def _log(self) -> DataFrame:
+        with self._lock:
+            if not self._log_ready:
+                # An empty record folder, so that reading the log never fails on a new store.
+                empty = self.spark.createDataFrame([], self._LOG_SCHEMA)
+                empty.write.mode("append").parquet(f"{self.log_path}/_store/_created")
+                self._log_ready = True
+        return self.spark.read.schema(self._LOG_SCHEMA).parquet(f"{self.log_path}/*/*")
+
+    def records(self, table: str | None = None) -> list[dict]:
+        """Every commit record, optionally of one table (first commit per version wins)."""
+        log = self._log()
+        if table is not None:
+            log = log.where(F.col("table") == F.lit(table))
+        out: dict[tuple[str, str], dict] = {}
+        for row in log.collect():
+            out.setdefault((row["version"], row["table"]), row.asDict())
+        self._known.update(out)
+        return list(out.values())
 
     def commit_record(self, version: str, table: str) -> dict | None:
         known = self._known.get((version, table))
         if known is not None:
             return known
-        try:
-            rows = self.spark.read.parquet(self._commit_path(version, table)).collect()
-        except AnalysisException:
-            return None
+        rows = self._log().where((F.col("table") == F.lit(table)) & (F.col("version") == F.lit(version))).limit(1).collect()
         if not rows:
             return None
         self._known[(version, table)] = rows[0].asDict()
@@ -103,14 +127,16 @@ class TableStore:
         if existing is not None:
             return existing
         data_path = f"{self.root}/{table}/{version}/{uuid.uuid4().hex}"
-        rows = Observation(f"rows_{uuid.uuid4().hex}")
-        writer = df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("errorifexists")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(data_path)
-        record = {"table": table, "version": version, "path": data_path, "row_count": int(rows.get["n"])}
-        self.spark.createDataFrame([record], "table string, version string, path string, row_count bigint") \
-            .coalesce(1).write.mode("errorifexists").parquet(self._commit_path(version, table))
+        # Counting a Parquet table reads only its footers.
+        count = self.spark.read.parquet(data_path).count()
+        record = {"table": table, "version": version, "path": data_path, "row_count": int(count)}
+        self.spark.createDataFrame([record], self._LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.log_path}/{version}/{table}"
+        )
         self._known[(version, table)] = record
         return record
 
@@ -119,5 +145,16 @@ class TableStore:
         record = self.commit_record(version, table)
         if record is None:
             raise FileNotFoundError(f"table {table!r} has no committed version {version!r} in {self.root}")
-        df = self.spark.read.parquet(record["path"])
+        return self._read_path(record["path"], schema)
+
+    def read_all(self, table: str, schema: T.StructType, prefix: str = "") -> DataFrame:
+        """The union of every committed version of `table` whose version starts with `prefix`."""
+        paths = [r["path"] for r in self.records(table) if r["version"].startswith(prefix) and r["row_count"] > 0]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self._read_path(paths, schema)
+
+    def _read_path(self, path: str | list[str], schema: T.StructType) -> DataFrame:
+        paths = [path] if isinstance(path, str) else path
+        df = self.spark.read.parquet(*paths)
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

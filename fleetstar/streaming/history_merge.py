@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,18 +35,11 @@ class StreamingHistory:
 
     # -- state
     def merged_days(self) -> list[dt.date]:
-        try:
-            recs = self.spark.read.parquet(f"{self.store.root}/_commits/day=*/{_HISTORY}")
-        except AnalysisException:
-            return []
-        return sorted(dt.date.fromisoformat(r["version"][4:]) for r in recs.select("version").collect())
+        recs = self.store.records(_HISTORY)
+        return sorted(dt.date.fromisoformat(r["version"][4:]) for r in recs if r["version"].startswith("day-"))
 
     def buffered(self) -> DataFrame | None:
-        try:
-            recs = self.spark.read.parquet(f"{self.store.root}/_commits/batch=*/{_BUFFER}").collect()
-        except AnalysisException:
-            return None
-        paths = [r["path"] for r in recs if r["row_count"] > 0]
+        paths = [r["path"] for r in self.store.records(_BUFFER) if r["row_count"] > 0]
         if not paths:
             return None
         return self.spark.read.parquet(*paths)
@@ -56,11 +48,11 @@ class StreamingHistory:
         days = self.merged_days()
         if not days:
             return self.initial
-        return self.store.read(f"day={days[-1].isoformat()}", _HISTORY, S.LEADS_HIST)
+        return self.store.read(f"day-{days[-1].isoformat()}", _HISTORY, S.LEADS_HIST)
 
     # -- steps
     def buffer_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.write(batch, f"batch={batch_id:012d}", _BUFFER)
+        self.store.write(batch, f"batch-{batch_id:012d}", _BUFFER)
 
     def merge_complete_days(self, through: dt.date | None = None) -> None:
         """Merge every buffered day that is complete: earlier than the latest day seen,
@@ -79,7 +71,7 @@ class StreamingHistory:
                 continue
             source = stage_first_seen(buffered.where(F.col("extract_date") == F.lit(day)), "leads")
             merged = merge_history(self.history(), source, "leads", run_ts_for(day))
-            self.store.write(merged, f"day={day.isoformat()}", _HISTORY)
+            self.store.write(merged, f"day-{day.isoformat()}", _HISTORY)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.buffer_batch(batch, batch_id)

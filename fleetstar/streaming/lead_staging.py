@@ -10,9 +10,9 @@ All of it runs as DataFrame plans inside `foreachBatch`.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetstar import schemas as S
 from fleetstar.operators.merge import first_per_key
@@ -24,6 +24,8 @@ from fleetstar.streaming.common import read_landing, run_available
 
 _STAGED = "stg_leads"
 _QUARANTINE = "quarantine_leads"
+_QUARANTINE_SCHEMA = S.struct("entity string, extract_date date, page int, pos int, id bigint")
+_QUARANTINE_SCHEMA.add("reasons", T.ArrayType(T.StringType()))
 
 
 class StreamingStaging:
@@ -31,25 +33,14 @@ class StreamingStaging:
         self.spark = spark
         self.store = TableStore(spark, f"{out_dir.rstrip('/')}/store")
 
-    def _committed(self, table: str) -> DataFrame | None:
-        try:
-            recs = self.spark.read.parquet(f"{self.store.root}/_commits/batch=*/{table}").collect()
-        except AnalysisException:
-            return None
-        paths = [r["path"] for r in recs if r["row_count"] > 0]
-        return self.spark.read.parquet(*paths) if paths else None
-
     def staged(self) -> DataFrame:
-        df = self._committed(_STAGED)
-        return df.select(*S.STG_LEADS.fieldNames()) if df is not None else self.spark.createDataFrame([], S.STG_LEADS)
+        return self.store.read_all(_STAGED, S.STG_LEADS, prefix="batch-")
 
     def quarantined(self) -> DataFrame:
-        df = self._committed(_QUARANTINE)
-        schema = "entity string, extract_date date, page int, pos int, id bigint, reasons array<string>"
-        return df if df is not None else self.spark.createDataFrame([], schema)
+        return self.store.read_all(_QUARANTINE, _QUARANTINE_SCHEMA, prefix="batch-")
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        version = f"batch={batch_id:012d}"
+        version = f"batch-{batch_id:012d}"
         if self.store.is_committed(version, _STAGED):
             return
         decoded = decode_leads(batch)
