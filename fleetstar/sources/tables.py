@@ -62,6 +62,11 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _segment(version: str) -> str:
+    """A version as a path segment (Hadoop paths take no ':')."""
+    return version.replace(":", "-")
+
+
 class TableStore:
     """A folder of committed tables.
 
@@ -126,7 +131,7 @@ class TableStore:
         existing = self.commit_record(version, table)
         if existing is not None:
             return existing
-        data_path = f"{self.root}/{table}/{version}/{uuid.uuid4().hex}"
+        data_path = f"{self.root}/{table}/{_segment(version)}/{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -135,7 +140,7 @@ class TableStore:
         count = self.spark.read.parquet(data_path).count()
         record = {"table": table, "version": version, "path": data_path, "row_count": int(count)}
         self.spark.createDataFrame([record], self._LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.log_path}/{version}/{table}"
+            f"{self.log_path}/{_segment(version)}/{table}"
         )
         self._known[(version, table)] = record
         return record
