@@ -63,10 +63,9 @@ def approx_top_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     leads = current_rows(read_history(spark, data_dir, "leads")).where(
         F.col("plate").isNotNull() & (F.col("plate") != "")
     ).select("plate")
-    summary = heavy_hitters(leads, "plate", TOP_PLATE_COUNTERS)
-    total = summary.agg(F.sum("est")).collect()[0][0] or 0
-    n = leads.count() if total else 0
-    return summary.where(F.col("est") >= F.lit(TOP_PLATE_SHARE * n)).select(
+    summary = heavy_hitters(leads, "plate", TOP_PLATE_COUNTERS).checkpoint()
+    n = summary.where(F.col("plate").isNull()).collect()[0]["est"] if not summary.isEmpty() else 0
+    return summary.where(F.col("plate").isNotNull() & (F.col("est") >= F.lit(TOP_PLATE_SHARE * n))).select(
         "plate", F.col("est").cast("bigint").alias("approx_leads")
     )
 

@@ -71,7 +71,7 @@ def test_heavy_hitters_bounds(spark):
     rnd.shuffle(items)
     df = spark.createDataFrame([(x,) for x in items], "plate string").repartition(7)
     k = 40
-    est = {r.plate: r.est for r in heavy_hitters(df, "plate", k).collect()}
+    est = {r.plate: r.est for r in heavy_hitters(df, "plate", k).collect() if r.plate is not None}
     true = Counter(items)
     n = len(items)
     for item, c in true.items():
