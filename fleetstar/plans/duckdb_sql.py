@@ -7,6 +7,8 @@ test suite compares the two. The run time of a build is 03:00 on the latest
 pipelines fetch date.
 """
 
+import re
+
 RUN_TS = "(SELECT MAX(extract_date) FROM pipeline_pages) + INTERVAL 3 HOUR"
 
 _CAR_DAYS = """
@@ -425,3 +427,194 @@ ALL = {
     "client_identity_clusters": CLIENT_IDENTITY_CLUSTERS,
     "flatten_lead_statuses": FLATTEN_LEAD_STATUSES,
 }
+
+
+# ---------------------------------------------------------------- landed pages and staging
+
+_BAG_TYPE = '[{"field_id": "BIGINT", "values": [{"value": "VARCHAR"}]}]'
+_CATALOG_JSON = '{"_embedded": {"elements": [{"id": "BIGINT", "custom_fields_values": ' + _BAG_TYPE + "}]}}"
+
+
+def _elements(pages: str) -> str:
+    return f"""
+  bodies AS (
+    SELECT extract_date, page, json_transform(body, '{_CATALOG_JSON}')._embedded.elements AS els
+    FROM {pages} WHERE trim(body) <> '' AND json_valid(body)),
+  elements AS (
+    SELECT extract_date, page, CAST(UNNEST(range(len(els))) AS INTEGER) AS pos, UNNEST(els) AS e FROM bodies
+    WHERE els IS NOT NULL)
+"""
+
+
+def _field(fid: int) -> str:
+    return f"list_filter(e.custom_fields_values, lambda x: x.field_id = {fid})[-1]['values'][1]['value']"
+
+
+def _int_text(v: str) -> str:
+    return f"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS BIGINT) END"
+
+
+_CAR_DECODED = f"""
+  decoded AS (
+    SELECT extract_date, page, pos, e.id AS id,
+           {_field(883383)} AS model, {_field(883385)} AS color,
+           TRY_CAST({_int_text(_field(883387))} AS INTEGER) AS year,
+           {_field(883389)} AS plate, {_field(883391)} AS vin,
+           TRY_CAST({_field(883393)} AS DECIMAL(38, 9)) AS dailyrate,
+           list_filter([CASE WHEN {_field(883387)} IS NOT NULL AND TRY_CAST({_int_text(_field(883387))} AS INTEGER) IS NULL THEN 'year' END,
+                        CASE WHEN {_field(883393)} IS NOT NULL AND TRY_CAST({_field(883393)} AS DECIMAL(38, 9)) IS NULL THEN 'dailyrate' END],
+                       lambda x: x IS NOT NULL) AS bad_fields
+    FROM elements)
+"""
+
+_BIRTH_DAYS = f"(({_int_text(_field(883529))}) // 86400)"
+_BIRTH_OK = f"{_BIRTH_DAYS} BETWEEN -25567 AND 47481"
+
+_CLIENT_DECODED = f"""
+  decoded AS (
+    SELECT extract_date, page, pos, e.id AS id,
+           {_field(883521)} AS gender, {_field(883523)} AS phone, {_field(883525)} AS email, {_field(883527)} AS nationality,
+           CASE WHEN {_BIRTH_OK} THEN DATE '1970-01-01' + CAST({_BIRTH_DAYS} AS INTEGER) END AS birth_date,
+           {_field(883531)} AS license, {_field(883533)} AS client_name,
+           CASE WHEN {_field(883529)} IS NOT NULL AND NOT COALESCE({_BIRTH_OK}, FALSE) THEN ['birth_date'] ELSE [] END AS bad_fields
+    FROM elements)
+"""
+
+
+def _lead_ts(v: str) -> str:
+    return f"make_timestamp(({v}) * 1000000)"
+
+
+_LEAD_DECODED = f"""
+  elements AS (SELECT *, {{'custom_fields_values': custom_fields_values}} AS e FROM lead_records WHERE pipeline_id = 9877710),
+  decoded AS (
+    SELECT extract_date, page, pos, id, name, status_id,
+           {_lead_ts('created_at')} AS created_at, {_lead_ts('updated_at')} AS updated_at,
+           {_field(884377)} AS model, {_field(884379)} AS plate, {_field(884381)} AS dailyrate,
+           {_field(884383)} AS client_name, {_field(884385)} AS license,
+           {_lead_ts(_int_text(_field(883843)))} AS rental_start, {_lead_ts(_int_text(_field(883845)))} AS rental_end,
+           price AS budget,
+           list_filter([CASE WHEN status_id IS NULL THEN 'status_id' END, CASE WHEN created_at IS NULL THEN 'created_at' END,
+                        CASE WHEN updated_at IS NULL THEN 'updated_at' END,
+                        CASE WHEN {_field(883843)} IS NOT NULL AND {_int_text(_field(883843))} IS NULL THEN 'rental_start' END,
+                        CASE WHEN {_field(883845)} IS NOT NULL AND {_int_text(_field(883845))} IS NULL THEN 'rental_end' END],
+                       lambda x: x IS NOT NULL) AS bad_fields
+    FROM elements)
+"""
+
+READ_CAR_PAGES = f"""
+WITH {_elements('car_pages')}
+SELECT extract_date, page, pos, e.id AS id, e.custom_fields_values AS custom_fields_values FROM elements
+"""
+
+READ_CLIENT_PAGES = f"""
+WITH {_elements('client_pages')}
+SELECT extract_date, page, pos, e.id AS id, e.custom_fields_values AS custom_fields_values FROM elements
+"""
+
+PARSE_CAR_ELEMENTS = f"WITH {_elements('car_pages')}, {_CAR_DECODED} SELECT * FROM decoded"
+PARSE_CLIENT_ELEMENTS = f"WITH {_elements('client_pages')}, {_CLIENT_DECODED} SELECT * FROM decoded"
+PARSE_LEAD_RECORDS = f"WITH {_LEAD_DECODED} SELECT * FROM decoded"
+
+
+def _staged(columns: str) -> str:
+    return f"""
+SELECT {columns}, CAST(extract_date AS TIMESTAMP) + INTERVAL 3 HOUR AS load_date FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY extract_date, page, pos) AS rn
+  FROM decoded WHERE len(bad_fields) = 0 AND id IS NOT NULL) WHERE rn = 1
+"""
+
+
+LOAD_CAR_STAGING = f"WITH {_elements('car_pages')}, {_CAR_DECODED}" + _staged("id, model, color, year, plate, vin, dailyrate")
+LOAD_CLIENT_STAGING = f"WITH {_elements('client_pages')}, {_CLIENT_DECODED}" + _staged(
+    "id, gender, phone, email, nationality, birth_date, license, client_name"
+)
+_LEAD_COLUMNS = "id, name, status_id, created_at, updated_at, model, plate, dailyrate, client_name, license, rental_start, rental_end, budget"
+LOAD_LEAD_STAGING = f"WITH {_LEAD_DECODED}" + _staged(_LEAD_COLUMNS)
+
+
+def _counts(entity: str) -> str:
+    return f"""
+  {entity}_valid AS (SELECT extract_date, id FROM decoded_{entity} WHERE len(bad_fields) = 0 AND id IS NOT NULL),
+  {entity}_first AS (SELECT id, MIN(extract_date) AS extract_date FROM {entity}_valid GROUP BY id),
+  {entity}_counts AS (
+    SELECT '{entity}' AS entity, v.extract_date, COUNT(*)::BIGINT AS extracted,
+           (SELECT COUNT(*) FROM {entity}_first f WHERE f.extract_date = v.extract_date)::BIGINT AS inserted
+    FROM {entity}_valid v GROUP BY v.extract_date)
+"""
+
+
+def _renamed(block: str, suffix: str) -> str:
+    """The same CTEs with their names suffixed, so several entities share one statement."""
+    for name in ("bodies", "elements", "decoded"):
+        block = re.sub(rf"(?<![.\w\"]){name}\b", f"{name}_{suffix}", block)
+    return block
+
+
+STAGING_LOAD_COUNTS = (
+    "WITH "
+    + _renamed(_elements("car_pages"), "cars") + ", " + _renamed(_CAR_DECODED, "cars") + ", "
+    + _renamed(_elements("client_pages"), "clients") + ", " + _renamed(_CLIENT_DECODED, "clients") + ", "
+    + _renamed(_LEAD_DECODED, "leads") + ", "
+    + _counts("cars") + ", " + _counts("clients") + ", " + _counts("leads")
+    + " SELECT * FROM cars_counts UNION ALL SELECT * FROM clients_counts UNION ALL SELECT * FROM leads_counts"
+)
+
+QUARANTINE_BAD_RECORDS = (
+    "WITH "
+    + _renamed(_elements("car_pages"), "cars") + ", " + _renamed(_CAR_DECODED, "cars") + ", "
+    + _renamed(_elements("client_pages"), "clients") + ", " + _renamed(_CLIENT_DECODED, "clients") + ", "
+    + _renamed(_LEAD_DECODED, "leads")
+    + """
+SELECT 'cars' AS entity, extract_date, page, pos, id, bad_fields AS reasons FROM decoded_cars WHERE len(bad_fields) > 0
+UNION ALL SELECT 'clients', extract_date, page, pos, id, bad_fields FROM decoded_clients WHERE len(bad_fields) > 0
+UNION ALL SELECT 'leads', extract_date, page, pos, id, bad_fields FROM decoded_leads WHERE len(bad_fields) > 0
+"""
+)
+
+MALFORMED_PAGE_REPORT = """
+SELECT 'cars' AS source, extract_date, page, length(body)::BIGINT AS body_chars FROM car_pages WHERE trim(body) <> '' AND NOT json_valid(body)
+UNION ALL SELECT 'clients', extract_date, page, length(body)::BIGINT FROM client_pages WHERE trim(body) <> '' AND NOT json_valid(body)
+UNION ALL SELECT 'pipelines', extract_date, page, length(body)::BIGINT FROM pipeline_pages WHERE trim(body) <> '' AND NOT json_valid(body)
+"""
+
+
+def _unknown(entity: str, source: str, known: str) -> str:
+    return f"""
+  {entity}_entries AS (
+    SELECT row_no, UNNEST(bag).field_id AS field_id FROM (SELECT ROW_NUMBER() OVER () AS row_no, bag FROM {source})),
+  {entity}_unknown AS (
+    SELECT '{entity}' AS entity, field_id, COUNT(DISTINCT row_no)::BIGINT AS records, COUNT(*)::BIGINT AS entries
+    FROM {entity}_entries WHERE field_id NOT IN ({known}) GROUP BY field_id)
+"""
+
+
+UNKNOWN_CUSTOM_FIELDS = (
+    "WITH "
+    + _renamed(_elements("car_pages"), "cars") + ", "
+    + _renamed(_elements("client_pages"), "clients") + ", "
+    + "car_bags AS (SELECT e.custom_fields_values AS bag FROM elements_cars), "
+    + "client_bags AS (SELECT e.custom_fields_values AS bag FROM elements_clients), "
+    + "lead_bags AS (SELECT custom_fields_values AS bag FROM lead_records), "
+    + _unknown("cars", "car_bags", "883383, 883385, 883387, 883389, 883391, 883393") + ", "
+    + _unknown("clients", "client_bags", "883521, 883523, 883525, 883527, 883529, 883531, 883533") + ", "
+    + _unknown("leads", "lead_bags", "884377, 884379, 884381, 884383, 884385, 883843, 883845")
+    + " SELECT * FROM cars_unknown UNION ALL SELECT * FROM clients_unknown UNION ALL SELECT * FROM leads_unknown"
+)
+
+ALL.update(
+    {
+        "read_car_pages": READ_CAR_PAGES,
+        "read_client_pages": READ_CLIENT_PAGES,
+        "parse_car_elements": PARSE_CAR_ELEMENTS,
+        "parse_client_elements": PARSE_CLIENT_ELEMENTS,
+        "parse_lead_records": PARSE_LEAD_RECORDS,
+        "load_car_staging": LOAD_CAR_STAGING,
+        "load_client_staging": LOAD_CLIENT_STAGING,
+        "load_lead_staging": LOAD_LEAD_STAGING,
+        "staging_load_counts": STAGING_LOAD_COUNTS,
+        "quarantine_bad_records": QUARANTINE_BAD_RECORDS,
+        "malformed_page_report": MALFORMED_PAGE_REPORT,
+        "unknown_custom_fields": UNKNOWN_CUSTOM_FIELDS,
+    }
+)
