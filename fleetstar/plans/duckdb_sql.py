@@ -438,10 +438,10 @@ _CATALOG_JSON = '{"_embedded": {"elements": [{"id": "BIGINT", "custom_fields_val
 def _elements(pages: str) -> str:
     return f"""
   bodies AS (
-    SELECT extract_date, page, json_transform(body, '{_CATALOG_JSON}')._embedded.elements AS els
-    FROM {pages} WHERE trim(body) <> '' AND json_valid(body)),
+    SELECT extract_date, page, landing, json_transform(body, '{_CATALOG_JSON}')._embedded.elements AS els
+    FROM (SELECT *, ROW_NUMBER() OVER () AS landing FROM {pages}) WHERE trim(body) <> '' AND json_valid(body)),
   elements AS (
-    SELECT extract_date, page, CAST(UNNEST(range(len(els))) AS INTEGER) AS pos, UNNEST(els) AS e FROM bodies
+    SELECT extract_date, page, landing, CAST(UNNEST(range(len(els))) AS INTEGER) AS pos, UNNEST(els) AS e FROM bodies
     WHERE els IS NOT NULL)
 """
 
@@ -456,7 +456,7 @@ def _int_text(v: str) -> str:
 
 _CAR_DECODED = f"""
   decoded AS (
-    SELECT extract_date, page, pos, e.id AS id,
+    SELECT extract_date, page, pos, e.id AS id, landing,
            {_field(883383)} AS model, {_field(883385)} AS color,
            TRY_CAST({_int_text(_field(883387))} AS INTEGER) AS year,
            {_field(883389)} AS plate, {_field(883391)} AS vin,
@@ -472,7 +472,7 @@ _BIRTH_OK = f"{_BIRTH_DAYS} BETWEEN -25567 AND 47481"
 
 _CLIENT_DECODED = f"""
   decoded AS (
-    SELECT extract_date, page, pos, e.id AS id,
+    SELECT extract_date, page, pos, e.id AS id, landing,
            {_field(883521)} AS gender, {_field(883523)} AS phone, {_field(883525)} AS email, {_field(883527)} AS nationality,
            CASE WHEN {_BIRTH_OK} THEN DATE '1970-01-01' + CAST({_BIRTH_DAYS} AS INTEGER) END AS birth_date,
            {_field(883531)} AS license, {_field(883533)} AS client_name,
@@ -486,9 +486,11 @@ def _lead_ts(v: str) -> str:
 
 
 _LEAD_DECODED = f"""
-  elements AS (SELECT *, {{'custom_fields_values': custom_fields_values}} AS e FROM lead_records WHERE pipeline_id = 9877710),
+  elements AS (
+    SELECT *, {{'custom_fields_values': custom_fields_values}} AS e
+    FROM (SELECT *, ROW_NUMBER() OVER () AS landing FROM lead_records) WHERE pipeline_id = 9877710),
   decoded AS (
-    SELECT extract_date, page, pos, id, name, status_id,
+    SELECT extract_date, page, pos, id, landing, name, status_id,
            {_lead_ts('created_at')} AS created_at, {_lead_ts('updated_at')} AS updated_at,
            {_field(884377)} AS model, {_field(884379)} AS plate, {_field(884381)} AS dailyrate,
            {_field(884383)} AS client_name, {_field(884385)} AS license,
@@ -512,15 +514,15 @@ WITH {_elements('client_pages')}
 SELECT extract_date, page, pos, e.id AS id, e.custom_fields_values AS custom_fields_values FROM elements
 """
 
-PARSE_CAR_ELEMENTS = f"WITH {_elements('car_pages')}, {_CAR_DECODED} SELECT * FROM decoded"
-PARSE_CLIENT_ELEMENTS = f"WITH {_elements('client_pages')}, {_CLIENT_DECODED} SELECT * FROM decoded"
-PARSE_LEAD_RECORDS = f"WITH {_LEAD_DECODED} SELECT * FROM decoded"
+PARSE_CAR_ELEMENTS = f"WITH {_elements('car_pages')}, {_CAR_DECODED} SELECT * EXCLUDE (landing) FROM decoded"
+PARSE_CLIENT_ELEMENTS = f"WITH {_elements('client_pages')}, {_CLIENT_DECODED} SELECT * EXCLUDE (landing) FROM decoded"
+PARSE_LEAD_RECORDS = f"WITH {_LEAD_DECODED} SELECT * EXCLUDE (landing) FROM decoded"
 
 
 def _staged(columns: str) -> str:
     return f"""
 SELECT {columns}, CAST(extract_date AS TIMESTAMP) + INTERVAL 3 HOUR AS load_date FROM (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY extract_date, page, pos) AS rn
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY extract_date, page, pos, landing) AS rn
   FROM decoded WHERE len(bad_fields) = 0 AND id IS NOT NULL) WHERE rn = 1
 """
 
@@ -618,3 +620,90 @@ ALL.update(
         "unknown_custom_fields": UNKNOWN_CUSTOM_FIELDS,
     }
 )
+
+
+# ---------------------------------------------------------------- histories
+
+_LATEST = "(SELECT MAX(extract_date) FROM pipeline_pages)"
+
+_SENTINEL = {"text": "''", "num": "-1", "date": "DATE '1900-01-01'", "ts": "TIMESTAMP '1970-01-01 00:00:00'"}
+_CAR_TRACKED = [("model", "text"), ("color", "text"), ("year", "num"), ("plate", "text"), ("vin", "text"), ("dailyrate", "num")]
+_CLIENT_TRACKED = [
+    ("gender", "text"), ("phone", "text"), ("email", "text"), ("nationality", "text"), ("birth_date", "date"),
+    ("license", "text"), ("client_name", "text"),
+]
+_LEAD_TRACKED = [
+    ("name", "text"), ("status_id", "num"), ("created_at", "ts"), ("updated_at", "ts"), ("model", "text"),
+    ("plate", "text"), ("dailyrate", "text"), ("client_name", "text"), ("license", "text"), ("rental_start", "ts"),
+    ("rental_end", "ts"), ("budget", "num"),
+]
+
+
+def _differs(a: str, b: str, col: str, kind: str) -> str:
+    s = _SENTINEL[kind]
+    return f"COALESCE({a}.{col}, {s}) <> COALESCE({b}.{col}, {s})"
+
+
+def _source(decoded_block: str) -> str:
+    return f"""{decoded_block},
+  src AS (
+    SELECT * EXCLUDE (rn) FROM (
+      SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY extract_date, page, pos, landing) AS rn
+      FROM decoded WHERE len(bad_fields) = 0 AND id IS NOT NULL AND extract_date = {_LATEST}) WHERE rn = 1)
+"""
+
+
+def _merge(history: str, decoded_block: str, tracked: list[tuple[str, str]]) -> str:
+    cols = ", ".join(c for c, _ in tracked)
+    changed = " OR ".join(_differs("c", "s", c, k) for c, k in tracked)
+    run = f"(CAST({_LATEST} AS TIMESTAMP) + INTERVAL 3 HOUR)"
+    return f"""
+WITH {_source(decoded_block)},
+  cur AS (SELECT * FROM {history} WHERE is_current),
+  changed AS (SELECT c.id FROM cur c JOIN src s USING (id) WHERE {changed}),
+  kept AS (
+    SELECT id, {cols}, valid_from,
+           CASE WHEN is_current AND id IN (SELECT id FROM changed) THEN {run} ELSE valid_to END AS valid_to,
+           CASE WHEN is_current AND id IN (SELECT id FROM changed) THEN FALSE ELSE is_current END AS is_current,
+           load_date
+    FROM {history}),
+  opened AS (
+    SELECT id, {cols}, {run} AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to, TRUE AS is_current, {run} AS load_date
+    FROM src WHERE id NOT IN (SELECT id FROM cur) OR id IN (SELECT id FROM changed))
+SELECT * FROM kept UNION ALL SELECT * FROM opened
+"""
+
+
+def _change_set(history: str, decoded_block: str, tracked: list[tuple[str, str]]) -> str:
+    flags = ", ".join(f"CASE WHEN {_differs('c', 's', c, k)} THEN '{c}' END" for c, k in tracked)
+    return f"""
+WITH {_source(decoded_block)},
+  cur AS (SELECT * FROM {history} WHERE is_current),
+  joined AS (
+    SELECT COALESCE(c.id, s.id) AS id, c.id IS NOT NULL AS in_cur, s.id IS NOT NULL AS in_src,
+           list_filter([{flags}], lambda x: x IS NOT NULL) AS diff
+    FROM cur c FULL OUTER JOIN src s ON c.id = s.id)
+SELECT id,
+       CASE WHEN NOT in_cur THEN 'new' WHEN NOT in_src THEN 'absent' WHEN len(diff) > 0 THEN 'changed' ELSE 'unchanged' END AS change_kind,
+       CASE WHEN in_cur AND in_src THEN diff ELSE [] END AS changed_columns
+FROM joined
+"""
+
+
+MERGE_CAR_HISTORY = _merge("car_history", f"{_elements('car_pages')}, {_CAR_DECODED}", _CAR_TRACKED)
+MERGE_CLIENT_HISTORY = _merge("client_history", f"{_elements('client_pages')}, {_CLIENT_DECODED}", _CLIENT_TRACKED)
+MERGE_LEAD_HISTORY = _merge("lead_history", _LEAD_DECODED, _LEAD_TRACKED)
+CAR_CHANGE_SET = _change_set("car_history", f"{_elements('car_pages')}, {_CAR_DECODED}", _CAR_TRACKED)
+CLIENT_CHANGE_SET = _change_set("client_history", f"{_elements('client_pages')}, {_CLIENT_DECODED}", _CLIENT_TRACKED)
+LEAD_CHANGE_SET = _change_set("lead_history", _LEAD_DECODED, _LEAD_TRACKED)
+
+ALL.update(
+    {
+        "merge_car_history": MERGE_CAR_HISTORY,
+        "merge_client_history": MERGE_CLIENT_HISTORY,
+        "merge_lead_history": MERGE_LEAD_HISTORY,
+        "car_change_set": CAR_CHANGE_SET,
+        "client_change_set": CLIENT_CHANGE_SET,
+        "lead_change_set": LEAD_CHANGE_SET,
+    }
+)
