@@ -707,3 +707,109 @@ ALL.update(
         "lead_change_set": LEAD_CHANGE_SET,
     }
 )
+
+
+# ---------------------------------------------------------------- results that other statements already state
+
+READ_LEAD_PAGES = """
+SELECT extract_date, page, pos, id, name, status_id, pipeline_id, price, created_at, updated_at, custom_fields_values
+FROM lead_records WHERE pipeline_id = 9877710
+"""
+
+STREAM_FLEET_USAGE_DAY = f"""
+WITH {_CAR_DAYS}
+SELECT usage_date, car_id, plate, COUNT(*)::BIGINT AS rentals_cnt, TRUE AS is_rented
+FROM car_days GROUP BY usage_date, car_id, plate
+"""
+
+STREAM_STATUS_CHANGES = f"WITH {_TRANSITIONS} SELECT * FROM transitions"
+
+BOOTSTRAP_LEAD_HISTORY = f"""
+WITH {_LEAD_DECODED},
+  first_day AS (SELECT MIN(extract_date) AS d FROM lead_records),
+  src AS (
+    SELECT * EXCLUDE (rn) FROM (
+      SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY extract_date, page, pos, landing) AS rn
+      FROM decoded WHERE len(bad_fields) = 0 AND id IS NOT NULL AND extract_date = (SELECT d FROM first_day)) WHERE rn = 1)
+SELECT {_LEAD_COLUMNS}, CAST((SELECT d FROM first_day) AS TIMESTAMP) + INTERVAL 3 HOUR AS valid_from,
+       CAST(NULL AS TIMESTAMP) AS valid_to, TRUE AS is_current,
+       CAST((SELECT d FROM first_day) AS TIMESTAMP) + INTERVAL 3 HOUR AS load_date
+FROM src
+"""
+
+LOAD_LEAD_STAGING_LATEST = f"""
+WITH {_LEAD_DECODED},
+  per_day AS (
+    SELECT * EXCLUDE (rn) FROM (
+      SELECT *, ROW_NUMBER() OVER (PARTITION BY id, extract_date ORDER BY page, pos, landing) AS rn
+      FROM decoded WHERE len(bad_fields) = 0 AND id IS NOT NULL) WHERE rn = 1),
+  marked AS (
+    SELECT *, ({_LEAD_COLUMNS.replace('id, ', '', 1)}) AS vals,
+           ROW_NUMBER() OVER (PARTITION BY id ORDER BY extract_date DESC) AS newest
+    FROM per_day),
+  changes AS (
+    SELECT *, vals IS DISTINCT FROM LAG(vals) OVER (PARTITION BY id ORDER BY extract_date) AS moved FROM marked),
+  last_change AS (SELECT id, MAX(extract_date) AS d FROM changes WHERE moved GROUP BY id)
+SELECT {', '.join('c.' + c.strip() for c in _LEAD_COLUMNS.split(','))}, CAST(l.d AS TIMESTAMP) + INTERVAL 3 HOUR AS load_date
+FROM changes c JOIN last_change l USING (id) WHERE c.newest = 1
+"""
+
+_FETCH = """
+  fetched AS (
+    SELECT DISTINCT status_id, pipeline_id, pipeline_name, status_name, status_sort, is_archive
+    FROM flattened WHERE extract_date = (SELECT MAX(extract_date) FROM pipeline_pages))
+"""
+
+LOAD_STATUS_DICTIONARY = (
+    "WITH flattened AS (" + FLATTEN_LEAD_STATUSES + "), " + _FETCH + f"""
+SELECT COALESCE(f.status_id, d.status_id) AS status_id,
+  CASE WHEN f.status_id IS NULL THEN d.pipeline_id ELSE f.pipeline_id END AS pipeline_id,
+  CASE WHEN f.status_id IS NULL THEN d.pipeline_name ELSE f.pipeline_name END AS pipeline_name,
+  CASE WHEN f.status_id IS NULL THEN d.status_name ELSE f.status_name END AS status_name,
+  CASE WHEN f.status_id IS NULL THEN d.status_sort ELSE f.status_sort END AS status_sort,
+  CASE WHEN f.status_id IS NULL THEN d.is_archive ELSE f.is_archive END AS is_archive,
+  CASE WHEN f.status_id IS NULL THEN d.load_date
+       WHEN d.status_id IS NULL OR (f.pipeline_id, f.pipeline_name, f.status_name, f.status_sort, f.is_archive)
+            IS DISTINCT FROM (d.pipeline_id, d.pipeline_name, d.status_name, d.status_sort, d.is_archive)
+       THEN {RUN_TS} ELSE d.load_date END AS load_date
+FROM fetched f FULL OUTER JOIN status_dict d ON f.status_id = d.status_id
+"""
+)
+
+STATUS_DICTIONARY_DIFF = (
+    "WITH flattened AS (" + FLATTEN_LEAD_STATUSES + """),
+  per_day AS (SELECT DISTINCT * FROM flattened),
+  days AS (SELECT DISTINCT extract_date AS d FROM per_day),
+  pairs AS (SELECT * FROM (SELECT LAG(d) OVER (ORDER BY d) AS prev_date, d AS next_date FROM days) WHERE prev_date IS NOT NULL),
+  p AS (SELECT pr.prev_date, pr.next_date, s.* FROM pairs pr JOIN per_day s ON s.extract_date = pr.prev_date),
+  n AS (SELECT pr.prev_date, pr.next_date, s.* FROM pairs pr JOIN per_day s ON s.extract_date = pr.next_date),
+  j AS (
+    SELECT COALESCE(p.prev_date, n.prev_date) AS prev_date, COALESCE(p.next_date, n.next_date) AS next_date,
+           COALESCE(p.status_id, n.status_id) AS status_id, p.status_id IS NOT NULL AS in_p, n.status_id IS NOT NULL AS in_n,
+           list_filter([
+             CASE WHEN p.pipeline_id IS DISTINCT FROM n.pipeline_id THEN 'pipeline_id' END,
+             CASE WHEN p.pipeline_name IS DISTINCT FROM n.pipeline_name THEN 'pipeline_name' END,
+             CASE WHEN p.status_name IS DISTINCT FROM n.status_name THEN 'status_name' END,
+             CASE WHEN p.status_sort IS DISTINCT FROM n.status_sort THEN 'status_sort' END,
+             CASE WHEN p.is_archive IS DISTINCT FROM n.is_archive THEN 'is_archive' END], lambda x: x IS NOT NULL) AS diff
+    FROM p FULL OUTER JOIN n ON p.prev_date = n.prev_date AND p.status_id = n.status_id)
+SELECT prev_date, next_date, status_id,
+       CASE WHEN NOT in_p THEN 'added' WHEN NOT in_n THEN 'removed' ELSE 'changed' END AS kind,
+       CASE WHEN in_p AND in_n THEN diff ELSE [] END AS changed_columns
+FROM j WHERE NOT in_p OR NOT in_n OR len(diff) > 0
+"""
+)
+
+ALL.update(
+    {
+        "read_lead_pages": READ_LEAD_PAGES,
+        "lead_snapshot_roundtrip": LOAD_LEAD_STAGING,
+        "stream_lead_staging": LOAD_LEAD_STAGING,
+        "stream_fleet_usage_day": STREAM_FLEET_USAGE_DAY,
+        "stream_status_changes": STREAM_STATUS_CHANGES,
+        "bootstrap_lead_history": BOOTSTRAP_LEAD_HISTORY,
+        "load_lead_staging_latest": LOAD_LEAD_STAGING_LATEST,
+        "load_status_dictionary": LOAD_STATUS_DICTIONARY,
+        "status_dictionary_diff": STATUS_DICTIONARY_DIFF,
+    }
+)

@@ -59,10 +59,18 @@ JOBS = {
     "car_change_set": history.car_change_set,
     "client_change_set": history.client_change_set,
     "lead_change_set": history.lead_change_set,
+    "lead_snapshot_roundtrip": staging.lead_snapshot_roundtrip,
+    "bootstrap_lead_history": history.bootstrap_lead_history,
+    "load_lead_staging_latest": staging.load_lead_staging_latest,
+    "load_status_dictionary": warehouse.load_status_dictionary,
+    "status_dictionary_diff": quality.status_dictionary_diff,
 }
 
+# Statements whose jobs need input landed first; they are checked with the entry module.
+LANDED = {"read_lead_pages", "stream_lead_staging", "stream_fleet_usage_day", "stream_status_changes"}
 
-@pytest.mark.parametrize("name", sorted(duckdb_sql.ALL))
+
+@pytest.mark.parametrize("name", sorted(set(duckdb_sql.ALL) - LANDED))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_duckdb(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}"
