@@ -7,6 +7,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetstar.session import checkpointed
+
 log = logging.getLogger(__name__)
 
 
@@ -25,15 +27,16 @@ def components_by_shared_keys(links: DataFrame, node: str, key: str, max_rounds:
     for every node of `links`.
     """
     edges = links.select(F.col(node).alias("n"), F.col(key).alias("k")).where(F.col("k").isNotNull()).distinct()
-    edges = edges.checkpoint()
-    labels = links.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")).checkpoint()
+    edges = checkpointed(edges)
+    labels = checkpointed(links.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")))
     for round_no in range(1, max_rounds + 1):
         key_label = edges.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
         offered = edges.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("offer"))
         nxt = labels.join(offered, "n", "left").select(
             "n", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
             (F.col("offer") < F.col("label")).alias("_moved"),
-        ).checkpoint()
+        )
+        nxt = checkpointed(nxt)
         moved = nxt.where(F.col("_moved")).limit(1).count()
         labels = nxt.drop("_moved")
         log.info("component round %s: labels moved=%s", round_no, bool(moved))

@@ -18,7 +18,7 @@ from fleetstar.operators.temporal import current_rows, transitions
 from fleetstar.plans.history import default_run, read_history
 from fleetstar.plans.quality import parsed_dailyrate
 from fleetstar.plans.warehouse import car_days
-from fleetstar.session import state_root
+from fleetstar.session import checkpointed
 from fleetstar.sources import tables
 
 # Relative standard deviation of the distinct-count sketches.
@@ -64,8 +64,7 @@ def approx_top_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     leads = current_rows(read_history(spark, data_dir, "leads")).where(
         F.col("plate").isNotNull() & (F.col("plate") != "")
     ).select("plate")
-    state_root(spark)
-    summary = heavy_hitters(leads, "plate", TOP_PLATE_COUNTERS).checkpoint()
+    summary = checkpointed(heavy_hitters(leads, "plate", TOP_PLATE_COUNTERS))
     n = summary.where(F.col("plate").isNull()).collect()[0]["est"] if not summary.isEmpty() else 0
     return summary.where(F.col("plate").isNotNull() & (F.col("est") >= F.lit(TOP_PLATE_SHARE * n))).select(
         "plate", F.col("est").cast("bigint").alias("approx_leads")
@@ -129,8 +128,7 @@ def score_leads(train: DataFrame, score: DataFrame) -> DataFrame:
 
 def lead_outcome_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each current lead is won, learned from closed leads."""
-    state_root(spark)
-    rows = labelled_leads(spark, data_dir).checkpoint()
+    rows = checkpointed(labelled_leads(spark, data_dir))
     return score_leads(rows, rows)
 
 

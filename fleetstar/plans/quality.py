@@ -9,7 +9,6 @@ from fleetstar import schemas as S
 from fleetstar.operators.graph import components_by_shared_keys
 from fleetstar.operators.temporal import current_rows
 from fleetstar.plans.history import read_history
-from fleetstar.session import state_root
 from fleetstar.sources import pages as P
 from fleetstar.sources import tables
 
@@ -67,7 +66,6 @@ def identity_keys(clients: DataFrame) -> DataFrame:
 
 def client_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group current client cards that share a license, phone or email, transitively."""
-    state_root(spark)
     clients = current_rows(read_history(spark, data_dir, "clients"))
     comps = components_by_shared_keys(identity_keys(clients), "client_id", "key")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))

@@ -18,6 +18,7 @@ from fleetstar.operators.lookup import lookup_unique, match_all
 from fleetstar.operators.temporal import as_of, current_rows, transitions, valid_intervals
 from fleetstar.plans.history import default_run, read_history
 from fleetstar.plans.warehouse import car_days, fleet_usage
+from fleetstar.session import checkpointed
 from fleetstar.sources import tables
 
 
@@ -112,12 +113,14 @@ def _rentals_on_cars(spark, data_dir) -> DataFrame:
 
 def overlapping_car_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of current rentals on the same car whose windows overlap (double bookings)."""
-    return overlapping_pairs(_rentals_on_cars(spark, data_dir), "car_id", "lead_id", "rental_start", "rental_end")
+    rentals = checkpointed(_rentals_on_cars(spark, data_dir))
+    return overlapping_pairs(rentals, "car_id", "lead_id", "rental_start", "rental_end")
 
 
 def car_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Idle periods between consecutive busy periods of each car."""
-    periods = busy_periods(_rentals_on_cars(spark, data_dir), "car_id", "lead_id", "rental_start", "rental_end")
+    rentals = checkpointed(_rentals_on_cars(spark, data_dir))
+    periods = busy_periods(rentals, "car_id", "lead_id", "rental_start", "rental_end")
     gaps = gaps_between(periods, "car_id")
     hours = F.timestamp_diff("MICROSECOND", F.col("idle_start"), F.col("idle_end")) / F.lit(3_600_000_000)
     return gaps.select("car_id", "idle_start", "idle_end", hours.cast("double").alias("idle_hours"))
@@ -303,7 +306,7 @@ def status_change_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_dwell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, lower median and maximum of dwell seconds before leaving each status."""
-    moves = transitions(_leads(spark, data_dir)).select("from_status_id", "dwell_seconds")
+    moves = checkpointed(transitions(_leads(spark, data_dir)).select("from_status_id", "dwell_seconds"))
     stats = moves.groupBy("from_status_id").agg(
         F.count(F.lit(1)).alias("transitions"),
         F.avg("dwell_seconds").cast("double").alias("avg_dwell_seconds"),

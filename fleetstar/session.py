@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins at run time
 # (broadcasting a side only once its measured size is under the threshold), splits
@@ -14,6 +14,14 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are coalesced towards this size after each stage.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # A partition this much larger than the median (and above the threshold) is split.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    # Only a join side measured under this size at run time is broadcast.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -49,3 +57,13 @@ def state_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the state root for one job run."""
     return f"{state_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` written to the shared checkpoint folder and read back (a reliable lineage cut).
+
+    Used where one intermediate result feeds several branches of a plan, so it is
+    computed once, and where iterative plans would otherwise grow without bound.
+    """
+    state_root(df.sparkSession)
+    return df.checkpoint(eager=True)
