@@ -19,7 +19,9 @@ RECOMMENDED_CONF = {
     # A partition this much larger than the median (and above the threshold) is split.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
-    # Only a join side measured under this size at run time is broadcast.
+    # No broadcast is planned from file-size estimates; a join side is broadcast only
+    # once adaptive execution has measured it under the adaptive threshold.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
