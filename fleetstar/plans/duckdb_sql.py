@@ -813,3 +813,47 @@ ALL.update(
         "status_dictionary_diff": STATUS_DICTIONARY_DIFF,
     }
 )
+
+
+# ---------------------------------------------------------------- the daily load, composed
+
+
+def _on_merged(statement: str) -> str:
+    """`statement` evaluated over the histories after the latest extract's merges."""
+    return (
+        f"WITH car_history AS ({MERGE_CAR_HISTORY}), client_history AS ({MERGE_CLIENT_HISTORY}), "
+        f"lead_history AS ({MERGE_LEAD_HISTORY}), status_dict AS ({LOAD_STATUS_DICTIONARY}) "
+        f"SELECT * FROM ({statement})"
+    )
+
+
+def _latest_only(statement: str) -> str:
+    return statement.replace(
+        "FROM decoded WHERE len(bad_fields) = 0 AND id IS NOT NULL) WHERE rn = 1",
+        f"FROM decoded WHERE len(bad_fields) = 0 AND id IS NOT NULL AND extract_date = {_LATEST}) WHERE rn = 1",
+    )
+
+
+def _count(name: str, statement: str) -> str:
+    return f"SELECT '{name}' AS table_name, COUNT(*)::BIGINT AS row_count FROM ({statement})"
+
+
+DAILY_REFRESH = " UNION ALL ".join(
+    [
+        _count("stg_cars", _latest_only(LOAD_CAR_STAGING)),
+        _count("stg_clients", _latest_only(LOAD_CLIENT_STAGING)),
+        _count("stg_leads", _latest_only(LOAD_LEAD_STAGING)),
+        _count("dict_status_leads", LOAD_STATUS_DICTIONARY),
+        _count("ods_cars_hist", MERGE_CAR_HISTORY),
+        _count("ods_clients_hist", MERGE_CLIENT_HISTORY),
+        _count("ods_leads_hist", MERGE_LEAD_HISTORY),
+        _count("dim_car", _on_merged(BUILD_DIM_CAR)),
+        _count("dim_client", _on_merged(BUILD_DIM_CLIENT)),
+        _count("dim_status", _on_merged(BUILD_DIM_STATUS)),
+        _count("fact_rentals", _on_merged(BUILD_FACT_RENTALS)),
+        _count("fact_lead_status_change", _on_merged(BUILD_FACT_LEAD_STATUS_CHANGE)),
+        _count("fact_fleet_usage_day", _on_merged(BUILD_FACT_FLEET_USAGE_DAY)),
+    ]
+)
+
+ALL.update({"daily_refresh": DAILY_REFRESH, "resume_daily_refresh": DAILY_REFRESH})

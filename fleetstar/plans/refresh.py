@@ -27,6 +27,7 @@ from fleetstar.plans import history as H
 from fleetstar.plans import staging as ST
 from fleetstar.plans import warehouse as W
 from fleetstar.session import new_run_folder
+from fleetstar.sources import pages as P
 from fleetstar.sources import tables
 
 log = logging.getLogger(__name__)
@@ -72,6 +73,8 @@ DEPENDENCY_LEVELS = [
     ["fact_rentals", "fact_fleet_usage_day"],
 ]
 
+_PAGES_OF = {"cars": "car_pages", "clients": "client_pages"}
+
 _ENTITY_OF = {"stg_cars": "cars", "stg_clients": "clients", "stg_leads": "leads"}
 _HIST_OF = {"ods_cars_hist": "cars", "ods_clients_hist": "clients", "ods_leads_hist": "leads"}
 
@@ -139,6 +142,10 @@ class DailyRefresh:
         together with the day's quarantine and load counts."""
         name = f"_extract_{entity}"
         if self.store.commit_record(self.version, name) is None:
+            if entity in _PAGES_OF:
+                pages = tables.load_pages(self.spark, self.data_dir, _PAGES_OF[entity])
+                day_pages = pages.where(F.col("extract_date") == F.lit(self.day))
+                self.store.write(P.malformed_pages(day_pages, entity), self.version, f"_malformed_{entity}")
             decoded = ST.decoded_entities(self.spark, self.data_dir, entity, self.day)
             self.store.write(ST.quarantine_records(decoded, entity), self.version, f"_quarantine_{entity}")
             self.store.write(ST.load_counts(decoded, entity), self.version, f"_load_counts_{entity}")
@@ -159,6 +166,8 @@ class DailyRefresh:
             return insert_if_absent(prior, batch, ["id"])
         if table == "dict_status_leads":
             pages = tables.load_pages(self.spark, self.data_dir, "pipeline_pages")
+            day_pages = pages.where(F.col("extract_date") == F.lit(self.day))
+            self.store.write(P.malformed_pages(day_pages, "pipelines"), self.version, "_malformed_pipelines")
             fetched = W.fetched_statuses(pages, self.day)
             self.store.write(fetched, self.version, "dict_status_leads_stg")
             staged = self.store.read(self.version, "dict_status_leads_stg", S.STATUS_STG)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetstar.plans import duckdb_sql, quality, reports, staging, warehouse, history
+from fleetstar.plans import duckdb_sql, history, quality, refresh, reports, staging, warehouse
 from tests.compare import diff, duckdb_over, rows_of_duckdb, rows_of_spark
 
 JOBS = {
@@ -64,10 +64,11 @@ JOBS = {
     "load_lead_staging_latest": staging.load_lead_staging_latest,
     "load_status_dictionary": warehouse.load_status_dictionary,
     "status_dictionary_diff": quality.status_dictionary_diff,
+    "daily_refresh": refresh.daily_refresh,
 }
 
 # Statements whose jobs need input landed first; they are checked with the entry module.
-LANDED = {"read_lead_pages", "stream_lead_staging", "stream_fleet_usage_day", "stream_status_changes"}
+LANDED = {"read_lead_pages", "stream_lead_staging", "stream_fleet_usage_day", "stream_status_changes", "resume_daily_refresh"}
 
 
 @pytest.mark.parametrize("name", sorted(set(duckdb_sql.ALL) - LANDED))
