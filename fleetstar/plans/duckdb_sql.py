@@ -644,21 +644,21 @@ def _differs(a: str, b: str, col: str, kind: str) -> str:
     return f"COALESCE({a}.{col}, {s}) <> COALESCE({b}.{col}, {s})"
 
 
-def _source(decoded_block: str) -> str:
+def _source(decoded_block: str, day: str = _LATEST) -> str:
     return f"""{decoded_block},
   src AS (
     SELECT * EXCLUDE (rn) FROM (
       SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY extract_date, page, pos, landing) AS rn
-      FROM decoded WHERE len(bad_fields) = 0 AND id IS NOT NULL AND extract_date = {_LATEST}) WHERE rn = 1)
+      FROM decoded WHERE len(bad_fields) = 0 AND id IS NOT NULL AND extract_date = {day}) WHERE rn = 1)
 """
 
 
-def _merge(history: str, decoded_block: str, tracked: list[tuple[str, str]]) -> str:
+def _merge(history: str, decoded_block: str, tracked: list[tuple[str, str]], day: str = _LATEST) -> str:
     cols = ", ".join(c for c, _ in tracked)
     changed = " OR ".join(_differs("c", "s", c, k) for c, k in tracked)
-    run = f"(CAST({_LATEST} AS TIMESTAMP) + INTERVAL 3 HOUR)"
+    run = f"(CAST({day} AS TIMESTAMP) + INTERVAL 3 HOUR)"
     return f"""
-WITH {_source(decoded_block)},
+WITH {_source(decoded_block, day)},
   cur AS (SELECT * FROM {history} WHERE is_current),
   changed AS (SELECT c.id FROM cur c JOIN src s USING (id) WHERE {changed}),
   kept AS (
@@ -856,4 +856,20 @@ DAILY_REFRESH = " UNION ALL ".join(
     ]
 )
 
-ALL.update({"daily_refresh": DAILY_REFRESH, "resume_daily_refresh": DAILY_REFRESH})
+_FIRST_DAY = "(SELECT MIN(extract_date) FROM lead_records)"
+_LAST_DAY = "(SELECT MAX(extract_date) FROM lead_records)"
+
+# Two daily merges in a row: the first extract over the stored history, then the last one.
+REPLAY_EXTRACT_DAYS = (
+    f"WITH lead_history AS ({_merge('lead_history', _LEAD_DECODED, _LEAD_TRACKED, _FIRST_DAY)}) "
+    f"SELECT * FROM ({_merge('lead_history', _LEAD_DECODED, _LEAD_TRACKED, _LAST_DAY)})"
+)
+
+ALL.update(
+    {
+        "daily_refresh": DAILY_REFRESH,
+        "resume_daily_refresh": DAILY_REFRESH,
+        "replay_extract_days": REPLAY_EXTRACT_DAYS,
+        "stream_lead_history_merge": REPLAY_EXTRACT_DAYS,
+    }
+)

@@ -65,10 +65,12 @@ JOBS = {
     "load_status_dictionary": warehouse.load_status_dictionary,
     "status_dictionary_diff": quality.status_dictionary_diff,
     "daily_refresh": refresh.daily_refresh,
+    "replay_extract_days": refresh.replay_extract_days,
 }
 
 # Statements whose jobs need input landed first; they are checked with the entry module.
-LANDED = {"read_lead_pages", "stream_lead_staging", "stream_fleet_usage_day", "stream_status_changes", "resume_daily_refresh"}
+LANDED = {"read_lead_pages", "stream_lead_staging", "stream_fleet_usage_day", "stream_status_changes", "resume_daily_refresh",
+          "stream_lead_history_merge"}
 
 
 @pytest.mark.parametrize("name", sorted(set(duckdb_sql.ALL) - LANDED))
