@@ -15,6 +15,10 @@ from fleetstar.plans.staging import staged_source
 from fleetstar.session import new_run_folder
 from fleetstar.sources import tables
 
+# Histories are stored partitioned by is_current, so jobs that read current versions
+# (dimensions, facts, merges) skip the closed ones at the scan.
+HISTORY_PARTITIONING = ["is_current"]
+
 HISTORY = {
     "cars": ("car_history", S.CARS_HIST, S.CAR_ATTRS),
     "clients": ("client_history", S.CLIENTS_HIST, S.CLIENT_ATTRS),
@@ -63,7 +67,7 @@ def _merge_job(spark: SparkSession, data_dir: str, entity: str, extract_date=Non
     name, schema, _ = HISTORY[entity]
     merged = merge_history(read_history(spark, data_dir, entity), staged_source(spark, data_dir, entity, day), entity, ts)
     store = tables.TableStore(spark, new_run_folder(spark, f"merge_{name}"))
-    store.write(merged, ts.isoformat(), name)
+    store.write(merged, ts.isoformat(), name, partition_by=HISTORY_PARTITIONING)
     return store.read(ts.isoformat(), name, schema)
 
 

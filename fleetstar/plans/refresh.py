@@ -201,7 +201,8 @@ class DailyRefresh:
     def _ensure(self, table: str) -> dict:
         rec = self.store.commit_record(self.version, table)
         if rec is None:
-            rec = self.store.write(self.build(table), self.version, table)
+            parts = H.HISTORY_PARTITIONING if table in _HIST_OF else None
+            rec = self.store.write(self.build(table), self.version, table, partition_by=parts)
             log.info("committed %s (%s rows) for run %s", table, rec["row_count"], self.version)
         if table == "dict_status_leads":
             self.store.write(tables.empty(self.spark, S.STATUS_STG), self.version, "dict_status_leads_stg_cleared")

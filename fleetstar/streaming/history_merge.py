@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetstar import schemas as S
 from fleetstar.plans.decode import decode_leads
-from fleetstar.plans.history import merge_history, run_ts_for
+from fleetstar.plans.history import HISTORY_PARTITIONING, merge_history, run_ts_for
 from fleetstar.plans.staging import stage_first_seen
 from fleetstar.sources.tables import TableStore
 from fleetstar.streaming.common import read_landing, run_available
@@ -71,7 +71,7 @@ class StreamingHistory:
                 continue
             source = stage_first_seen(buffered.where(F.col("extract_date") == F.lit(day)), "leads")
             merged = merge_history(self.history(), source, "leads", run_ts_for(day))
-            self.store.write(merged, f"day-{day.isoformat()}", _HISTORY)
+            self.store.write(merged, f"day-{day.isoformat()}", _HISTORY, partition_by=HISTORY_PARTITIONING)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.buffer_batch(batch, batch_id)
