@@ -46,3 +46,18 @@ def match_all(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, take:
     """Inner equi-join keeping every dimension match (a shared key credits each row)."""
     d = dim.select(F.col(dim_key).alias("_mk"), *[F.col(c).alias(n) for c, n in take.items()])
     return df.join(d, df[left_key] == d["_mk"], "inner").drop("_mk")
+
+
+def lookup_nonblank(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, take: dict[str, str], what: str = "lookup") -> DataFrame:
+    """Left lookup where a NULL or '' key never matches (plates, licenses)."""
+    return lookup_unique(df, dim, left_key, dim_key, take, blank_matches=False, what=what)
+
+
+def lookup_left(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, take: dict[str, str], what: str = "lookup") -> DataFrame:
+    """Plain left lookup (only NULL never matches), used for status names."""
+    return lookup_unique(df, dim, left_key, dim_key, take, blank_matches=True, what=what)
+
+
+def lookup_inner(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, take: dict[str, str]) -> DataFrame:
+    """Inner lookup that drops unknown keys and credits every matching row ('' matches '')."""
+    return match_all(df, dim.where(F.col(dim_key).isNotNull()), left_key, dim_key, take)

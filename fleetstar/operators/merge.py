@@ -196,3 +196,81 @@ def change_set(
         kind.alias("change_kind"),
         F.when(both, diff).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
     )
+
+
+# ---------------------------------------------------------------- the type-2 merge in steps
+#
+# `scd2_merge` does the whole merge in one join. The steps below state the same merge
+# as separate operators (find changed keys, close their versions, open new ones),
+# for callers that need one step alone, such as a change report or a backfill.
+
+
+def _changed_condition(history: DataFrame, tracked: list[str], sentinels: bool, src_prefix: str) -> Column:
+    schema = dict((f.name, f.dataType) for f in history.schema.fields)
+    changed = F.lit(False)
+    for a in tracked:
+        s = sentinel_for(schema[a]) if sentinels else None
+        changed = changed | differs_with_sentinel(F.col(a), F.col(f"{src_prefix}{a}"), s)
+    return changed
+
+
+def match_current(history: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """Source rows joined to the current version of their key (inner join).
+
+    Source attributes are prefixed with `_s_`; history columns keep their names.
+    """
+    attrs = [c for c in source.columns if c not in keys]
+    src = source.select(*keys, *[F.col(a).alias(f"_s_{a}") for a in attrs])
+    return history.where(F.col("is_current")).join(src, on=keys, how="inner")
+
+
+def new_keys(history: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """Source rows whose key has no current version (anti join)."""
+    return source.join(history.where(F.col("is_current")).select(*keys), on=keys, how="left_anti")
+
+
+def detect_changes(
+    history: DataFrame, source: DataFrame, keys: list[str], tracked: list[str], sentinels: bool = True
+) -> DataFrame:
+    """(keys, valid_from) of current versions that differ from the source in a tracked column."""
+    matched = match_current(history, source.select(*keys, *tracked), keys)
+    return matched.where(_changed_condition(history, tracked, sentinels, "_s_")).select(*keys, "valid_from")
+
+
+def close_versions(history: DataFrame, changed: DataFrame, keys: list[str], run_ts) -> DataFrame:
+    """History with the versions in `changed` (keys, valid_from) closed at `run_ts`;
+    `load_date` is kept."""
+    run = _ts(run_ts)
+    hit = changed.select(*keys, "valid_from").withColumn("_close", F.lit(True))
+    joined = history.join(hit, on=[*keys, "valid_from"], how="left")
+    closing = F.coalesce(F.col("_close"), F.lit(False))
+    return joined.select(
+        *[
+            F.when(closing, run).otherwise(F.col(c)).alias(c) if c == "valid_to"
+            else F.when(closing, F.lit(False)).otherwise(F.col(c)).alias(c) if c == "is_current"
+            else F.col(c)
+            for c in history.columns
+        ]
+    )
+
+
+def open_versions(history: DataFrame, source: DataFrame, keys: list[str], run_ts) -> DataFrame:
+    """History plus an open version for every source key without a current version."""
+    run = _ts(run_ts)
+    opened = new_keys(history, source, keys).select(
+        *[c for c in source.columns],
+        run.alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        F.lit(True).alias("is_current"),
+        run.alias("load_date"),
+    )
+    return history.unionByName(opened.select(*history.columns))
+
+
+def union_new_and_changed(
+    history: DataFrame, source: DataFrame, keys: list[str], tracked: list[str], sentinels: bool = True
+) -> DataFrame:
+    """Source rows that need a new version: keys without a current version, plus keys
+    whose current version differs (judged on the history before any closing)."""
+    changed = detect_changes(history, source, keys, tracked, sentinels).select(*keys)
+    return new_keys(history, source, keys).unionByName(source.join(changed, on=keys, how="left_semi"))

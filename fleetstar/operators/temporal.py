@@ -44,6 +44,22 @@ def expand_days(df: DataFrame, start: str = "rental_start", end: str = "rental_e
     return df.withColumn(out, F.explode(day_span(F.col(start), F.col(end))))
 
 
+def previous_version(
+    history: DataFrame, keys: list[str], order_by: str, columns: list[str], prefix: str = "prev_"
+) -> DataFrame:
+    """Each version with `columns` (and `order_by`) of the version before it of the same key."""
+    w = Window.partitionBy(*keys).orderBy(order_by)
+    out = history
+    for c in [order_by, *columns]:
+        out = out.withColumn(f"{prefix}{c}", F.lag(c).over(w))
+    return out
+
+
+def count_by_day(df: DataFrame, keys: list[str], out: str = "rentals_cnt") -> DataFrame:
+    """Rows per `keys` (for example usage_date, car_id, plate), aggregated map-side first."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
+
+
 def transitions(
     history: DataFrame,
     key: str = "id",

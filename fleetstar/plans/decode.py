@@ -43,10 +43,10 @@ def _bad_fields(checks: list[tuple[str, Column]]) -> Column:
     return F.filter(flagged, lambda x: x.isNotNull())
 
 
-def _decode_bag(fields: list[tuple[str, int, str]]) -> tuple[list[Column], list[tuple[str, Column]]]:
+def _decode_bag(fields: list[tuple[str, int, str]], bag: str = _BAG) -> tuple[list[Column], list[tuple[str, Column]]]:
     cols, checks = [], []
     for name, field_id, kind in fields:
-        raw = custom_field(F.col(_BAG), field_id)
+        raw = custom_field(F.col(bag), field_id)
         value = _typed(raw, kind)
         cols.append(value.alias(name))
         if kind != "text":
@@ -54,6 +54,14 @@ def _decode_bag(fields: list[tuple[str, int, str]]) -> tuple[list[Column], list[
     return cols, checks
 
 
+def pivot_custom_fields(df: DataFrame, fields: list[tuple[str, int, str]], bag: str = "custom_fields_values") -> DataFrame:
+    """`df` with one typed column per (name, field_id, kind) read from the bag, plus
+    bad_fields naming values that could not be typed. Kinds: text, int, decimal,
+    epoch_date, epoch_ts."""
+    cols, checks = _decode_bag(fields, bag)
+    return df.select("*", *cols, _bad_fields(checks).alias("bad_fields"))
+
+
 def _keep(df: DataFrame) -> list[str]:
     return [c for c in ("landing_seq",) if c in df.columns]
 

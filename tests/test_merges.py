@@ -1,6 +1,7 @@
 """Type-2 merge, change-aware upsert and change sets on hand-made rows."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -138,3 +139,15 @@ def test_merge_equals_close_then_open(spark):
         F.lit(True).alias("is_current"), F.lit(T2).alias("load_date"),
     )
     assert merged == sorted(closed.unionByName(opened).collect())
+
+
+def test_merge_steps_equal_one_pass_merge(spark):
+    from fleetstar.operators.merge import close_versions, detect_changes, open_versions, union_new_and_changed
+
+    h1 = scd2_merge(_empty_hist(spark), _day1(spark), ["id"], TRACKED, T1)
+    src = _day2(spark)
+    changed = detect_changes(h1, src, ["id"], TRACKED)
+    assert [r.id for r in changed.collect()] == [1]
+    stepped = open_versions(close_versions(h1, changed, ["id"], T2), src, ["id"], T2)
+    assert Counter(stepped.collect()) == Counter(scd2_merge(h1, src, ["id"], TRACKED, T2).collect())
+    assert sorted(r.id for r in union_new_and_changed(h1, src, ["id"], TRACKED).collect()) == [1, 5]
