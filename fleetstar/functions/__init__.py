@@ -8,6 +8,7 @@ from fleetstar.functions.columns import (
     integer_text,
     load_stamp,
     month_start,
+    ntz_literal,
     rounded_seconds_between,
     sentinel_for,
     ts_from_epoch_seconds,

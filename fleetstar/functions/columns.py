@@ -50,6 +50,13 @@ def date_from_epoch_seconds(seconds: Column, lo: str = "1900-01-01", hi: str = "
     return F.when(days.between(lo_days, hi_days), F.date_add(F.lit(epoch), days.cast("int")))
 
 
+def ntz_literal(value: dt.datetime | str) -> Column:
+    """A TIMESTAMP_NTZ literal of a wall-clock time, whatever the session time zone."""
+    if isinstance(value, dt.datetime):
+        value = value.isoformat(sep=" ")
+    return F.lit(value).cast("timestamp_ntz")
+
+
 def load_stamp(extract_date: Column, hour: int = 3) -> Column:
     """The load time of an extract: `hour`:00 UTC on its extract date, as TIMESTAMP_NTZ."""
     return F.timestamp_add("HOUR", F.lit(hour), extract_date.cast("timestamp_ntz"))

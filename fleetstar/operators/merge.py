@@ -11,15 +11,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetstar.functions import differs_null_safe, differs_with_sentinel, sentinel_for
+from fleetstar.functions import differs_null_safe, differs_with_sentinel, ntz_literal, sentinel_for
 
 
 def _ts(value: dt.datetime | str | Column) -> Column:
     if isinstance(value, Column):
         return value
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def first_per_key(df: DataFrame, keys: list[str], order_by: list[str | Column]) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetstar.functions import rounded_seconds_between
+from fleetstar.functions import ntz_literal, rounded_seconds_between
 
 
 def current_rows(history: DataFrame) -> DataFrame:
@@ -17,9 +17,7 @@ def current_rows(history: DataFrame) -> DataFrame:
 
 def as_of(history: DataFrame, moment: dt.datetime | str) -> DataFrame:
     """Versions valid at `moment`: `valid_from <= moment < coalesce(valid_to, +inf)`."""
-    if isinstance(moment, str):
-        moment = dt.datetime.fromisoformat(moment)
-    m = F.lit(moment).cast("timestamp_ntz")
+    m = ntz_literal(moment)
     return history.where((F.col("valid_from") <= m) & (F.col("valid_to").isNull() | (m < F.col("valid_to"))))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstar import schemas as S
+from fleetstar.functions import ntz_literal
 from fleetstar.operators.lookup import lookup_unique, match_all
 from fleetstar.operators.merge import fail_on_duplicate_keys, upsert_if_changed
 from fleetstar.operators.temporal import current_rows, expand_days, transitions, valid_intervals
@@ -25,7 +26,7 @@ from fleetstar.sources import tables
 def _upsert(prior: DataFrame | None, source: DataFrame, keys: list[str], schema, run_ts, what: str) -> DataFrame:
     cols = schema.fieldNames()
     if prior is None:
-        stamped = source.withColumn("load_date", F.lit(run_ts).cast("timestamp_ntz"))
+        stamped = source.withColumn("load_date", ntz_literal(run_ts))
         return fail_on_duplicate_keys(stamped.select(*cols), keys, what)
     return upsert_if_changed(prior.select(*cols), source, keys, run_ts, what=what)
 

@@ -151,3 +151,13 @@ def test_merge_steps_equal_one_pass_merge(spark):
     stepped = open_versions(close_versions(h1, changed, ["id"], T2), src, ["id"], T2)
     assert Counter(stepped.collect()) == Counter(scd2_merge(h1, src, ["id"], TRACKED, T2).collect())
     assert sorted(r.id for r in union_new_and_changed(h1, src, ["id"], TRACKED).collect()) == [1, 5]
+
+
+def test_run_time_does_not_depend_on_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        rows = scd2_merge(_empty_hist(spark), _day1(spark), ["id"], TRACKED, T1).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert {(r.valid_from, r.load_date) for r in rows} == {(T1, T1)}
