@@ -7,9 +7,11 @@ from fleetstar.functions.columns import (
     differs_with_sentinel,
     integer_text,
     load_stamp,
+    micros_between,
     month_start,
     ntz_literal,
     rounded_seconds_between,
     sentinel_for,
     ts_from_epoch_seconds,
+    wall_micros,
 )

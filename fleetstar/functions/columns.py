@@ -95,9 +95,28 @@ def differs_null_safe(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
+def wall_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ, read from its wall-clock
+    fields. Unlike `timestamp_diff`, this never consults the session time zone, so a
+    wall-clock time that a zone skips (a daylight-saving gap) still counts exactly."""
+    days = F.unix_date(ts.cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        days * F.lit(86_400_000_000)
+        + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from `start` to `end` (TIMESTAMP_NTZ), independent of the session zone."""
+    return wall_micros(end) - wall_micros(start)
+
+
 def rounded_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from `start` to `end`, rounded to nearest with halves up (BIGINT)."""
-    micros = F.timestamp_diff("MICROSECOND", start, end) + F.lit(500000)
+    micros = micros_between(start, end) + F.lit(500000)
     return _floor_div(micros, 1000000)
 
 

@@ -14,17 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetstar.functions import wall_micros
+
 # Width of the time buckets that split an entity's timeline, in seconds.
 BUCKET_SECONDS = 7 * 86400
 # Width of the value buckets used to find exact order statistics.
 VALUE_BUCKET = 3600
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def time_bucket(ts: Column, width: int = BUCKET_SECONDS) -> Column:
-    secs = F.timestamp_diff("SECOND", F.expr(_EPOCH), ts)
-    return F.floor(secs / F.lit(width)).cast("bigint")
+    return F.floor(wall_micros(ts) / F.lit(width * 1_000_000)).cast("bigint")
 
 
 def running_along(

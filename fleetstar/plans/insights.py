@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstar import schemas as S
+from fleetstar.functions import micros_between
 from fleetstar.operators.lookup import match_all
 from fleetstar.operators.sketches import heavy_hitters
 from fleetstar.operators.temporal import current_rows, transitions
@@ -82,7 +83,7 @@ def lead_features(leads: DataFrame) -> DataFrame:
     lic_leads = leads.where(F.col("license").isNotNull() & (F.col("license") != "")).groupBy("license").agg(
         F.count(F.lit(1)).alias("_lic_n")
     )
-    hours = F.timestamp_diff("MINUTE", F.col("rental_start"), F.col("rental_end")) / F.lit(60.0)
+    hours = micros_between(F.col("rental_start"), F.col("rental_end")) / F.lit(3_600_000_000.0)
     rate = parsed_dailyrate(F.col("dailyrate")).cast("double")
     return leads.join(lic_leads, "license", "left").select(
         "id",

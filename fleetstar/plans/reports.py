@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetstar import schemas as S
-from fleetstar.functions import differs_null_safe, month_start, ntz_literal
+from fleetstar.functions import differs_null_safe, micros_between, month_start, ntz_literal
 from fleetstar.operators.intervals import busy_periods, gaps_between, kth_smallest, overlapping_pairs
 from fleetstar.operators.lookup import lookup_unique, match_all
 from fleetstar.operators.temporal import as_of, current_rows, transitions, valid_intervals
@@ -122,7 +122,7 @@ def car_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     rentals = checkpointed(_rentals_on_cars(spark, data_dir))
     periods = busy_periods(rentals, "car_id", "lead_id", "rental_start", "rental_end")
     gaps = gaps_between(periods, "car_id")
-    hours = F.timestamp_diff("MICROSECOND", F.col("idle_start"), F.col("idle_end")) / F.lit(3_600_000_000)
+    hours = micros_between(F.col("idle_start"), F.col("idle_end")) / F.lit(3_600_000_000)
     return gaps.select("car_id", "idle_start", "idle_end", hours.cast("double").alias("idle_hours"))
 
 
@@ -259,7 +259,7 @@ def stalled_open_leads(spark: SparkSession, data_dir: str, as_of_ts=None, min_da
     run_start = runs.groupBy("id", "_run").agg(F.min("valid_from").alias("since"))
     cur = runs.where("is_current").join(run_start, ["id", "_run"])
     cur = _with_outcome(cur, _status_dict(spark, data_dir)).where(F.col("outcome") == "open")
-    days = F.floor(F.timestamp_diff("SECOND", F.col("since"), ntz_literal(run)) / F.lit(86400)).cast("int")
+    days = F.floor(micros_between(F.col("since"), ntz_literal(run)) / F.lit(86_400_000_000)).cast("int")
     return cur.select(F.col("id").alias("lead_id"), "status_id", "since", days.alias("days_in_status")).where(
         F.col("days_in_status") >= F.lit(min_days)
     )

@@ -86,3 +86,18 @@ def test_rentals_fail_on_ambiguous_plate(spark):
     leads = _leads(spark, LEADS[:1])
     with pytest.raises(PySparkException):
         rentals(leads, cars, _clients(spark, []), _status(spark)).collect()
+
+
+def test_dwell_ignores_daylight_saving_gaps_of_the_session_zone(spark):
+    # 02:15 on 2025-03-09 does not exist in New York; the warehouse keeps UTC wall clock.
+    hist = spark.createDataFrame(
+        [(1, ts("2025-03-09 02:15:00.5"), 100), (1, ts("2025-03-10 02:15:00"), 200)],
+        "id bigint, valid_from timestamp_ntz, status_id bigint",
+    )
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r.dwell_seconds for r in transitions(hist).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [86400]
