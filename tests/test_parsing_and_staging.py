@@ -92,6 +92,7 @@ def test_first_valid_occurrence_wins(spark):
 
 
 def test_birth_date_rules(spark):
+    # The license number below is made up for the test.
     body = json.dumps(
         {
             "_embedded": {
