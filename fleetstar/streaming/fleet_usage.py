@@ -35,8 +35,9 @@ _COLS = ["plate", "rental_start", "rental_end"]
 
 
 def _latest_version(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.sort_values("valid_from", kind="mergesort").iloc[-1]
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    newest = rows.iloc[int(rows["valid_from"].to_numpy().argmax())]
     old = state.get if state.exists else None
     if old is not None and not newest["valid_from"] > pd.Timestamp(old[0]):
         return

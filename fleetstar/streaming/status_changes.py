@@ -49,7 +49,8 @@ def _micros(ts: pd.Timestamp) -> int:
 
 def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     known = {tuple(v) for v in json.loads(state.get[0])} if state.exists else set()
-    rows = pd.concat(list(batches), ignore_index=True)
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     arrived = {
         (_micros(ts), None if pd.isna(st) else int(st)) for ts, st in zip(rows["valid_from"], rows["status_id"])
     }
