@@ -98,3 +98,16 @@ def test_daily_refresh_counts_match_single_jobs(spark, sf001):
     merged = history.merge_lead_history(spark, sf001)
     assert counts["ods_leads_hist"] == merged.count()
     assert counts["fact_rentals"] == merged.where("is_current").count()
+
+
+def test_replay_in_both_staging_modes_gives_the_same_history(spark, sf0001):
+    from fleetstar import schemas as S
+    from fleetstar.session import new_run_folder
+    from fleetstar.sources.tables import TableStore
+
+    histories = []
+    for mode in ("keep_first", "latest"):
+        root = new_run_folder(spark, f"replay_{mode}")
+        last = refresh.replay_into(spark, sf0001, root, staging_mode=mode)
+        histories.append(Counter(TableStore(spark, root).read(last, "ods_leads_hist", S.LEADS_HIST).collect()))
+    assert histories[0] == histories[1]
