@@ -1,4 +1,4 @@
-"""Connected components of entities linked through shared keys."""
+"""Connected components of large graphs, by edges or through shared keys."""
 
 from __future__ import annotations
 
@@ -12,36 +12,50 @@ from fleetstar.session import checkpointed
 log = logging.getLogger(__name__)
 
 
-def components_by_shared_keys(links: DataFrame, node: str, key: str, max_rounds: int = 100) -> DataFrame:
-    """Connected components of nodes that share a key, by min-label propagation.
+def _hook(edges: DataFrame) -> DataFrame:
+    """Points the neighbours of every node that are above it at its smallest neighbour."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = checkpointed(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
-    `links` holds (node, key) pairs; nodes that share a key are linked, transitively.
-    Each round gives every key the smallest label among its nodes and every node the
-    smallest label among its keys; labels stop changing after about as many rounds
-    as the widest component's diameter. Both steps are aggregations, so a key held
-    by very many nodes is combined map-side instead of in one task. Each round's
-    labels are checkpointed to the session's checkpoint folder, which keeps plans
-    short and survives lost executors.
 
-    Returns (node, component) where component is the smallest node of its component,
-    for every node of `links`.
+def _shorten(edges: DataFrame) -> DataFrame:
+    """Points every node and its smaller neighbours at the smallest of these."""
+    least = checkpointed(edges.groupBy("u").agg(F.min("v").alias("m")))
+    moved = edges.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.withColumnRenamed("m", "v")).where("u != v")
+
+
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """(node, component) for every node with an edge to another; component is its smallest node.
+
+    Each round points neighbours at ever smaller nodes, which also shortens paths, so the
+    number of rounds grows with the logarithm of the longest path. It ends when every
+    node points at the smallest of its component; there is no limit on rounds. Edges with
+    a null end, loops and repeated edges change nothing.
     """
-    edges = links.select(F.col(node).alias("n"), F.col(key).alias("k")).where(F.col("k").isNotNull()).distinct()
-    edges = checkpointed(edges)
-    labels = checkpointed(links.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")))
-    for round_no in range(1, max_rounds + 1):
-        key_label = edges.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        offered = edges.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("offer"))
-        nxt = labels.join(offered, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_moved"),
-        )
-        nxt = checkpointed(nxt)
-        moved = nxt.where(F.col("_moved")).limit(1).count()
-        labels = nxt.drop("_moved")
-        log.info("component round %s: labels moved=%s", round_no, bool(moved))
-        if not moved:
+    pairs = edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
+    links = checkpointed(pairs.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col("u") != F.col("v"))).distinct())
+    seen = None
+    while True:
+        state = links.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64("u", "v").cast("decimal(20,0)")), F.lit(0))).first()
+        log.info("components: %s links", state[0])
+        if state == seen or not state[0]:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+        seen = state
+        links = checkpointed(_shorten(_hook(links)).distinct())
+    roots = links.select(F.col("v").alias("node")).distinct().withColumn("component", F.col("node"))
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+
+
+def components_by_shared_keys(links: DataFrame, node: str, key: str) -> DataFrame:
+    """Connected components of nodes that share a key, transitively.
+
+    `links` holds (node, key) pairs. Every node is linked to the smallest node of each of
+    its keys, so a key held by very many nodes gives one link a node, not one a pair.
+    Returns (node, component) for every node of `links`.
+    """
+    pairs = checkpointed(links.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct())
+    least = checkpointed(pairs.where(F.col("k").isNotNull()).groupBy("k").agg(F.min("n").alias("m"), F.count("*").alias("holders")).where("holders > 1"))
+    found = connected_components(pairs.join(least, "k"), "n", "m").withColumnRenamed("node", "n")
+    return pairs.select("n").distinct().join(found, "n", "left").select(F.col("n").alias(node), F.coalesce("component", "n").alias("component"))
