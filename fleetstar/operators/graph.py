@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetstar.session import checkpointed
+from fleetstar.session import checkpointed, stored
 
 log = logging.getLogger(__name__)
 
@@ -15,13 +15,13 @@ log = logging.getLogger(__name__)
 def _hook(edges: DataFrame) -> DataFrame:
     """Points the neighbours of every node that are above it at its smallest neighbour."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = checkpointed(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _shorten(edges: DataFrame) -> DataFrame:
     """Points every node and its smaller neighbours at the smallest of these."""
-    least = checkpointed(edges.groupBy("u").agg(F.min("v").alias("m")))
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
     moved = edges.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(least.withColumnRenamed("m", "v")).where("u != v")
 
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     a null end, loops and repeated edges change nothing.
     """
     pairs = edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
-    links = checkpointed(pairs.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col("u") != F.col("v"))).distinct())
+    links = stored(pairs.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col("u") != F.col("v"))).distinct())
     seen = None
     while True:
         state = links.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64("u", "v").cast("decimal(20,0)")), F.lit(0))).first()
@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
         if state == seen or not state[0]:
             break
         seen = state
-        links = checkpointed(_shorten(_hook(links)).distinct())
+        links = stored(_shorten(stored(_hook(links))).distinct())
     roots = links.select(F.col("v").alias("node")).distinct().withColumn("component", F.col("node"))
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 

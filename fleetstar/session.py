@@ -69,3 +69,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     state_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """`df` written as Parquet to a fresh shared folder and read back.
+
+    Unlike a checkpoint it also forgets what the planner derived about the rows, which
+    otherwise grows with every step of a loop until planning takes longer than the work.
+    """
+    folder = new_run_folder(df.sparkSession, "steps")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
