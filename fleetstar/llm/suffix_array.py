@@ -23,7 +23,7 @@ from fleetstar.session import checkpointed
 
 LENGTH = 200
 # Bytes that one suffix array orders on average.
-ARRAY_BYTES = 2_000_000
+ARRAY_BYTES = 1_000_000
 _PIECE = 64
 
 
@@ -33,35 +33,38 @@ def suffix_order(values: np.ndarray) -> np.ndarray:
     if n < 3:
         return np.array(sorted(range(n), key=lambda i: tuple(values[i:])), np.int64)
     t = np.concatenate([values, np.zeros(4, np.int64)])
+    bits = int(max(n + 1, values.max())).bit_length()
+    # Two neighbours as one number, small enough to take a third below.
+    two = t[:-1] << bits | t[1:]
+    if 3 * bits > 63:
+        two = np.unique(two, return_inverse=True)[1]
     every = np.arange(n + (n % 3 == 1))
     sampled = np.concatenate([every[every % 3 == 1], every[every % 3 == 2]])
     # Names of the sampled triples, in their order; equal triples share a name.
-    order = np.lexsort((t[sampled + 2], t[sampled + 1], t[sampled]))
-    by_triple = sampled[order]
-    new = np.concatenate([[True], (t[by_triple[1:]] != t[by_triple[:-1]]) | (t[by_triple[1:] + 1] != t[by_triple[:-1] + 1]) | (t[by_triple[1:] + 2] != t[by_triple[:-1] + 2])])
-    names = np.empty(len(sampled), np.int64)
-    names[order] = np.cumsum(new)
-    if not new.all():
-        by_triple = sampled[suffix_order(names)]
+    triples = two[sampled] << bits | t[sampled + 2]
+    order = np.argsort(triples)
+    new = np.concatenate([[True], np.diff(triples[order]) != 0])
+    if new.all():
+        by_suffix = sampled[order]
+    else:
+        names = np.empty(len(sampled), np.int64)
+        names[order] = np.cumsum(new)
+        by_suffix = sampled[suffix_order(names)]
     rank = np.zeros(n + 4, np.int64)
-    rank[by_triple] = np.arange(1, len(by_triple) + 1)
-    by_triple = by_triple[by_triple < n]
+    rank[by_suffix] = np.arange(1, len(by_suffix) + 1)
+    by_suffix = by_suffix[by_suffix < n]
+    # The remaining suffixes: one value and the rank behind it give their order.
     rest = np.arange(0, n, 3)
-    rest = rest[np.lexsort((rank[rest + 1], t[rest]))]
-    # Merge: a binary search puts every remaining suffix between the sampled ones.
-    low, high = np.zeros(len(rest), np.int64), np.full(len(rest), len(by_triple))
-    while (open_ := low < high).any():
-        middle = (low + high) // 2
-        other = by_triple[np.minimum(middle, len(by_triple) - 1)]
-        second = other % 3 == 2
-        a, b = np.where(second, t[rest + 1], rank[rest + 1]), np.where(second, t[other + 1], rank[other + 1])
-        above = (t[rest] > t[other]) | ((t[rest] == t[other]) & ((a > b) | ((a == b) & second & (rank[rest + 2] > rank[other + 2]))))
-        low, high = np.where(open_ & above, middle + 1, low), np.where(open_ & ~above, middle, high)
+    rest = rest[np.argsort(t[rest] << bits | rank[rest + 1])]
+    # Merge: count how many sampled suffixes of either kind stand before each of them.
+    ones, twos = by_suffix[by_suffix % 3 == 1], by_suffix[by_suffix % 3 == 2]
+    before = np.searchsorted(t[ones] << bits | rank[ones + 1], t[rest] << bits | rank[rest + 1])
+    before += np.searchsorted(two[twos] << bits | rank[twos + 2], two[rest] << bits | rank[rest + 2])
+    at = before + np.arange(len(rest))
+    sampled_at = np.ones(n, bool)
+    sampled_at[at] = False
     result = np.empty(n, np.int64)
-    at = low + np.arange(len(rest))
-    taken = np.zeros(n, bool)
-    taken[at] = True
-    result[at], result[~taken] = rest, by_triple
+    result[at], result[sampled_at] = rest, by_suffix
     return result
 
 
