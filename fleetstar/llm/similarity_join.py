@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstar.llm.text import read_table, ship_by_value, spaced_words
+from fleetstar.llm.text import read_table, ship_by_value, small_side, spaced_words
 from fleetstar.operators.graph import connected_components
 from fleetstar.session import checkpointed
 
@@ -154,6 +154,9 @@ def _verified(candidates: DataFrame, sets: DataFrame, texts: DataFrame, size: in
 
     sketch = sets.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sa")), sets.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sb"))
     likely = checkpointed(candidates.join(sketch[0], "a").join(sketch[1], "b").where(may_match("sa", "sb")).select("a", "b"))
+    # Only texts that a pair needs are moved; their ids are few as long as they fit a broadcast.
+    ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = texts.join(small_side(ids, 2_000_000), "doc_id", "left_semi")
     text = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("ta")), texts.select(F.col("doc_id").alias("b"), F.col("text").alias("tb"))
     return checkpointed(likely.join(text[0], "a").join(text[1], "b").where(match("ta", "tb")).select("a", "b"))
 
@@ -173,7 +176,7 @@ def similar_components(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     kinds = checkpointed(filled.groupBy("digest").agg(F.min("doc_id").alias("kind")))
     single = filled.join(kinds, "digest").where("doc_id = kind").dropDuplicates(["doc_id"]).select("doc_id", "sketch")
     single = checkpointed(single)
-    texts = documents.join(single.select("doc_id"), "doc_id", "left_semi")
+    texts = documents.dropDuplicates(["doc_id"]) if documents.count() > sets.select("doc_id").distinct().count() else documents
 
     prefixes = _prefixes(documents, _frequent(documents, size, total), size, percent).join(single.select("doc_id"), "doc_id", "left_semi")
     prefixes = checkpointed(prefixes)
