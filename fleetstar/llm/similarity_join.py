@@ -84,7 +84,7 @@ def shingle_sets(documents: DataFrame, size: int) -> DataFrame:
 
 def _frequent(texts: DataFrame, size: int, total: int) -> dict:
     """Ranks of the groups of shingles, by hash, that occur far more often than others."""
-    bits = max(16, min(40, (total // 128).bit_length()))
+    bits = 17
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -132,7 +132,7 @@ def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
     """
     grouped = pairs.groupBy("a", "b").agg(F.first("na").alias("na"), F.first("nb").alias("nb"), F.count("*").alias("common"), F.max("ata").alias("ata"), F.max("atb").alias("atb"))
     most = F.col("common") + F.least(F.col("na") - F.col("ata"), F.col("nb") - F.col("atb")) - 1
-    return grouped.where(_alike(most, F.col("na"), F.col("nb"), percent)).select("a", "b")
+    return grouped.where(_alike(most, F.col("na"), F.col("nb"), percent)).select("a", "b", "common")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -190,7 +190,9 @@ def similar_components(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
         prefixes = checkpointed(prefixes.join(leaders.select("shingle"), "shingle", "left_semi"))
         pairs = prefixes.join(labels, "doc_id").join(leaders, "shingle").where("label != lb")
         pairs = pairs.select(F.col("doc_id").alias("a"), "b", F.col("n").alias("na"), "nb", F.col("at").alias("ata"), "atb")
-        found = _verified(_candidates(_same_length(pairs, percent), percent), single, texts, size, percent)
+        # One leader a document is enough here, the one it shares most with.
+        nearest = _candidates(_same_length(pairs, percent), percent).groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
+        found = _verified(nearest, single, texts, size, percent)
         links = found if links is None else links.unionByName(found)
         labels = _labels(single, links)
 

@@ -67,7 +67,7 @@ def propagate(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
     `seeds` has host, trust and distrust, each 0 to 1. A host passes its trust on to the
     hosts that it links to, and its distrust to the hosts that link to it, by the number
-    of links. Without edges the seeds stay as they are.
+    of links, and keeps its own seed in full.
     """
     forward = edges.select(F.lit("trust").alias("kind"), "src", "dst", "links")
     both = forward.unionByName(edges.select(F.lit("distrust").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"), "links"))
@@ -79,7 +79,7 @@ def propagate(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     ranks, change = start.withColumnRenamed("seed", "rank"), total if shares.limit(1).count() else 0.0
     while change > TOLERANCE * total:
         passed = ranks.withColumnRenamed("host", "src").join(shares, ["kind", "src"]).select("kind", F.col("dst").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"), F.lit(0.0).alias("was"))
-        given = start.select("kind", "host", ((1 - DAMPING) * F.col("seed")).alias("rank"), F.lit(0.0).alias("was"))
+        given = start.select("kind", "host", F.col("seed").alias("rank"), F.lit(0.0).alias("was"))
         before = ranks.select("kind", "host", F.lit(0.0).alias("rank"), F.col("rank").alias("was"))
         stepped = checkpointed(passed.unionByName(given).unionByName(before).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("was").alias("was")))
         change = stepped.agg(F.sum(F.abs(F.col("rank") - F.col("was")))).first()[0]
