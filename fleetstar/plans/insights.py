@@ -136,45 +136,40 @@ def lead_outcome_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- demand forecast
 
 FORECAST_DAYS = 28
-HISTORY_WEEKS = 8
+# Days after which past usage counts half as much.
+HALF_LIFE_DAYS = 28
 
 
 def fleet_demand_forecast(spark: SparkSession, data_dir: str, horizon_days: int = FORECAST_DAYS) -> DataFrame:
     """Daily rented car-days forecast for the days after the latest extract.
 
-    Demand of a day is its number of (car, day) usage rows. The forecast for a day is
-    the mean demand of the same weekday over the last eight weeks before the
-    forecast start, scaled by the ratio of the last four weeks to the eight-week
-    mean (a damped trend); the band is one standard deviation of those weekdays.
-    Car-days already booked for the forecast day are reported beside it.
+    Demand of a day is its number of (car, day) usage rows. The forecast for a day is the
+    mean demand of the same weekday over all past usage, idle days included, where a day
+    counts half as much for every 28 days of age; the band is one standard deviation of
+    those weekdays. Car-days already booked for the forecast day are reported beside it.
     """
     day, _ = default_run(spark, data_dir)
     start = day
     usage = car_days(read_history(spark, data_dir, "leads"), current_rows(read_history(spark, data_dir, "cars")))
     demand = usage.select("usage_date", "car_id").distinct().groupBy("usage_date").agg(F.count(F.lit(1)).alias("car_days"))
-    lo = start - dt.timedelta(weeks=HISTORY_WEEKS)
-    past = demand.where((F.col("usage_date") >= F.lit(lo)) & (F.col("usage_date") < F.lit(start)))
-    # Every day of the window, idle days included, so quiet days pull the mean down.
-    window_days = spark.range(HISTORY_WEEKS * 7).select(F.date_add(F.lit(lo), F.col("id").cast("int")).alias("usage_date"))
-    past = window_days.join(past, "usage_date", "left").fillna(0, subset=["car_days"])
-    recent_lo = start - dt.timedelta(weeks=4)
-    level = past.agg(
-        F.avg("car_days").alias("_all"),
-        F.avg(F.when(F.col("usage_date") >= F.lit(recent_lo), F.col("car_days"))).alias("_recent"),
-    ).collect()[0]
-    all_mean, recent_mean = level["_all"] or 0.0, level["_recent"] or 0.0
+    past = demand.where(F.col("usage_date") < F.lit(start))
+    # Every day since the first usage, idle days included, so quiet days pull the mean down.
+    days = past.agg(F.min("usage_date").alias("lo")).where("lo is not null").select(F.explode(F.sequence("lo", F.date_sub(F.lit(start), 1))).alias("usage_date"))
+    past = days.join(past, "usage_date", "left").fillna(0, subset=["car_days"])
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(start), "usage_date") / HALF_LIFE_DAYS)
+    mean = F.sum(weight * F.col("car_days")) / F.sum(weight)
+    square = F.sum(weight * F.col("car_days") * F.col("car_days")) / F.sum(weight)
     by_dow = past.groupBy(F.dayofweek("usage_date").alias("dow")).agg(
-        F.avg("car_days").alias("_mean"), F.stddev_samp("car_days").alias("_sd")
+        mean.alias("_mean"), F.sqrt(F.greatest(square - mean * mean, F.lit(0.0))).alias("_sd")
     )
     horizon = spark.range(horizon_days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("forecast_date"))
     booked = demand.withColumnRenamed("usage_date", "forecast_date").withColumnRenamed("car_days", "booked_car_days")
-    trend = F.lit((recent_mean / all_mean) ** 0.5 if all_mean > 0 else 1.0)
     out = (
         horizon.withColumn("dow", F.dayofweek("forecast_date"))
         .join(by_dow, "dow", "left")
         .join(booked, "forecast_date", "left")
     )
-    fc = F.coalesce(F.col("_mean"), F.lit(0.0)) * trend
+    fc = F.coalesce(F.col("_mean"), F.lit(0.0))
     sd = F.coalesce(F.col("_sd"), F.lit(0.0))
     return out.select(
         "forecast_date",

@@ -86,14 +86,32 @@ def is_blank(body: Column) -> Column:
     return body.isNull() | (F.trim(body, F.lit(" \t\r\n")) == F.lit(""))
 
 
+def is_json(body: Column) -> Column:
+    """Whether a body is exactly one valid JSON value of any kind.
+
+    The body is read as the only element of an array, so trailing text and a second
+    value show up, and single quotes and NaN are not let through.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    element = F.from_json(F.concat(F.lit("["), body, F.lit("\n]")), T.ArrayType(T.StringType()), strict)
+    return F.coalesce(F.size(element) == 1, F.lit(False))
+
+
+def _as_text(kind: T.DataType) -> T.DataType:
+    """The same nested type with text for all plain values."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_text(f.dataType)) for f in kind.fields])
+    return T.ArrayType(_as_text(kind.elementType)) if isinstance(kind, T.ArrayType) else T.StringType()
+
+
 def _parsed(pages: DataFrame, schema: T.StructType) -> DataFrame:
-    """Non-blank pages with `doc` (the parsed body) and `malformed` flag."""
-    doc = F.from_json(F.col("body"), schema, _PARSE_OPTIONS)
-    return (
-        pages.where(~is_blank(F.col("body")))
-        .withColumn("doc", doc)
-        .withColumn("malformed", F.col(f"doc.{_CORRUPT}").isNotNull())
-    )
+    """Non-blank pages with `doc` (the parsed body) and `malformed` flag.
+
+    Values are read as text and then typed one by one, so a value of the wrong type is
+    null itself and costs nothing else of its page.
+    """
+    doc = F.from_json(F.col("body"), _as_text(schema), _PARSE_OPTIONS)
+    return pages.where(~is_blank(F.col("body"))).withColumn("doc", doc.try_cast(schema)).withColumn("malformed", ~is_json(F.col("body")))
 
 
 def _passthrough(pages: DataFrame) -> list[str]:

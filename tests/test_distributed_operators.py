@@ -106,3 +106,8 @@ def test_components_match_union_find(spark):
         members.setdefault(find(node), []).append(node)
     want = {node: min(ms) for ms in members.values() for node in ms}
     assert got == want
+
+
+def test_a_long_chain_is_one_component(spark):
+    links = spark.range(300).selectExpr("id AS n", "explode(array(id, id + 1)) AS k")
+    assert components_by_shared_keys(links, "n", "k").where("component = 0").count() == 300

@@ -153,3 +153,21 @@ def test_pipeline_statuses(spark):
     )
     rows = P.pipeline_statuses(_pages(spark, [(D1, 1, body)])).orderBy("status_id").collect()
     assert [(r.status_id, r.pipeline_name, r.is_archive) for r in rows] == [(10, "Main ", False), (11, "Main ", False), (12, "Main ", True)]
+
+
+def test_a_mistyped_value_costs_only_itself(spark):
+    # Made-up page: the first id is a word, the second is sent as text.
+    body = '{"_embedded": {"elements": [{"id": "x"}, {"id": "7"}, {"id": 8, "custom_fields_values": [{"field_id": "883383", "values": [{"value": "A"}]}]}]}}'
+    page = spark.createDataFrame([(dt.date(2026, 1, 1), 1, body)], "extract_date date, page int, body string")
+    rows = P.catalog_elements(page).orderBy("pos").collect()
+    assert [r["id"] for r in rows] == [None, 7, 8]
+    assert rows[2]["custom_fields_values"][0]["field_id"] == 883383
+
+
+@pytest.mark.parametrize(
+    ("body", "valid"),
+    [("123", True), ("null", True), ("[]", True), ('{"a": 1}', True), ('{"a": 1} x', False), ("1, 2", False), ("{'a': 1}", False), ("NaN", False), ('{"a": ', False)],
+)
+def test_malformed_means_not_one_json_value(spark, body, valid):
+    page = spark.createDataFrame([(dt.date(2026, 1, 1), 1, body)], "extract_date date, page int, body string")
+    assert P.malformed_pages(page, "cars").count() == (0 if valid else 1)
