@@ -151,17 +151,13 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     return whole.unionByName(pieces.groupBy("part").applyInPandas(compare, "doc_id long, first int, last int"))
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Cuts every byte out of `text` that a string of `length` bytes covers which also starts elsewhere.
-
-    Texts are taken as UTF-8; null is empty, and matches never cross texts. Strings are
-    judged on the input, so all copies go. Adds kept (the remaining bytes), n_bytes,
-    n_removed and n_spans. `doc_id` is a unique integer key; a row without one stays whole.
-    """
+def _with_cuts(documents: DataFrame, length: int, kept_type: str) -> DataFrame:
+    """Adds _cut: n_bytes, n_removed, n_spans and what is kept, null where nothing is removed."""
     ranges = find_repeats(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null"), length)
     ranges = checkpointed(ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_ranges")))
+    finish = bytes if kept_type == "binary" else lambda raw: raw.decode("utf-8", "ignore")
 
-    @F.pandas_udf("struct<kept:binary,n_bytes:bigint,n_removed:bigint,n_spans:bigint>")
+    @F.pandas_udf(f"struct<kept:{kept_type},n_bytes:bigint,n_removed:bigint,n_spans:bigint>")
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         rows = []
         for text, of in zip(texts, ranges, strict=True):
@@ -172,11 +168,25 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                     reached, spans = r["first"], spans + 1
                 removed += max(0, r["last"] + length - reached)
                 reached = max(reached, r["last"] + length)
-            rows.append((b"".join([*kept, raw[reached:]]), len(raw), removed, spans))
+            rows.append((finish(b"".join([*kept, raw[reached:]])) if spans else None, len(raw), removed, spans))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = documents.join(ranges, "doc_id", "left").withColumn("_cut", cut("text", "_ranges"))
-    return joined.select(*documents.columns, "_cut.*")
+    # Filters on the result would otherwise be planned with a second run of the function.
+    return documents.join(ranges, "doc_id", "left").withColumn("_cut", cut.asNondeterministic()("text", "_ranges"))
+
+
+def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Finds every byte of `text` that a string of `length` bytes covers which also starts elsewhere.
+
+    Texts are taken as UTF-8; null is empty, and matches never cross texts. Strings are
+    judged on the input, so all copies go. Returns the documents' columns and kept (the
+    remaining bytes), n_bytes, n_removed and n_spans, which replace columns of these names.
+    `doc_id` is a unique integer key; a row without one stays whole.
+    """
+    cut = _with_cuts(documents, length, "binary")
+    kept = F.coalesce("_cut.kept", F.col("text").cast("binary"), F.lit(b""))
+    found = [kept.alias("kept"), *(F.col(f"_cut.{name}") for name in ("n_bytes", "n_removed", "n_spans"))]
+    return cut.select(*(c for c in documents.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")), *found)
 
 
 def drop_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -184,14 +194,8 @@ def drop_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     A character that a cut leaves incomplete is dropped.
     """
-
-    @F.pandas_udf("string")
-    def text(kept: pd.Series) -> pd.Series:
-        return pd.Series([raw.decode("utf-8", "ignore") for raw in kept])
-
-    cut = remove_repeats(documents.select("*"), length)
-    cut = cut.withColumn("text", F.when(F.col("n_removed") > 0, text("kept")).otherwise(F.col("text")))
-    return cut.where("n_removed = 0 or trim(text) != ''").select(*documents.columns)
+    cut = _with_cuts(documents, length, "string").withColumn("text", F.coalesce("_cut.kept", "text"))
+    return cut.where("_cut.n_removed = 0 or trim(text) != ''").select(*documents.columns)
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

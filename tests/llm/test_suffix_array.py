@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fleetstar.llm.suffix_array import remove_repeats, suffix_order
+from fleetstar.llm.suffix_array import drop_repeats, remove_repeats, suffix_order
 
 
 @pytest.mark.parametrize("kinds", [1, 2, 5, 200])
@@ -45,3 +45,15 @@ def test_removed_bytes_equal_brute_force(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_documents_keep_their_columns_and_are_cut_once(spark):
+    # Made-up texts: a shared passage inside one text, alone in another, and texts without repeats.
+    passage = "".join(chr(97 + i * i % 23) + str(i) for i in range(90))
+    rows = [(1, "before " + passage + " after", 7), (2, passage, None), (3, "short", 8), (4, None, 9), (None, "no key", 1)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, n_removed int")
+    kept = drop_repeats(documents)
+    assert kept.columns == documents.columns
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {tuple(r) for r in kept.collect()} == {(1, "before  after", 7), (3, "short", 8), (4, None, 9), (None, "no key", 1)}
+    assert {r["doc_id"]: r["n_removed"] for r in remove_repeats(documents).collect()} == {1: len(passage), 2: len(passage), 3: 0, 4: 0, None: 0}
