@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+# White space of any kind, no-break spaces included.
+WHITE_SPACE = r"[\s\p{Z}]+"
 _INT_PATTERN = r"^[+-]?[0-9]+$"
 # Largest epoch-second magnitude that still fits a microsecond timestamp.
 _MAX_EPOCH_SECONDS = 9_000_000_000_000
@@ -36,18 +38,20 @@ def integer_text(text: Column) -> Column:
 
 
 def ts_from_epoch_seconds(seconds: Column) -> Column:
-    """UTC wall-clock `TIMESTAMP_NTZ` for a count of epoch seconds (NULL stays NULL)."""
-    safe = F.when(F.abs(seconds) <= F.lit(_MAX_EPOCH_SECONDS), seconds)
+    """UTC wall-clock `TIMESTAMP_NTZ` for a count of epoch seconds ; NULL for NULL
+    and for times that a timestamp cannot hold."""
+    safe = F.when(seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), seconds)
     return F.timestamp_add("SECOND", safe, F.expr(_EPOCH_NTZ))
 
 
 def date_from_epoch_seconds(seconds: Column, lo: str = "1900-01-01", hi: str = "2100-12-31") -> Column:
     """UTC calendar date of epoch seconds (negative allowed); NULL outside [lo, hi]."""
-    days = _floor_div(seconds, 86400)
     epoch = dt.date(1970, 1, 1)
     lo_days = (dt.date.fromisoformat(lo) - epoch).days
     hi_days = (dt.date.fromisoformat(hi) - epoch).days
-    return F.when(days.between(lo_days, hi_days), F.date_add(F.lit(epoch), days.cast("int")))
+    # Limited before any arithmetic, which the largest 64-bit numbers would overflow.
+    safe = F.when(seconds.between(lo_days * 86400, hi_days * 86400 + 86399), seconds)
+    return F.date_add(F.lit(epoch), _floor_div(safe, 86400).cast("int"))
 
 
 def ntz_literal(value: dt.datetime | str) -> Column:

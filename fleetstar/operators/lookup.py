@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetstar.session import stored
+
 
 def lookup_unique(
     df: DataFrame,
@@ -20,9 +22,9 @@ def lookup_unique(
 
     The dimension is first reduced to one row per key with a count; a row of `df`
     whose key matches several dimension rows fails the job. NULL keys never match;
-    '' matches only when `blank_matches`. Reducing the dimension before the join
-    keeps the join one-to-one, and adaptive execution broadcasts the reduced side
-    when its measured size allows.
+    '' matches only when `blank_matches`. The reduced dimension is written first:
+    adaptive execution splits a hot key's rows only when both sides of the join are
+    plain scans.
     """
     keyed = dim.where(F.col(dim_key).isNotNull())
     if not blank_matches and isinstance(dim.schema[dim_key].dataType, T.StringType):
@@ -30,6 +32,7 @@ def lookup_unique(
     reduced = keyed.groupBy(F.col(dim_key).alias("_lk")).agg(
         F.count(F.lit(1)).alias("_lk_n"), *[F.first(F.col(c)).alias(f"_lk_{c}") for c in take]
     )
+    reduced = stored(reduced)
     joined = df.join(reduced, df[left_key] == reduced["_lk"], "left")
     guard = F.when(
         F.col("_lk_n") > 1,

@@ -88,14 +88,16 @@ def decode_clients(elements: DataFrame) -> DataFrame:
 def decode_leads(records: DataFrame, pipeline_id: int | None = S.RENTAL_PIPELINE_ID) -> DataFrame:
     """Lead records to typed lead columns plus bad_fields.
 
-    Required fields status_id, created_at and updated_at are named when NULL; rental
+    Required fields status_id, created_at and updated_at are named when NULL or
+    beyond what a timestamp holds; rental
     times are named when present but not an integer. With `pipeline_id` set, only
     that pipeline's records are decoded.
     """
     if pipeline_id is not None:
         records = records.where(F.col("pipeline_id") == F.lit(pipeline_id))
     cols, checks = _decode_bag(S.LEAD_FIELDS)
-    required = [(c, F.col(c).isNull()) for c in ("status_id", "created_at", "updated_at")]
+    times = {c: ts_from_epoch_seconds(F.col(c)) for c in ("created_at", "updated_at")}
+    required = [("status_id", F.col("status_id").isNull()), *((c, value.isNull()) for c, value in times.items())]
     return records.select(
         "extract_date",
         "page",
@@ -103,8 +105,7 @@ def decode_leads(records: DataFrame, pipeline_id: int | None = S.RENTAL_PIPELINE
         "id",
         "name",
         "status_id",
-        ts_from_epoch_seconds(F.col("created_at")).alias("created_at"),
-        ts_from_epoch_seconds(F.col("updated_at")).alias("updated_at"),
+        *(value.alias(c) for c, value in times.items()),
         *cols,
         F.col("price").cast(S.DEC).alias("budget"),
         _bad_fields(required + checks).alias("bad_fields"),

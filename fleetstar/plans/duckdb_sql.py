@@ -146,7 +146,7 @@ WHERE is_current AND plate IS NOT NULL GROUP BY plate HAVING COUNT(DISTINCT id)
 
 DUPLICATE_CLIENT_LICENSES = """
 WITH keyed AS (
-  SELECT regexp_replace(license, '\\s+', '', 'g') AS license_key, id FROM client_history WHERE is_current AND license IS NOT NULL)
+  SELECT regexp_replace(license, '[\\s\\p{Z}]+', '', 'g') AS license_key, id FROM client_history WHERE is_current AND license IS NOT NULL)
 SELECT license_key, list_sort(list(DISTINCT id)) AS client_ids FROM keyed
 WHERE license_key <> '' GROUP BY license_key HAVING COUNT(DISTINCT id) > 1
 """
@@ -369,8 +369,8 @@ FROM lead_records GROUP BY extract_date, id HAVING COUNT(*) > 1
 CLIENT_IDENTITY_CLUSTERS = """
 WITH RECURSIVE clients AS (SELECT id, license, phone, email FROM client_history WHERE is_current),
   keys AS (
-    SELECT id, 'license:' || regexp_replace(license, '\\s', '', 'g') AS k FROM clients
-      WHERE regexp_replace(license, '\\s', '', 'g') <> ''
+    SELECT id, 'license:' || regexp_replace(license, '[\\s\\p{Z}]', '', 'g') AS k FROM clients
+      WHERE regexp_replace(license, '[\\s\\p{Z}]', '', 'g') <> ''
     UNION ALL SELECT id, 'phone:' || right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) FROM clients
       WHERE length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 10
     UNION ALL SELECT id, 'email:' || lower(trim(email)) FROM clients WHERE lower(trim(email)) <> ''),

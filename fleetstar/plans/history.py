@@ -26,9 +26,13 @@ HISTORY = {
 }
 
 
-def latest_extract_date(spark: SparkSession, data_dir: str) -> dt.date:
-    """The most recent extract date among the landed pipelines fetches (a small table)."""
-    row = tables.load(spark, data_dir, "pipeline_pages").agg(F.max("extract_date")).collect()[0]
+# The landed table that each entity is loaded from.
+LANDED = {"cars": "car_pages", "clients": "client_pages", "leads": "lead_records"}
+
+
+def latest_extract_date(spark: SparkSession, data_dir: str, table: str = "pipeline_pages") -> dt.date:
+    """The most recent extract date of a landed table (the pipelines fetches, a small one, by default)."""
+    row = tables.load(spark, data_dir, table).agg(F.max("extract_date")).collect()[0]
     return row[0]
 
 
@@ -37,13 +41,13 @@ def run_ts_for(day: dt.date) -> dt.datetime:
     return dt.datetime.combine(day, dt.time(S.LOAD_HOUR))
 
 
-def default_run(spark: SparkSession, data_dir: str, extract_date=None, run_ts=None) -> tuple[dt.date, dt.datetime]:
-    """Resolve the extract date (latest landed by default) and its run time."""
+def default_run(spark: SparkSession, data_dir: str, extract_date=None, run_ts=None, table: str = "pipeline_pages") -> tuple[dt.date, dt.datetime]:
+    """Resolve the extract date (by default the latest landed in `table`) and its run time."""
     day = extract_date
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
     if day is None:
-        day = latest_extract_date(spark, data_dir)
+        day = latest_extract_date(spark, data_dir, table)
     ts = run_ts
     if isinstance(ts, str):
         ts = dt.datetime.fromisoformat(ts)
@@ -51,6 +55,13 @@ def default_run(spark: SparkSession, data_dir: str, extract_date=None, run_ts=No
 
 
 def read_history(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """The history of an entity; a missing table is an error."""
+    name, schema, _ = HISTORY[entity]
+    return tables.load(spark, data_dir, name, schema)
+
+
+def prior_history(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """The history that a merge starts from: empty when none exists yet."""
     name, schema, _ = HISTORY[entity]
     return tables.scan_table(spark, f"{data_dir.rstrip('/')}/{name}.parquet", schema)
 
@@ -63,9 +74,9 @@ def merge_history(history: DataFrame, source: DataFrame, entity: str, run_ts) ->
 
 
 def _merge_job(spark: SparkSession, data_dir: str, entity: str, extract_date=None, run_ts=None) -> DataFrame:
-    day, ts = default_run(spark, data_dir, extract_date, run_ts)
+    day, ts = default_run(spark, data_dir, extract_date, run_ts, LANDED[entity])
     name, schema, _ = HISTORY[entity]
-    merged = merge_history(read_history(spark, data_dir, entity), staged_source(spark, data_dir, entity, day), entity, ts)
+    merged = merge_history(prior_history(spark, data_dir, entity), staged_source(spark, data_dir, entity, day), entity, ts)
     store = tables.TableStore(spark, new_run_folder(spark, f"merge_{name}"))
     store.write(merged, ts.isoformat(), name, partition_by=HISTORY_PARTITIONING)
     return store.read(ts.isoformat(), name, schema)
@@ -90,24 +101,28 @@ def earliest_extract_date(spark: SparkSession, data_dir: str) -> dt.date:
     return tables.lead_records(spark, data_dir).agg(F.min("extract_date")).collect()[0][0]
 
 
-def bootstrap_lead_history(spark: SparkSession, data_dir: str, extract_date=None, run_ts=None) -> DataFrame:
+def bootstrap_lead_history(spark: SparkSession, data_dir: str, extract_date=None, run_ts=None, location: str | None = None) -> DataFrame:
     """First load of the lead history: the location holds no table yet, so every staged
-    lead of the first extract opens one version. A rerun on the same extract adds nothing."""
+    lead of the first extract opens one version.
+
+    `location` is the folder of the history (a fresh one by default). A later run on the
+    same extract and location finds its leads there and adds nothing.
+    """
     day = extract_date or earliest_extract_date(spark, data_dir)
     day, ts = default_run(spark, data_dir, day, run_ts)
-    root = new_run_folder(spark, "bootstrap_lead_history")
-    location = f"{root}/ods_leads_hist"
-    history = tables.scan_table(spark, location, S.LEADS_HIST)
+    store, name = tables.TableStore(spark, location or new_run_folder(spark, "bootstrap_lead_history")), "ods_leads_hist"
+    latest = max((record["version"] for record in store.records(name)), default=None)
+    history = store.read(latest, name, S.LEADS_HIST) if latest else tables.empty(spark, S.LEADS_HIST)
     merged = merge_history(history, staged_source(spark, data_dir, "leads", day), "leads", ts)
-    merged.write.mode("errorifexists").parquet(location)
-    return spark.read.schema(S.LEADS_HIST).parquet(location)
+    store.write(merged, ts.isoformat(), name)
+    return store.read(ts.isoformat(), name, S.LEADS_HIST)
 
 
 # ---------------------------------------------------------------- change sets
 
 
 def _change_set_job(spark: SparkSession, data_dir: str, entity: str, extract_date=None) -> DataFrame:
-    day, _ = default_run(spark, data_dir, extract_date)
+    day, _ = default_run(spark, data_dir, extract_date, None, LANDED[entity])
     _, _, tracked = HISTORY[entity]
     current = current_rows(read_history(spark, data_dir, entity))
     return change_set(current, staged_source(spark, data_dir, entity, day), ["id"], tracked)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ from fleetstar.operators.temporal import current_rows, transitions
 from fleetstar.plans.history import default_run, read_history
 from fleetstar.plans.quality import parsed_dailyrate
 from fleetstar.plans.warehouse import car_days
-from fleetstar.session import checkpointed
+from fleetstar.session import checkpointed, stored
 from fleetstar.sources import tables
 
 # Relative standard deviation of the distinct-count sketches.
@@ -80,9 +80,9 @@ _NUM = ["log_budget", "rental_hours", "blank_plate", "log_license_leads", "daily
 
 def lead_features(leads: DataFrame) -> DataFrame:
     """Features of current leads from their own columns (not status or update time)."""
-    lic_leads = leads.where(F.col("license").isNotNull() & (F.col("license") != "")).groupBy("license").agg(
+    lic_leads = stored(leads.where(F.col("license").isNotNull() & (F.col("license") != "")).groupBy("license").agg(
         F.count(F.lit(1)).alias("_lic_n")
-    )
+    ))
     hours = micros_between(F.col("rental_start"), F.col("rental_end")) / F.lit(3_600_000_000.0)
     rate = parsed_dailyrate(F.col("dailyrate")).cast("double")
     return leads.join(lic_leads, "license", "left").select(
@@ -100,14 +100,13 @@ def lead_features(leads: DataFrame) -> DataFrame:
 
 
 def outcome_model() -> Pipeline:
-    """Logistic regression over one-hot model names and scaled numeric features."""
-    indexer = StringIndexer(inputCols=_CAT, outputCols=[f"{c}_idx" for c in _CAT], handleInvalid="keep")
-    onehot = OneHotEncoder(inputCols=[f"{c}_idx" for c in _CAT], outputCols=[f"{c}_vec" for c in _CAT], handleInvalid="keep")
+    """Logistic regression over hashed model names and scaled numeric features."""
+    hasher = FeatureHasher(inputCols=_CAT, outputCol="_hashed", numFeatures=1 << 12)
     nums = VectorAssembler(inputCols=_NUM, outputCol="_num")
     scaler = StandardScaler(inputCol="_num", outputCol="_num_scaled", withMean=True, withStd=True)
-    features = VectorAssembler(inputCols=[f"{c}_vec" for c in _CAT] + ["_num_scaled"], outputCol="features")
+    features = VectorAssembler(inputCols=["_hashed", "_num_scaled"], outputCol="features")
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[indexer, onehot, nums, scaler, features, lr])
+    return Pipeline(stages=[hasher, nums, scaler, features, lr])
 
 
 def labelled_leads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstar import schemas as S
+from fleetstar.functions.columns import WHITE_SPACE
 from fleetstar.operators.graph import components_by_shared_keys
 from fleetstar.operators.temporal import current_rows
 from fleetstar.plans.history import read_history
+from fleetstar.session import stored
 from fleetstar.sources import pages as P
 from fleetstar.sources import tables
 
@@ -16,12 +18,10 @@ from fleetstar.sources import tables
 LATIN_LOOKALIKES = "ABEKMHOPCTYX"
 CYRILLIC_EQUIVALENTS = "АВЕКМНОРСТУХ"
 
-_WHITE = r"[\s\p{Z}]+"
-
 
 def normalized_plate(plate: Column) -> Column:
     """Upper-cased plate without white space, Latin look-alikes mapped to Cyrillic."""
-    return F.translate(F.regexp_replace(F.upper(plate), _WHITE, ""), LATIN_LOOKALIKES, CYRILLIC_EQUIVALENTS)
+    return F.translate(F.regexp_replace(F.upper(plate), WHITE_SPACE, ""), LATIN_LOOKALIKES, CYRILLIC_EQUIVALENTS)
 
 
 def normalized_plate_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,8 @@ def normalized_plate_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     normed = cars.groupBy(normalized_plate(F.col("plate")).alias("_np")).agg(
         F.count(F.lit(1)).alias("_nn"), F.min("id").alias("_nid")
     )
+    # Written first, so that adaptive execution can split the joins where a plate is hot.
+    exact, normed = stored(exact), stored(normed)
     keyed = leads.withColumn("_norm", normalized_plate(F.col("plate")))
     joined = keyed.join(exact, keyed["plate"] == exact["_p"], "left").join(normed, keyed["_norm"] == normed["_np"], "left")
     none = F.col("plate").isNull() | (F.col("_norm") == "")
@@ -52,10 +54,10 @@ def normalized_plate_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_keys(clients: DataFrame) -> DataFrame:
     """(client_id, key) for the license (no white space), the phone's last 10 digits
     (when it has at least 10) and the trimmed lower-case email; empty keys dropped."""
-    lic = F.regexp_replace(F.col("license"), _WHITE, "")
+    lic = F.regexp_replace(F.col("license"), WHITE_SPACE, "")
     digits = F.regexp_replace(F.col("phone"), r"[^0-9]", "")
     phone = F.when(F.length(digits) >= 10, F.substring(digits, -10, 10))
-    email = F.lower(F.trim(F.col("email")))
+    email = F.lower(F.regexp_replace(F.col("email"), f"^{WHITE_SPACE}|{WHITE_SPACE}$", ""))
     keys = F.array(
         F.when(lic != "", F.concat(F.lit("license:"), lic)),
         F.when(phone != "", F.concat(F.lit("phone:"), phone)),
@@ -80,7 +82,7 @@ def parsed_dailyrate(text: Column) -> Column:
     White space (no-break spaces included) is removed, then one trailing 'руб/сут'
     or else 'руб' (any case); 1 to 9 ASCII digits remain or the value is NULL.
     """
-    compact = F.regexp_replace(text, _WHITE, "")
+    compact = F.regexp_replace(text, WHITE_SPACE, "")
     bare = F.regexp_replace(compact, r"(?iu)(руб/сут|руб)$", "")
     return F.when(bare.rlike(r"^[0-9]{1,9}$"), bare.cast(S.DEC))
 

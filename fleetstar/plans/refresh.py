@@ -17,6 +17,7 @@ import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from fleetstar.operators.merge import insert_if_absent, upsert_if_changed
 from fleetstar.plans import history as H
 from fleetstar.plans import staging as ST
 from fleetstar.plans import warehouse as W
-from fleetstar.session import new_run_folder
+from fleetstar.session import new_run_folder, stored
 from fleetstar.sources import pages as P
 from fleetstar.sources import tables
 
@@ -131,7 +132,7 @@ class DailyRefresh:
     def _prior_history(self, entity: str) -> DataFrame:
         name = {"cars": "ods_cars_hist", "clients": "ods_clients_hist", "leads": "ods_leads_hist"}[entity]
         prior = self._prior(name)
-        return prior if prior is not None else H.read_history(self.spark, self.data_dir, entity)
+        return prior if prior is not None else H.prior_history(self.spark, self.data_dir, entity)
 
     def _prior_dictionary(self) -> DataFrame:
         prior = self._prior("dict_status_leads")
@@ -146,9 +147,9 @@ class DailyRefresh:
                 pages = tables.load_pages(self.spark, self.data_dir, _PAGES_OF[entity])
                 day_pages = pages.where(F.col("extract_date") == F.lit(self.day))
                 self.store.write(P.malformed_pages(day_pages, entity), self.version, f"_malformed_{entity}")
-            decoded = ST.decoded_entities(self.spark, self.data_dir, entity, self.day)
+            decoded = stored(ST.decoded_entities(self.spark, self.data_dir, entity, self.day))
             self.store.write(ST.quarantine_records(decoded, entity), self.version, f"_quarantine_{entity}")
-            self.store.write(ST.load_counts(decoded, entity), self.version, f"_load_counts_{entity}")
+            self.store.write(ST.load_counts(decoded, entity, self._prior(f"stg_{entity}")), self.version, f"_load_counts_{entity}")
             self.store.write(ST.stage_first_seen(decoded, entity), self.version, name)
         return self.store.read(self.version, name, ST.STAGING_SCHEMA[entity])
 
@@ -202,7 +203,8 @@ class DailyRefresh:
         rec = self.store.commit_record(self.version, table)
         if rec is None:
             parts = H.HISTORY_PARTITIONING if table in _HIST_OF else None
-            rec = self.store.write(self.build(table), self.version, table, partition_by=parts)
+            check = partial(H.assert_history_clean, table_name=table) if parts else None
+            rec = self.store.write(self.build(table), self.version, table, parts, check)
             log.info("committed %s (%s rows) for run %s", table, rec["row_count"], self.version)
         if table == "dict_status_leads":
             self.store.write(tables.empty(self.spark, S.STATUS_STG), self.version, "dict_status_leads_stg_cleared")

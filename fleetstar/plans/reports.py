@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetstar import schemas as S
 from fleetstar.functions import differs_null_safe, micros_between, month_start, ntz_literal
 from fleetstar.operators.intervals import busy_periods, gaps_between, kth_smallest, overlapping_pairs
+from fleetstar.functions.columns import WHITE_SPACE
 from fleetstar.operators.lookup import lookup_unique, match_all
 from fleetstar.operators.temporal import as_of, current_rows, transitions, valid_intervals
 from fleetstar.plans.history import default_run, read_history
@@ -173,7 +174,7 @@ def duplicate_fleet_plates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_key(c) -> F.Column:
     """A license with all white space removed."""
-    return F.regexp_replace(c, r"\s+", "")
+    return F.regexp_replace(c, WHITE_SPACE, "")
 
 
 def duplicate_client_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from fleetstar import schemas as S
 from fleetstar.functions import load_stamp
 from fleetstar.operators.merge import first_per_key, upsert_if_changed
 from fleetstar.plans.decode import decode_cars, decode_clients, decode_leads
-from fleetstar.session import new_run_folder
+from fleetstar.session import new_run_folder, stored
 from fleetstar.sources import pages as P
 from fleetstar.sources import tables
 from fleetstar.sources.snapshots import read_json_snapshot, write_json_snapshot
@@ -121,15 +121,16 @@ def staged_source(spark: SparkSession, data_dir: str, entity: str, extract_date)
     return stage_first_seen(decoded_entities(spark, data_dir, entity, extract_date), entity)
 
 
-def load_counts(decoded: DataFrame, entity: str) -> DataFrame:
+def load_counts(decoded: DataFrame, entity: str, staged: DataFrame | None = None) -> DataFrame:
     """Per extract date: valid records extracted, and distinct ids new to staging.
 
-    Extracts apply in date order starting from empty staging, so an id is inserted
-    on the first extract date where it has a valid record.
+    Extracts apply in date order, so an id is inserted on the first extract date where
+    it has a valid record, unless `staged`, the staging table before them, has it.
     """
     valid = valid_rows(decoded)
     extracted = valid.groupBy("extract_date").agg(F.count(F.lit(1)).alias("extracted"))
-    first_day = valid.groupBy("id").agg(F.min("extract_date").alias("extract_date"))
+    new = valid if staged is None else valid.join(staged.select("id"), "id", "left_anti")
+    first_day = new.groupBy("id").agg(F.min("extract_date").alias("extract_date"))
     inserted = first_day.groupBy("extract_date").agg(F.count(F.lit(1)).alias("inserted"))
     return extracted.join(inserted, "extract_date", "left").select(
         F.lit(entity).alias("entity"),
@@ -152,6 +153,14 @@ def quarantine_records(decoded: DataFrame, entity: str) -> DataFrame:
     )
 
 
+def quarantine_pages(pages: DataFrame, entity: str) -> DataFrame:
+    """Bodies that are not valid JSON as quarantine rows, without position and id."""
+    return P.malformed_pages(pages, entity).select(
+        F.col("source").alias("entity"), "extract_date", "page", F.lit(None).cast("int").alias("pos"),
+        F.lit(None).cast("bigint").alias("id"), F.array(F.lit("body")).alias("reasons"),
+    )
+
+
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog element and lead record that staging rejects, with its reasons.
 
@@ -177,12 +186,15 @@ def malformed_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_staging(spark: SparkSession, data_dir: str, entity: str, root: str | None = None) -> DataFrame:
-    decoded = decoded_entities(spark, data_dir, entity)
+    decoded = stored(decoded_entities(spark, data_dir, entity))
+    rejected = quarantine_records(decoded, entity)
+    if entity != "leads":
+        rejected = rejected.unionByName(quarantine_pages(tables.load_pages(spark, data_dir, f"{entity[:-1]}_pages"), entity))
     staged = stage_first_seen(decoded, entity)
     store = tables.TableStore(spark, root or new_run_folder(spark, f"stg_{entity}"))
     rec = store.write(staged, "all", f"stg_{entity}")
     result = store.read("all", f"stg_{entity}", STAGING_SCHEMA[entity])
-    store.write(quarantine_records(decoded, entity), "all", f"quarantine_{entity}")
+    store.write(rejected, "all", f"quarantine_{entity}")
     counts = store.write(load_counts(decoded, entity), "all", f"load_counts_{entity}")
     for row in spark.read.parquet(counts["path"]).orderBy("extract_date").collect():
         log.info("%s %s: extracted %s, inserted %s", entity, row["extract_date"], row["extracted"], row["inserted"])
@@ -213,7 +225,7 @@ def load_lead_staging_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     Each day's state is written before the next day reads it, which also cuts the
     plan's lineage.
     """
-    decoded = decoded_entities(spark, data_dir, "leads")
+    decoded = stored(decoded_entities(spark, data_dir, "leads"))
     days = [r[0] for r in decoded.select("extract_date").distinct().orderBy("extract_date").collect()]
     store = tables.TableStore(spark, new_run_folder(spark, "stg_leads_latest"))
     store.write(quarantine_records(decoded, "leads"), "all", "quarantine_leads")

@@ -44,11 +44,14 @@ def state_root(spark: SparkSession) -> str:
 
     It is the cluster's `spark.checkpoint.dir`. Only when the session names none (a
     local run or a test) is a private folder created and registered as the
-    checkpoint directory.
+    checkpoint directory; on a cluster that would lose data, so a missing setting
+    is an error there.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="fleetstar-state-")
         sc.setCheckpointDir(configured)
     elif not sc.getCheckpointDir():

@@ -78,6 +78,9 @@ LEADS_BODY = T.StructType(
     ]
 )
 
+# The next number outside of strings, after all that stands before it.
+_NEXT_NUMBER = r'(?s)\G([^"\d-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"\d-]*+)*+)(-?\d[\d.eE+-]*+)'
+
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 
@@ -108,9 +111,10 @@ def _parsed(pages: DataFrame, schema: T.StructType) -> DataFrame:
     """Non-blank pages with `doc` (the parsed body) and `malformed` flag.
 
     Values are read as text and then typed one by one, so a value of the wrong type is
-    null itself and costs nothing else of its page.
+    null itself and costs nothing else of its page. Numbers are put in quotes before, as
+    the parser would write them anew (2500.50 as 2500.5).
     """
-    doc = F.from_json(F.col("body"), _as_text(schema), _PARSE_OPTIONS)
+    doc = F.from_json(F.regexp_replace("body", _NEXT_NUMBER, '$1"$2"'), _as_text(schema), _PARSE_OPTIONS)
     return pages.where(~is_blank(F.col("body"))).withColumn("doc", doc.try_cast(schema)).withColumn("malformed", ~is_json(F.col("body")))
 
 

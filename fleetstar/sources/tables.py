@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +55,9 @@ def scan_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """Scan a typed Parquet table, or an empty table of `schema` when none exists yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -72,8 +75,8 @@ class TableStore:
 
     Data of a table goes to `<root>/<table>/<version>/<attempt>/`, where `version`
     names a run (for example its run time). A table is committed by writing a
-    one-row commit record (table, version, data path, row count) to its own folder
-    `<root>/_commits/<version>/<table>/` once the data is written. Spark publishes
+    one-row commit record (table, version, data path, row count) to a folder of this
+    attempt, `<root>/_commits/<version>/<table>-<attempt>/`, once the data is written. Spark publishes
     the record's file only when its write job commits, so the log never points at a
     partly written table, and concurrent commits of different tables never share a
     folder.
@@ -104,7 +107,7 @@ class TableStore:
         if table is not None:
             log = log.where(F.col("table") == F.lit(table))
         out: dict[tuple[str, str], dict] = {}
-        for row in log.collect():
+        for row in log.orderBy("path").collect():
             out.setdefault((row["version"], row["table"]), row.asDict())
         self._known.update(out)
         return list(out.values())
@@ -113,7 +116,7 @@ class TableStore:
         known = self._known.get((version, table))
         if known is not None:
             return known
-        rows = self._log().where((F.col("table") == F.lit(table)) & (F.col("version") == F.lit(version))).limit(1).collect()
+        rows = self._log().where((F.col("table") == F.lit(table)) & (F.col("version") == F.lit(version))).orderBy("path").limit(1).collect()
         if not rows:
             return None
         self._known[(version, table)] = rows[0].asDict()
@@ -122,25 +125,30 @@ class TableStore:
     def is_committed(self, version: str, table: str) -> bool:
         return self.commit_record(version, table) is not None
 
-    def write(self, df: DataFrame, version: str, table: str, partition_by: list[str] | None = None) -> dict:
+    def write(self, df: DataFrame, version: str, table: str, partition_by: list[str] | None = None, check: Callable[[DataFrame], None] | None = None) -> dict:
         """Write `df` as a new attempt and commit it; returns the commit record.
 
         A table already committed for `version` is left alone (the call is a no-op),
-        which makes reruns of a run idempotent.
+        which makes reruns of a run idempotent. `check` gets the written rows before the
+        commit; if it raises, nothing is committed.
         """
         existing = self.commit_record(version, table)
         if existing is not None:
             return existing
-        data_path = f"{self.root}/{table}/{_segment(version)}/{uuid.uuid4().hex}"
+        attempt = uuid.uuid4().hex
+        data_path = f"{self.root}/{table}/{_segment(version)}/{attempt}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(data_path)
+        written = self.spark.read.schema(df.schema).parquet(data_path)
+        if check is not None:
+            check(written)
         # Counting a Parquet table reads only its footers.
-        count = self.spark.read.parquet(data_path).count()
+        count = written.count()
         record = {"table": table, "version": version, "path": data_path, "row_count": int(count)}
         self.spark.createDataFrame([record], self._LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.log_path}/{_segment(version)}/{table}"
+            f"{self.log_path}/{_segment(version)}/{table}-{attempt}"
         )
         self._known[(version, table)] = record
         return record
@@ -150,7 +158,8 @@ class TableStore:
         record = self.commit_record(version, table)
         if record is None:
             raise FileNotFoundError(f"table {table!r} has no committed version {version!r} in {self.root}")
-        return self._read_path(record["path"], schema)
+        # A partitioned table without rows has no files to take a schema from.
+        return self._read_path(record["path"], schema) if record["row_count"] else empty(self.spark, schema)
 
     def read_all(self, table: str, schema: T.StructType, prefix: str = "") -> DataFrame:
         """The union of every committed version of `table` whose version starts with `prefix`."""
