@@ -155,7 +155,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, texts: DataFrame, size: in
     sketch = sets.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sa")), sets.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sb"))
     likely = checkpointed(candidates.join(sketch[0], "a").join(sketch[1], "b").where(may_match("sa", "sb")).select("a", "b"))
     # Only texts that a pair needs are moved; their ids are few as long as they fit a broadcast.
-    ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = checkpointed(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = texts.join(small_side(ids, 2_000_000), "doc_id", "left_semi")
     text = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("ta")), texts.select(F.col("doc_id").alias("b"), F.col("text").alias("tb"))
     return checkpointed(likely.join(text[0], "a").join(text[1], "b").where(match("ta", "tb")).select("a", "b"))
@@ -180,12 +180,14 @@ def similar_components(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
 
     prefixes = _prefixes(documents, _frequent(documents, size, total), size, percent).join(single.select("doc_id"), "doc_id", "left_semi")
     prefixes = checkpointed(prefixes)
+    shared = prefixes.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1").select("shingle")
+    prefixes = checkpointed(prefixes.join(shared, "shingle", "left_semi"))
+    # The first leaders are those with the fewest shingles of their own: what a group was copied from.
+    own = prefixes.groupBy("doc_id").agg((-F.count("*") / F.first("n")).alias("rank"))
+    labels, links = checkpointed(own.withColumn("label", F.col("doc_id"))), None
     for round_number in range(LEADER_ROUNDS):
-        if not round_number:
-            labels, links = single.select("doc_id", F.col("doc_id").alias("label")), None
         rows = prefixes.join(labels, "doc_id")
-        rank = F.xxhash64("label", F.lit(round_number))
-        leaders = rows.groupBy("shingle").agg(F.min_by(F.struct(F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("at").alias("atb"), F.col("label").alias("lb")), F.struct(rank, "doc_id")).alias("_lead"), F.min("label").alias("low"), F.max("label").alias("high"))
+        leaders = rows.groupBy("shingle").agg(F.min_by(F.struct(F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("at").alias("atb"), F.col("label").alias("lb")), F.struct("rank", "doc_id")).alias("_lead"), F.min("label").alias("low"), F.max("label").alias("high"))
         leaders = checkpointed(leaders.where("low != high").select("shingle", "_lead.*"))
         prefixes = checkpointed(prefixes.join(leaders.select("shingle"), "shingle", "left_semi"))
         pairs = prefixes.join(labels, "doc_id").join(leaders, "shingle").where("label != lb")
@@ -194,7 +196,7 @@ def similar_components(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
         nearest = _candidates(_same_length(pairs, percent), percent).groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
         found = _verified(nearest, single, texts, size, percent)
         links = found if links is None else links.unionByName(found)
-        labels = _labels(single, links)
+        labels = _labels(single, links).withColumn("rank", F.xxhash64("label", F.lit(round_number)))
 
     rows = prefixes.join(labels, "doc_id")
     mixed = rows.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("shingle")
