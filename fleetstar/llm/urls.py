@@ -16,7 +16,7 @@ from fleetstar.llm.text import read_table, small_side
 from fleetstar.session import checkpointed
 
 DAMPING = 0.85
-# The ranks are taken as final once all changes of a step add up to this share of the seeds.
+# The ranks are taken as final once no host's rank can still change by more than this.
 TOLERANCE = 0.001
 # A host is blocked once its distrust exceeds its trust by so much.
 MOST_DISTRUST = 0.5
@@ -67,7 +67,8 @@ def propagate(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
     `seeds` has host, trust and distrust, each 0 to 1. A host passes its trust on to the
     hosts that it links to, and its distrust to the hosts that link to it, by the number
-    of links, and keeps its own seed in full.
+    of links, and keeps its own seed in full. How far they reach does not depend on hosts
+    without a path to them.
     """
     forward = edges.select(F.lit("trust").alias("kind"), "src", "dst", "links")
     both = forward.unionByName(edges.select(F.lit("distrust").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"), "links"))
@@ -77,7 +78,8 @@ def propagate(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     start = checkpointed(start)
     total = start.agg(F.coalesce(F.sum("seed"), F.lit(0.0))).first()[0]
     ranks, change = start.withColumnRenamed("seed", "rank"), total if shares.limit(1).count() else 0.0
-    while change > TOLERANCE * total:
+    # All later changes together are at most the last ones times the sum of the powers of DAMPING.
+    while change * DAMPING / (1 - DAMPING) > TOLERANCE:
         passed = ranks.withColumnRenamed("host", "src").join(shares, ["kind", "src"]).select("kind", F.col("dst").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"), F.lit(0.0).alias("was"))
         given = start.select("kind", "host", F.col("seed").alias("rank"), F.lit(0.0).alias("was"))
         before = ranks.select("kind", "host", F.lit(0.0).alias("rank"), F.col("rank").alias("was"))

@@ -98,6 +98,14 @@ def test_rules_and_links_judge_urls(spark):
     assert judged[6] == judged[7] == ("", "", None, "allow")
 
 
+def test_distrust_travels_as_far_among_many_unrelated_hosts(spark):
+    chain = [(1, "http://bad.net/fr/1", ""), *[(i, f"http://h{i}.org/", f'<a href="http://{"bad.net" if i == 2 else f"h{i - 1}.org"}/">x</a>') for i in (2, 3, 4, 5)]]
+    for unrelated in (10, 5000):
+        rows = chain + [(100 + i, f"http://u{i}.com/", "") for i in range(unrelated)]
+        judged = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).where("page_id < 100")
+        assert {r["page_id"]: r["verdict"] for r in judged.collect()} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "block"}
+
+
 def test_classifiers_and_language_model_hold_out(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
     for scored, label in ((toxicity.toxicity_scores, "toxic"), (quality.quality_scores, "quality")):
