@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetstar.llm.text import WORD, read_table, small_side
@@ -10,7 +10,7 @@ from fleetstar.session import checkpointed
 
 # Most times that a document may be repeated, and source sizes relative to the input.
 MOST_COPIES = 3
-# Documents that one bucket of ranks holds on average; only the bucket at the cut is ordered.
+# Documents that one bucket of ranks holds at most on average; only buckets from the cut on are ordered.
 BUCKET_DOCUMENTS = 5_000
 
 
@@ -40,20 +40,61 @@ def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.join(small_side(sources), rows["source"].eqNullSafe(sources["_source"]), "left").drop("_source")
 
 
+def _fill_gaps(spare: DataFrame, ends: DataFrame) -> DataFrame:
+    """Documents (source, doc_id) of `spare` that fill what is due after the cut, the gap of `ends`.
+
+    Goes down the ranks of every source and takes what fits. A step takes all buckets whose
+    fitting documents fit together, and what fits of the next one, so few steps are needed.
+    """
+    units = spare.where(F.col("size") < 2 * F.col("gap")).groupBy("source", "bucket", "rank", "doc_id").agg(F.sum("size").alias("size"))
+    units = checkpointed(units)
+    gaps = ends.select("_source", "gap", (F.col("cut") - 1).alias("passed"))
+    taken = units.select("source", "doc_id").limit(0)
+    through = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ids = f"array<{units.schema['doc_id'].dataType.simpleString()}>"
+
+    def take(so_far: Column, unit: Column) -> Column:
+        more = F.struct((so_far["gap"] - unit["size"]).alias("gap"), F.concat(so_far["ids"], F.array(unit["doc_id"])).alias("ids"))
+        return F.when(unit["size"] <= so_far["gap"], more).otherwise(so_far)
+
+    while True:
+        fitting = _with_source(units, gaps).where((F.col("bucket") > F.col("passed")) & (F.col("size") <= F.col("gap")))
+        buckets = fitting.groupBy("source", "bucket").agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
+        buckets = buckets.withColumn("left", F.col("gap") - F.coalesce(F.sum("words").over(through), F.lit(0))).where("left > 0")
+        buckets = checkpointed(buckets.select(F.col("source").alias("_from"), F.col("bucket").alias("_bucket"), "left", F.col("gap").alias("most")))
+        if buckets.isEmpty():
+            break
+        reached = units.join(small_side(buckets), units["source"].eqNullSafe(buckets["_from"]) & (F.col("bucket") == F.col("_bucket"))).where("size <= most")
+        ordered = reached.groupBy("source", "bucket").agg(F.first("left").alias("gap"), F.sort_array(F.collect_list(F.struct("rank", "doc_id", "size"))).alias("units"))
+        step = checkpointed(ordered.select("source", "bucket", F.aggregate("units", F.struct("gap", F.array().cast(ids).alias("ids")), take).alias("_took")))
+        taken = taken.unionByName(step.select("source", F.explode("_took.ids").alias("doc_id")))
+        left = step.groupBy(F.col("source").alias("_from")).agg(F.min("_took.gap").alias("_left"), F.max("bucket").alias("_reached"))
+        gaps = gaps.join(left, gaps["_source"].eqNullSafe(left["_from"]), "left")
+        gaps = checkpointed(gaps.select("_source", F.coalesce("_left", "gap").alias("gap"), F.coalesce("_reached", "passed").alias("passed")))
+
+    # One more document per source, if it brings the source nearer to its target.
+    taken = checkpointed(taken)
+    gone = taken.select(F.col("source").alias("_source"), F.col("doc_id").alias("_id"))
+    rest = units.join(small_side(gone), units["source"].eqNullSafe(gone["_source"]) & units["doc_id"].eqNullSafe(gone["_id"]), "left_anti")
+    miss = F.abs(F.col("gap") - F.col("size"))
+    last = _with_source(rest, gaps).where(miss < F.col("gap")).groupBy("source").agg(F.min(F.struct(miss, "rank", "doc_id")).alias("_best"))
+    return checkpointed(taken.unionByName(last.select("source", "_best.doc_id")))
+
+
 def mix_sources(documents: DataFrame, weights: list[float], seed: int = 7, most_copies: int = MOST_COPIES) -> DataFrame:
     """How often the mix takes every document: doc_id, size, source, source_size, target, copies.
 
     `size` counts words. Sources in code point order, null last, get the given weights in
     turn. Every document of a source first gets the whole copies that all its documents
     are due. For the rest, documents are ranked by random odds divided by inclusion odds
-    (Pareto order sampling); ranks are taken until the words still due are reached. The
-    document at the cut is swapped for the one outside the sample whose size fits what is
-    still due best, so a source misses its target by less than any one document could mend.
+    (Pareto order sampling) and taken in this order; one that exceeds the words still due
+    is passed over. At the end one more document is taken if that brings the source nearer
+    to its target, so no document left out could mend what a source misses.
 
     The random numbers derive from `doc_id` and `seed`, so reruns agree. Documents
     without words get no copies; repeated rows are sampled together; an empty table
     gives an empty mix. No step orders a whole source: sizes are summed by ranges of
-    ranks, and only the range in which a source's cut falls is ordered.
+    ranks, and only ranges are ordered in which documents are passed over.
     """
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     docs = checkpointed(documents.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), "source", uniform.alias("u")))
@@ -73,7 +114,7 @@ def mix_sources(documents: DataFrame, weights: list[float], seed: int = 7, most_
     buckets = open_.groupBy("source", "bucket").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
     buckets = buckets.withColumn("before", F.coalesce(F.sum("words").over(through), F.lit(0)))
     cuts = buckets.where((F.col("before") <= F.col("wanted")) & (F.col("before") + F.col("words") > F.col("wanted")))
-    cuts = checkpointed(cuts.select(F.col("source").alias("_source"), F.col("bucket").alias("cut"), "before"))
+    cuts = checkpointed(cuts.select(F.col("source").alias("_source"), F.col("bucket").alias("cut"), "before", F.col("wanted").alias("due")))
 
     # The range at the cut is ordered; ranks are taken while their words still fit.
     at_cut = _with_source(open_, cuts).where(F.col("bucket") == F.col("cut"))
@@ -81,18 +122,15 @@ def mix_sources(documents: DataFrame, weights: list[float], seed: int = 7, most_
     ends = at_cut.withColumn("_end", F.col("before") + running).where(F.col("_end") <= F.col("wanted"))
     ends = ends.groupBy("source").agg(F.max("_end").alias("reached"), F.max(F.struct("rank", "doc_id")).alias("last"))
     ends = _with_source(cuts.withColumnRenamed("_source", "source"), ends.withColumnRenamed("source", "_source"))
-    ends = checkpointed(ends.select(F.col("source").alias("_source"), "cut", F.coalesce("reached", "before").alias("reached"), "last"))
+    ends = checkpointed(ends.select(F.col("source").alias("_source"), "cut", (F.col("due") - F.coalesce("reached", "before")).alias("gap"), "last"))
 
     inside = (F.col("bucket") < F.col("cut")) | ((F.col("bucket") == F.col("cut")) & F.coalesce(F.struct("rank", "doc_id") <= F.col("last"), F.lit(False)))
     sampled = _with_source(ranked, ends).withColumn("inside", (F.col("odds") > 0) & F.coalesce(inside, F.lit(True)))
 
-    # One more document per source, if it brings the source nearer to its target.
-    gap = F.col("wanted") - F.col("reached")
-    spare = sampled.where(~F.col("inside") & (F.col("size") > 0) & (F.col("odds") > 0) & (F.abs(gap - F.col("size")) < gap))
-    last = spare.groupBy("source").agg(F.min(F.struct(F.abs(gap - F.col("size")), "rank", "doc_id")).alias("_best"))
-    last = checkpointed(last.select(F.col("source").alias("_source"), F.col("_best.doc_id").alias("_extra")))
-    mixed = _with_source(sampled, last)
-    chosen = F.col("inside") | F.coalesce(F.col("doc_id") == F.col("_extra"), F.lit(False))
+    chosen = _fill_gaps(sampled.where(~F.col("inside") & (F.col("odds") > 0) & (F.col("size") > 0)), ends)
+    chosen = small_side(chosen.select(F.col("source").alias("_source"), F.col("doc_id").alias("_id"), F.lit(1).alias("_more")))
+    mixed = sampled.join(chosen, sampled["source"].eqNullSafe(chosen["_source"]) & sampled["doc_id"].eqNullSafe(chosen["_id"]), "left")
+    chosen = F.col("inside") | F.col("_more").isNotNull()
     copies = F.when(F.col("size") > 0, F.col("whole") + chosen.cast("long")).otherwise(0).cast("long")
     return mixed.select("doc_id", "size", "source", "source_size", "target", copies.alias("copies"))
 

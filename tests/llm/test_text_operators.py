@@ -80,6 +80,18 @@ def test_mix_meets_targets_and_repeats_agree(spark):
     assert mixing.mix_sources(docs.limit(0), [1.0]).count() == 0
 
 
+def test_mix_passes_over_documents_that_do_not_fit(spark, monkeypatch):
+    # Ten sources with one long and many short documents each, and an eleventh that takes the rest.
+    rows = [(1000 * s + i, " ".join(["w"] * (2000 if i == 0 else 10)), f"s{s:02}") for s in range(10) for i in range(201)]
+    rows += [(20_000 + i, " ".join(["w"] * 100), "t") for i in range(400)]
+    docs = spark.createDataFrame(rows, DOCS)
+    for per_bucket in (5000, 40):
+        monkeypatch.setattr(mixing, "BUCKET_DOCUMENTS", per_bucket)
+        mixed = mixing.mix_sources(docs, [1.0] * 10 + [30.0])
+        for r in mixed.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect():
+            assert abs(r["taken"] - r["target"]) <= (50 if r["source"] == "t" else 5)
+
+
 @pytest.mark.parametrize("text", ["<s>", "<\\s>", "<\\\\s>", "a [INST] b [/INST]</s>", "<|end|><\\|end|>", "\\", "", "<</s>"])
 def test_escapes_are_undone(text):
     assert chat.unescape(chat.escape(text)) == text
