@@ -4,7 +4,8 @@ Every string of LENGTH bytes belongs to an anchor: the piece inside it whose has
 Equal strings have equal anchors, so texts fall into short stretches that can be dealt out by
 anchor. Stretches that occur several times as a whole are found by their digests. Only where
 equal anchors stand in different surroundings do single bytes matter: these stretches get
-suffix arrays, built by a difference cover. It sorts the triples at two of three positions,
+suffix arrays. Where one anchor has more of them than an array should hold, they are first
+split by the bytes next to the anchor. An array is built by a difference cover. It sorts the triples at two of three positions,
 recurs on their names, merges the remaining suffixes, and compares neighbours in the order.
 """
 
@@ -18,11 +19,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstar.llm.text import encode, read_table, ship_by_value
+from fleetstar.llm.text import encode, read_table, ship_by_value, small_side
 from fleetstar.session import checkpointed
 
 LENGTH = 200
-# Bytes that one suffix array orders on average.
+# Bytes that one suffix array orders on average, and most bytes with one anchor that it orders.
 ARRAY_BYTES = 1_000_000
 _PIECE = 64
 
@@ -84,8 +85,8 @@ def repeated_starts(stretches: list[bytes], length: int) -> list[np.ndarray]:
     return [np.flatnonzero(part) for part in np.split(repeated, ends[:-1])]
 
 
-def _anchored(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last start of every stretch of strings with one anchor, and the anchor's hash."""
+def _anchored(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First and last start of every stretch of strings with one anchor, the anchor's hash and its place."""
     hashes = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
     step = 1
     while step < _PIECE:
@@ -102,10 +103,60 @@ def _anchored(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
         lowest = np.minimum(lowest[: step - reach], lowest[reach - step :])
     at = (lowest & np.uint64((1 << 28) - 1)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-    return first, np.append(first[1:], len(at)) - 1, hashes[at[first]].view(np.int64)
+    return first, np.append(first[1:], len(at)) - 1, hashes[at[first]].view(np.int64), at[first]
 
 
-def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+def split_pieces(pieces: DataFrame, length: int, most_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Splits groups of more than `most_bytes` until each fits one array.
+
+    `pieces` has doc_id, first, last, key (equal for all that may share a string), open
+    (whether its repeats are still sought) and bytes.
+    Equal strings have the anchor at equal distance from their start. A step halves the
+    range of distances: all strings of one half hold the same bytes around the anchor, so
+    only pieces that agree on these stay together. Pieces equal in a whole half are repeats,
+    and one of them goes on. At a single distance nothing else is left, so steps end.
+    Returns the pieces for arrays, and the ranges found on the way.
+    """
+    def halves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for p in batch.itertuples(index=False):
+                at = p.at if p.at >= 0 else p.first + int(_anchored(p.bytes, length)[3][0])
+                middle = (p.low + p.high) // 2
+                for low, high in ((p.low, middle), (middle + 1, p.high)):
+                    first, last = max(p.first, at - high), min(p.last, at - low)
+                    if first <= last:
+                        raw = p.bytes[first - p.first : last - p.first + length]
+                        core = p.bytes[at - low - p.first : at - high - p.first + length]
+                        key = xxhash.xxh3_64_intdigest(core, seed=low) - (1 << 63)
+                        rows.append((p.doc_id, first, last, key, at, p.open, raw, low, high, xxhash.xxh3_64_intdigest(raw) - (1 << 63)))
+            yield pd.DataFrame(rows, columns=[*columns, "digest"])
+
+    columns = ["doc_id", "first", "last", "key", "at", "open", "bytes", "low", "high"]
+    types = "doc_id long, first int, last int, key long, at int, open boolean, bytes binary, low int, high int"
+    pieces = checkpointed(pieces.withColumns({"at": F.lit(-1), "low": F.lit(0), "high": F.lit(length - _PIECE)}).select(*columns))
+    ready, found = pieces.limit(0), pieces.select("doc_id", "first", "last").limit(0)
+    while True:
+        large = pieces.groupBy("key", "low").agg(F.sum(F.length("bytes")).alias("_bytes")).where(F.col("_bytes") > most_bytes).select("key", "low")
+        large = checkpointed(large)
+        if large.isEmpty():
+            return ready.unionByName(pieces), found
+        large = small_side(large)
+        ready = ready.unionByName(pieces.join(large, ["key", "low"], "left_anti").select(*columns))
+        parts = checkpointed(pieces.join(large, ["key", "low"], "left_semi").select(*columns).mapInPandas(halves, f"{types}, digest long"))
+        kind = ["key", "low", "digest"]
+        one = F.min(F.struct("doc_id", "first", "last", "at", "high", "open", "bytes")).alias("one")
+        kinds = checkpointed(parts.groupBy(*kind).agg(F.count("*").alias("n"), one))
+        again = kinds.where("n > 1").select(*kind)
+        found = found.unionByName(checkpointed(parts.where("open").join(again, kind, "left_semi").select("doc_id", "first", "last")))
+        # Of use are only groups of several kinds of which one is still open.
+        still = F.col("one.open") & (F.col("n") == 1)
+        useful = kinds.groupBy("key", "low").agg(F.count("*").alias("_kinds"), F.max(still).alias("_open")).where("_kinds > 1 and _open").select("key", "low")
+        kinds = kinds.join(checkpointed(useful), ["key", "low"], "left_semi")
+        pieces = checkpointed(kinds.select("one.*", "key", "low", still.alias("_still")).withColumn("open", F.col("_still")).select(*columns))
+
+
+def find_repeats(documents: DataFrame, length: int = LENGTH, array_bytes: int = ARRAY_BYTES) -> DataFrame:
     """Ranges of starts (doc_id, first, last) of all strings of `length` bytes that occur more than once."""
 
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,7 +164,7 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             parts = []
             for key, text in zip(batch["doc_id"], batch["text"], strict=True):
                 if len(raw := encode(text)) >= length:
-                    first, last, anchors = _anchored(raw, length)
+                    first, last, anchors, _ = _anchored(raw, length)
                     digests = [xxhash.xxh3_64_intdigest(raw[a : b + length]) - (1 << 63) for a, b in zip(first.tolist(), last.tolist(), strict=True)]
                     parts.append((np.full(len(first), key), first, last, anchors, np.array(digests, np.int64)))
             if parts:
@@ -130,7 +181,8 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     single = checkpointed(kinds.where("differs and n = 1").select("anchor").distinct())
     needed = kinds.where("differs").join(single, "anchor", "left_semi").select("one.*", "anchor", (F.col("n") == 1).alias("open"))
     needed = checkpointed(needed)
-    arrays = max(1, (needed.agg(F.sum(F.col("last") - F.col("first") + length)).first()[0] or 0) // ARRAY_BYTES)
+    weights = checkpointed(needed.groupBy("anchor").agg(F.sum(F.col("last") - F.col("first") + length).alias("bytes")))
+    total, largest = weights.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.coalesce(F.max("bytes"), F.lit(0))).first()
     wanted = needed.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "anchor", "open")).alias("wanted"))
 
     @F.pandas_udf("array<binary>")
@@ -138,7 +190,12 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         return pd.Series([[encode(text)[w["first"] : w["last"] + length] for w in of] for text, of in zip(texts, wanted, strict=True)])
 
     pieces = documents.join(wanted, "doc_id").select("doc_id", F.explode(F.arrays_zip("wanted", cut("text", "wanted").alias("bytes"))).alias("_w"))
-    pieces = pieces.select("doc_id", "_w.wanted.*", F.col("_w.bytes").alias("bytes")).withColumn("part", F.pmod(F.xxhash64("anchor"), F.lit(arrays)))
+    pieces = pieces.select("doc_id", "_w.wanted.*", F.col("_w.bytes").alias("bytes")).withColumnRenamed("anchor", "key")
+    if largest > array_bytes:
+        pieces, found = split_pieces(pieces, length, array_bytes)
+        whole = whole.unionByName(found)
+        total = pieces.agg(F.coalesce(F.sum(F.length("bytes")), F.lit(0))).first()[0]
+    pieces = pieces.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(max(1, total // array_bytes))))
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         rows = []

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fleetstar.llm.suffix_array import drop_repeats, remove_repeats, suffix_order
+from fleetstar.llm.suffix_array import drop_repeats, find_repeats, remove_repeats, split_pieces, suffix_order
 
 
 @pytest.mark.parametrize("kinds", [1, 2, 5, 200])
@@ -43,6 +43,28 @@ def test_removed_bytes_equal_brute_force(spark):
     assert {r["doc_id"]: (bytes(r["kept"]), r["n_removed"], r["n_spans"]) for r in rows} == _expected(texts, 200)
 
 
+def test_one_passage_in_many_texts_is_split_over_arrays(spark):
+    # Made-up texts: one passage between each text's own words, some of them partly alike.
+    rng = random.Random(4)
+    own = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage, alike = own(400), [own(90) for _ in range(4)]
+    texts = [(i, own(150) + rng.choice(alike)[rng.randint(0, 60) :] + passage + rng.choice(alike)[: rng.randint(5, 90)] + own(150)) for i in range(120)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    covered = {key: set() for key, _ in texts}
+    for r in find_repeats(documents, 200, array_bytes=3000).collect():
+        covered[r["doc_id"]].update(range(r["first"], r["last"] + 1))
+    seen = Counter(text[i : i + 200] for _, text in texts for i in range(len(text) - 199))
+    assert covered == {key: {i for i in range(len(text) - 199) if seen[text[i : i + 200]] > 1} for key, text in texts}
+
+    pieces = [(i, 0, 0, 1, True, bytearray((passage[:199] + chr(65 + i % 60)).encode())) for i in range(90)]
+    arrays, found = split_pieces(spark.createDataFrame(pieces, "doc_id long, first int, last int, key long, open boolean, bytes binary"), 200, 3000)
+    sizes = Counter()
+    for r in arrays.collect():
+        sizes[r["key"]] += len(r["bytes"])
+    assert max(sizes.values(), default=0) <= 3000
+    assert {r["doc_id"] for r in found.collect()} == {*range(30), *range(60, 90)}
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
