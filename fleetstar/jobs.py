@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetstar.plans import history, insights, quality, refresh, reports, staging, warehouse
+from fleetstar.plans import history, insights, quality, refresh, reports, staging, trends, warehouse
 
-_MODULES = (staging, history, warehouse, refresh, reports, quality, insights)
+_MODULES = (staging, history, warehouse, refresh, reports, trends, quality, insights)
 
 _NAMES = [
     "read_car_pages", "read_client_pages", "flatten_lead_statuses", "parse_car_elements", "parse_client_elements",
@@ -26,7 +26,8 @@ _NAMES = [
     "lead_conversion_by_month", "won_budget_by_month", "rented_days_by_model_month", "normalized_plate_matching",
     "client_identity_clusters", "lead_dailyrate_parsed", "duplicate_lead_records", "status_dictionary_diff",
     "unknown_custom_fields", "approx_distinct_clients_per_car", "approx_dwell_quantiles", "approx_top_plates",
-    "lead_outcome_scores", "fleet_demand_forecast",
+    "lead_outcome_scores", "fleet_demand_forecast", "backfill_lead_extract", "continue_warehouse", "dimension_change_log",
+    "daily_status_snapshot", "lead_status_stays", "fleet_revenue_by_month", "client_retention_by_month", "stale_fleet_usage_days",
 ]
 
 

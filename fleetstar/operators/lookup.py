@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetstar.session import stored
-
 
 def lookup_unique(
     df: DataFrame,
@@ -20,19 +18,23 @@ def lookup_unique(
 ) -> DataFrame:
     """Left lookup of `take` columns (dim column -> output name) by `left_key = dim_key`.
 
-    The dimension is first reduced to one row per key with a count; a row of `df`
-    whose key matches several dimension rows fails the job. NULL keys never match;
-    '' matches only when `blank_matches`. The reduced dimension is written first:
-    adaptive execution splits a hot key's rows only when both sides of the join are
-    plain scans.
+    A row of `df` whose key matches several dimension rows fails the job. NULL keys
+    never match; '' matches only when `blank_matches`. The dimension's keys are checked
+    once: if none repeats, it is joined as it is, so that adaptive execution can split a hot
+    key's rows; else it is first reduced to one row per key with a count.
     """
     keyed = dim.where(F.col(dim_key).isNotNull())
     if not blank_matches and isinstance(dim.schema[dim_key].dataType, T.StringType):
         keyed = keyed.where(F.col(dim_key) != F.lit(""))
+    values = {c: f"_lk_{c}" for c in take}
+    repeated = keyed.groupBy(dim_key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    if repeated.isEmpty():
+        found = keyed.select(F.col(dim_key).alias("_lk"), *[F.col(c).alias(name) for c, name in values.items()])
+        joined = df.join(found, df[left_key] == found["_lk"], "left")
+        return joined.select(*df.columns, *[F.col(values[c]).alias(name) for c, name in take.items()])
     reduced = keyed.groupBy(F.col(dim_key).alias("_lk")).agg(
-        F.count(F.lit(1)).alias("_lk_n"), *[F.first(F.col(c)).alias(f"_lk_{c}") for c in take]
+        F.count(F.lit(1)).alias("_lk_n"), *[F.first(F.col(c)).alias(name) for c, name in values.items()]
     )
-    reduced = stored(reduced)
     joined = df.join(reduced, df[left_key] == reduced["_lk"], "left")
     guard = F.when(
         F.col("_lk_n") > 1,

@@ -137,14 +137,15 @@ def scd2_merge(
 
 
 def upsert_if_changed(
-    target: DataFrame, source: DataFrame, keys: list[str], run_ts: dt.datetime | str | Column, what: str = "source"
+    target: DataFrame, source: DataFrame, keys: list[str], run_ts: dt.datetime | str | Column, what: str = "source", outcome: str | None = None
 ) -> DataFrame:
     """Type-1 upsert that touches a row only when a value really changed.
 
     New keys are inserted with `load_date = run_ts`. A matched key takes the source
     values and `load_date = run_ts` only if some non-key column differs null-safely
     (NULL versus '' differs). Other target rows stay as they were. The job fails on
-    a duplicate or NULL key in `source`.
+    a duplicate or NULL key in `source`. With `outcome`, a column of that name says
+    what became of each row: inserted, updated or unchanged.
     """
     run = _ts(run_ts)
     cols = target.columns
@@ -159,7 +160,9 @@ def upsert_if_changed(
     out = [F.col(k) for k in keys]
     out += [F.when(take_source, F.col(f"_s_{a}")).otherwise(F.col(a)).alias(a) for a in attrs]
     out.append(F.when(take_source, run).otherwise(F.col("load_date")).alias("load_date"))
-    return joined.select(*out).select(*cols)
+    if outcome:
+        out.append(F.when(~take_source, "unchanged").when(F.col("_t_present").isNull(), "inserted").otherwise("updated").alias(outcome))
+    return joined.select(*out).select(*cols, *([outcome] if outcome else []))
 
 
 def change_set(

@@ -439,7 +439,7 @@ def _elements(pages: str) -> str:
     return f"""
   bodies AS (
     SELECT extract_date, page, landing, json_transform(body, '{_CATALOG_JSON}')._embedded.elements AS els
-    FROM (SELECT *, ROW_NUMBER() OVER () AS landing FROM {pages}) WHERE trim(body) <> '' AND json_valid(body)),
+    FROM (SELECT *, ROW_NUMBER() OVER (ORDER BY body) AS landing FROM {pages}) WHERE trim(body) <> '' AND json_valid(body)),
   elements AS (
     SELECT extract_date, page, landing, CAST(UNNEST(range(len(els))) AS INTEGER) AS pos, UNNEST(els) AS e FROM bodies
     WHERE els IS NOT NULL)
@@ -778,7 +778,11 @@ FROM fetched f FULL OUTER JOIN status_dict d ON f.status_id = d.status_id
 
 STATUS_DICTIONARY_DIFF = (
     "WITH flattened AS (" + FLATTEN_LEAD_STATUSES + """),
-  per_day AS (SELECT DISTINCT * FROM flattened),
+  per_day AS (
+    SELECT extract_date, status_id, list_sort(list(DISTINCT {'v': pipeline_id})) AS pipeline_id,
+           list_sort(list(DISTINCT {'v': pipeline_name})) AS pipeline_name, list_sort(list(DISTINCT {'v': status_name})) AS status_name,
+           list_sort(list(DISTINCT {'v': status_sort})) AS status_sort, list_sort(list(DISTINCT {'v': is_archive})) AS is_archive
+    FROM flattened GROUP BY extract_date, status_id),
   days AS (SELECT DISTINCT extract_date AS d FROM per_day),
   pairs AS (SELECT * FROM (SELECT LAG(d) OVER (ORDER BY d) AS prev_date, d AS next_date FROM days) WHERE prev_date IS NOT NULL),
   p AS (SELECT pr.prev_date, pr.next_date, s.* FROM pairs pr JOIN per_day s ON s.extract_date = pr.prev_date),
@@ -873,3 +877,77 @@ ALL.update(
         "stream_lead_history_merge": REPLAY_EXTRACT_DAYS,
     }
 )
+
+
+# ---------------------------------------------------------------- reports over time
+
+DAILY_STATUS_SNAPSHOT = """
+WITH days AS (SELECT CAST(UNNEST(range(MIN(valid_from)::DATE, MAX(valid_from)::DATE + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS d FROM lead_history),
+  stands AS (
+    SELECT d, id, status_id, budget, ROW_NUMBER() OVER (PARTITION BY d, id ORDER BY valid_from DESC) AS rn
+    FROM days JOIN lead_history ON valid_from < d + INTERVAL 1 DAY)
+SELECT d AS snapshot_date, status_id, COUNT(*)::BIGINT AS leads, COALESCE(SUM(budget), 0)::DECIMAL(38, 9) AS budget,
+       (COUNT(*) - COUNT(budget))::BIGINT AS without_budget
+FROM stands WHERE rn = 1 GROUP BY d, status_id
+"""
+
+LEAD_STATUS_STAYS = """
+WITH marked AS (
+    SELECT *, ROW_NUMBER() OVER w AS rn, CASE WHEN ROW_NUMBER() OVER w = 1 OR status_id IS DISTINCT FROM LAG(status_id) OVER w THEN 1 ELSE 0 END AS starts
+    FROM lead_history WINDOW w AS (PARTITION BY id ORDER BY valid_from)),
+  numbered AS (SELECT *, SUM(starts) OVER (PARTITION BY id ORDER BY valid_from) AS stay FROM marked),
+  stays AS (SELECT id, stay, MIN(valid_from) AS entered_at, ANY_VALUE(status_id) AS status_id, COUNT(*)::BIGINT AS versions,
+                   (array_agg(valid_to ORDER BY valid_from DESC))[1] AS last_to FROM numbered GROUP BY id, stay),
+  ends AS (SELECT *, COALESCE(LEAD(entered_at) OVER (PARTITION BY id ORDER BY stay), last_to) AS left_at FROM stays)
+SELECT id AS lead_id, entered_at, status_id, versions, left_at,
+       CAST(floor((epoch_us(left_at) - epoch_us(entered_at) + 500000) / 1000000) AS BIGINT) AS stay_seconds
+FROM ends
+"""
+
+FLEET_REVENUE_BY_MONTH = f"""
+WITH rates AS ({LEAD_DAILYRATE_PARSED}),
+  rentals AS (
+    SELECT l.*, c.id AS car_id, r.dailyrate_value AS rate, s.status_sort = 10000 AS won
+    FROM lead_history l JOIN rates r ON r.lead_id = l.id LEFT JOIN status_dict s ON s.status_id = l.status_id
+      LEFT JOIN car_history c ON c.is_current AND c.plate = l.plate AND l.plate <> ''
+    WHERE l.is_current AND l.rental_end > l.rental_start),
+  days AS (
+    SELECT *, CAST(UNNEST(range(rental_start::DATE, (rental_end - INTERVAL 1 SECOND)::DATE + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS d FROM rentals)
+SELECT car_id, date_trunc('month', d)::DATE AS month, COUNT(*)::BIGINT AS rental_days, (COUNT(*) - COUNT(rate))::BIGINT AS unpriced_days,
+       COALESCE(SUM(rate), 0)::DECIMAL(38, 9) AS booked_revenue, COALESCE(SUM(rate) FILTER (WHERE won), 0)::DECIMAL(38, 9) AS won_revenue
+FROM days GROUP BY car_id, month
+"""
+
+CLIENT_RETENTION_BY_MONTH = """
+WITH active AS (
+    SELECT DISTINCT c.id AS client_id, date_trunc('month', l.rental_start)::DATE AS m
+    FROM lead_history l JOIN status_dict s ON s.status_id = l.status_id AND s.status_sort = 10000
+      JOIN client_history c ON c.is_current AND c.license = l.license AND l.license <> ''
+    WHERE l.is_current AND l.rental_start IS NOT NULL),
+  cohorts AS (SELECT client_id, MIN(m) AS cohort_month FROM active GROUP BY client_id),
+  sizes AS (SELECT cohort_month, COUNT(*)::BIGINT AS cohort_clients FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, m)::INTEGER AS months_later, cohort_clients, COUNT(*)::BIGINT AS active_clients,
+       COUNT(*) / cohort_clients AS retention
+FROM active JOIN cohorts USING (client_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, m, cohort_clients
+"""
+
+STALE_FLEET_USAGE_DAYS = """
+WITH days AS (
+    SELECT l.id, l.is_current, l.valid_to, c.id AS car_id, c.plate,
+           CAST(UNNEST(range(rental_start::DATE, (rental_end - INTERVAL 1 SECOND)::DATE + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS usage_date
+    FROM lead_history l JOIN car_history c ON c.is_current AND c.plate = l.plate
+    WHERE rental_end > rental_start)
+SELECT usage_date, car_id, plate, COUNT(DISTINCT id)::BIGINT AS leads, MAX(valid_to) AS last_supported_until
+FROM days GROUP BY usage_date, car_id, plate HAVING NOT bool_or(is_current)
+"""
+
+ALL.update(
+    {
+        "daily_status_snapshot": DAILY_STATUS_SNAPSHOT,
+        "lead_status_stays": LEAD_STATUS_STAYS,
+        "fleet_revenue_by_month": FLEET_REVENUE_BY_MONTH,
+        "client_retention_by_month": CLIENT_RETENTION_BY_MONTH,
+        "stale_fleet_usage_days": STALE_FLEET_USAGE_DAYS,
+        "backfill_lead_extract": REPLAY_EXTRACT_DAYS,
+    }
+)

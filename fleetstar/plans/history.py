@@ -7,12 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
 from fleetstar import schemas as S
+from fleetstar.functions import ntz_literal
 from fleetstar.operators.merge import change_set, scd2_merge
 from fleetstar.operators.temporal import current_rows
 from fleetstar.plans.staging import staged_source
-from fleetstar.session import new_run_folder
+from fleetstar.session import new_run_folder, stored
 from fleetstar.sources import tables
 
 # Histories are stored partitioned by is_current, so jobs that read current versions
@@ -48,10 +48,16 @@ def default_run(spark: SparkSession, data_dir: str, extract_date=None, run_ts=No
         day = dt.date.fromisoformat(day)
     if day is None:
         day = latest_extract_date(spark, data_dir, table)
-    ts = run_ts
-    if isinstance(ts, str):
-        ts = dt.datetime.fromisoformat(ts)
-    return day, ts or run_ts_for(day)
+    return day, _moment(run_ts) or run_ts_for(day)
+
+
+def _moment(run_ts: dt.datetime | str | None) -> dt.datetime | None:
+    return dt.datetime.fromisoformat(run_ts) if isinstance(run_ts, str) else run_ts
+
+
+def build_time(spark: SparkSession, data_dir: str, run_ts=None) -> dt.datetime:
+    """The load time of a table built from histories: `run_ts`, else that of the latest pipelines fetch."""
+    return _moment(run_ts) or run_ts_for(latest_extract_date(spark, data_dir))
 
 
 def read_history(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
@@ -199,3 +205,67 @@ def assert_history_clean(history: DataFrame, table_name: str) -> None:
         raise HistoryIntegrityError(f"{table_name} breaks type-2 rules, e.g. {[r.asDict() for r in bad]}")
 
 
+def assert_merge_clean(written: DataFrame, prior: DataFrame, table_name: str, run_ts: dt.datetime) -> None:
+    """Fail the load when a merge broke a type-2 rule.
+
+    Only ids that got a version in this run are looked at. Ids whose versions in `prior`
+    broke a rule already are left to the report of inherited violations.
+    """
+    touched = written.where(F.col("load_date") == ntz_literal(run_ts)).select("id").distinct()
+    broken = history_violations(written.join(touched, "id", "left_semi"), table_name)
+    if broken.isEmpty():
+        return
+    earlier = history_violations(prior.join(broken.select("id").distinct(), "id", "left_semi"), table_name)
+    bad = broken.join(earlier.select("id").distinct(), "id", "left_anti").limit(5).collect()
+    if bad:
+        raise HistoryIntegrityError(f"the merge into {table_name} breaks type-2 rules, e.g. {[r.asDict() for r in bad]}")
+
+
+# ---------------------------------------------------------------- late extracts
+
+
+def insert_late_extract(history: DataFrame, extract: DataFrame, entity: str, run_ts: dt.datetime, later: list[tuple[DataFrame, dt.datetime]]) -> DataFrame:
+    """The history as if `extract` had been merged in its turn, at `run_ts`.
+
+    `later` holds the extracts that were merged after it, with their run times, in order.
+    Only ids whose values in the late extract differ from what the history says of that
+    moment are rebuilt: their versions are taken back to that moment, then the late and
+    the later extracts are merged for them. All other ids keep their rows. Inserting an extract
+    again changes nothing.
+    """
+    _, _, tracked = HISTORY[entity]
+    moment = ntz_literal(run_ts)
+    # What was current then: still current now, or closed by a later run.
+    open_then = (F.col("valid_from") <= moment) & (F.col("is_current") | (F.col("valid_to") > moment))
+    then = history.where(open_then).withColumn("is_current", F.lit(True))
+    changes = change_set(then, extract, ["id"], tracked).where(F.col("change_kind").isin("new", "changed"))
+    affected = stored(changes.select("id").distinct())
+    reopened = history.join(affected, "id", "left_semi").where(F.col("valid_from") <= moment)
+    closed_later = ~F.col("is_current") & (F.col("valid_to") > moment)
+    rebuilt = reopened.withColumns(
+        {"is_current": F.col("is_current") | F.coalesce(closed_later, F.lit(False)), "valid_to": F.when(~F.coalesce(closed_later, F.lit(False)), F.col("valid_to"))}
+    )
+    for source, ts in [(extract, run_ts), *later]:
+        rebuilt = merge_history(stored(rebuilt), source.join(affected, "id", "left_semi"), entity, ts)
+    return history.join(affected, "id", "left_anti").unionByName(rebuilt)
+
+
+def backfill_lead_extract(spark: SparkSession, data_dir: str, late_day=None) -> DataFrame:
+    """Load a missed lead extract after the later ones, and write the corrected history.
+
+    The extracts but the missed one (by default the earliest) are merged first, each at its
+    own run time; the missed one is then inserted at its own.
+    """
+    days = [row[0] for row in tables.lead_records(spark, data_dir).select("extract_date").distinct().orderBy("extract_date").collect()]
+    late = late_day or days[0]
+    extracts = {day: stored(staged_source(spark, data_dir, "leads", day)) for day in days}
+    store, name = tables.TableStore(spark, new_run_folder(spark, "backfill_lead_extract")), "ods_leads_hist"
+    history = prior_history(spark, data_dir, "leads")
+    for day in days:
+        if day != late:
+            store.write(merge_history(history, extracts[day], "leads", run_ts_for(day)), day.isoformat(), name, HISTORY_PARTITIONING)
+            history = store.read(day.isoformat(), name, S.LEADS_HIST)
+    later = [(extracts[day], run_ts_for(day)) for day in days if day > late]
+    version = f"{days[-1].isoformat()}+{late.isoformat()}"
+    store.write(insert_late_extract(history, extracts[late], "leads", run_ts_for(late), later), version, name, HISTORY_PARTITIONING)
+    return store.read(version, name, S.LEADS_HIST)

@@ -18,7 +18,7 @@ from fleetstar.operators.sketches import heavy_hitters
 from fleetstar.operators.temporal import current_rows, transitions
 from fleetstar.plans.history import default_run, read_history
 from fleetstar.plans.quality import parsed_dailyrate
-from fleetstar.plans.warehouse import car_days
+from fleetstar.plans.warehouse import fleet_usage
 from fleetstar.session import checkpointed, stored
 from fleetstar.sources import tables
 
@@ -149,7 +149,7 @@ def fleet_demand_forecast(spark: SparkSession, data_dir: str, horizon_days: int
     """
     day, _ = default_run(spark, data_dir)
     start = day
-    usage = car_days(read_history(spark, data_dir, "leads"), current_rows(read_history(spark, data_dir, "cars")))
+    usage = fleet_usage(read_history(spark, data_dir, "leads"), current_rows(read_history(spark, data_dir, "cars")))
     demand = usage.select("usage_date", "car_id").distinct().groupBy("usage_date").agg(F.count(F.lit(1)).alias("car_days"))
     past = demand.where(F.col("usage_date") < F.lit(start))
     # Every day since the first usage, idle days included, so quiet days pull the mean down.

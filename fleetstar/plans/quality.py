@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetstar import schemas as S
@@ -118,31 +118,27 @@ def duplicate_lead_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_dictionary_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status changes between consecutive pipelines fetches: added, removed or changed."""
-    statuses = P.pipeline_statuses(tables.load_pages(spark, data_dir, "pipeline_pages")).distinct()
-    days = [r[0] for r in statuses.select("extract_date").distinct().orderBy("extract_date").collect()]
-    pairs = spark.createDataFrame(list(zip(days[:-1], days[1:])), "prev_date date, next_date date")
+    """Status changes between consecutive pipelines fetches: added, removed or changed.
+
+    A status may have several definitions on one date; an attribute changed if the set of
+    its values did, NULL being a value.
+    """
+    statuses = P.pipeline_statuses(tables.load_pages(spark, data_dir, "pipeline_pages"))
     attrs = S.STATUS_ATTRS
-    prev = pairs.join(statuses.withColumnRenamed("extract_date", "prev_date"), "prev_date").select(
-        "prev_date", "next_date", "status_id", *[F.col(a).alias(f"_p_{a}") for a in attrs], F.lit(True).alias("_p")
-    )
-    nxt = pairs.join(statuses.withColumnRenamed("extract_date", "next_date"), "next_date").select(
-        "prev_date", "next_date", "status_id", *[F.col(a).alias(f"_n_{a}") for a in attrs], F.lit(True).alias("_n")
+    sets = statuses.groupBy("extract_date", "status_id").agg(*[F.sort_array(F.collect_set(F.struct(a))).alias(a) for a in attrs])
+    days = statuses.select("extract_date").distinct()
+    # A handful of fetch dates, one a day.
+    pairs = days.select(F.col("extract_date").alias("prev_date"), F.lead("extract_date").over(Window.orderBy("extract_date")).alias("next_date")).where("next_date is not null")
+    prev, nxt = (
+        sets.join(pairs, F.col("extract_date") == F.col(day)).select("prev_date", "next_date", "status_id", *[F.col(a).alias(f"{mark}{a}") for a in attrs])
+        for day, mark in (("prev_date", "_p_"), ("next_date", "_n_"))
     )
     joined = prev.join(nxt, ["prev_date", "next_date", "status_id"], "full_outer")
-    diff = F.filter(
-        F.array(*[F.when(~F.col(f"_p_{a}").eqNullSafe(F.col(f"_n_{a}")), F.lit(a)) for a in attrs]), lambda x: x.isNotNull()
-    )
-    kind = (
-        F.when(F.col("_p").isNull(), "added")
-        .when(F.col("_n").isNull(), "removed")
-        .when(F.size(diff) > 0, "changed")
-    )
-    out = joined.select(
-        "prev_date", "next_date", "status_id", kind.alias("kind"),
-        F.when(F.col("_p").isNotNull() & F.col("_n").isNotNull(), diff).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
-    )
-    return out.where(F.col("kind").isNotNull())
+    first = attrs[0]
+    kind = F.when(F.col(f"_p_{first}").isNull(), "added").when(F.col(f"_n_{first}").isNull(), "removed").otherwise("changed")
+    differing = F.array_compact(F.array(*[F.when(F.col(f"_p_{a}") != F.col(f"_n_{a}"), F.lit(a)) for a in attrs]))
+    out = joined.select("prev_date", "next_date", "status_id", kind.alias("kind"), differing.alias("changed_columns"))
+    return out.where((F.col("kind") != "changed") | (F.size("changed_columns") > 0))
 
 
 # Custom-field ids each parser knows.

@@ -18,7 +18,7 @@ from fleetstar.functions.columns import WHITE_SPACE
 from fleetstar.operators.lookup import lookup_unique, match_all
 from fleetstar.operators.temporal import as_of, current_rows, transitions, valid_intervals
 from fleetstar.plans.history import default_run, read_history
-from fleetstar.plans.warehouse import car_days, fleet_usage
+from fleetstar.plans.warehouse import fleet_usage
 from fleetstar.session import checkpointed
 from fleetstar.sources import tables
 
@@ -63,7 +63,7 @@ def _with_outcome(leads: DataFrame, statuses: DataFrame) -> DataFrame:
 
 def fleet_utilization_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each calendar month that each car spent on rent."""
-    days = car_days(_leads(spark, data_dir), _current_cars(spark, data_dir)).select("car_id", "usage_date").distinct()
+    days = fleet_usage(_leads(spark, data_dir), _current_cars(spark, data_dir)).select("car_id", "usage_date").distinct()
     per = days.groupBy("car_id", month_start(F.col("usage_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("rented_days")
     )
@@ -91,7 +91,7 @@ def daily_fleet_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def rented_days_by_model_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Car-days on rent per car model and month."""
     cars = _current_cars(spark, data_dir)
-    days = car_days(_leads(spark, data_dir), cars).select("car_id", "usage_date").distinct()
+    days = fleet_usage(_leads(spark, data_dir), cars).select("car_id", "usage_date").distinct()
     models = cars.select(F.col("id").alias("car_id"), "model").dropDuplicates(["car_id"])
     joined = days.join(models, "car_id", "left")
     return joined.groupBy("model", month_start(F.col("usage_date")).alias("month")).agg(
@@ -101,7 +101,7 @@ def rented_days_by_model_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_cars_by_rented_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten cars rented on the most distinct days."""
-    days = car_days(_leads(spark, data_dir), _current_cars(spark, data_dir))
+    days = fleet_usage(_leads(spark, data_dir), _current_cars(spark, data_dir))
     per = days.groupBy("car_id").agg(F.count_distinct("usage_date").alias("rented_days"), F.first("plate").alias("plate"))
     return _top(per, [F.col("rented_days").desc(), F.col("car_id").asc()], 10, ["car_id", "plate", "rented_days"])
 

@@ -69,12 +69,12 @@ def decoded_entities(spark: SparkSession, data_dir: str, entity: str, extract_da
         pages = tables.load_pages(spark, data_dir, "car_pages")
         if day is not None:
             pages = pages.where(F.col("extract_date") == F.lit(day))
-        return decode_cars(P.catalog_elements(pages))
+        return decode_cars(P.catalog_elements(tables.with_body_order(pages)))
     if entity == "clients":
         pages = tables.load_pages(spark, data_dir, "client_pages")
         if day is not None:
             pages = pages.where(F.col("extract_date") == F.lit(day))
-        return decode_clients(P.catalog_elements(pages))
+        return decode_clients(P.catalog_elements(tables.with_body_order(pages)))
     if entity == "leads":
         records = tables.lead_records(spark, data_dir)
         if day is not None:

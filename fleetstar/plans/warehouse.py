@@ -14,21 +14,27 @@ from pyspark.sql import functions as F
 
 from fleetstar import schemas as S
 from fleetstar.functions import ntz_literal
-from fleetstar.operators.lookup import lookup_unique, match_all
+from fleetstar.operators.lookup import lookup_inner, lookup_unique
 from fleetstar.operators.merge import fail_on_duplicate_keys, upsert_if_changed
-from fleetstar.operators.temporal import current_rows, expand_days, transitions, valid_intervals
-from fleetstar.plans.history import default_run, read_history
+from fleetstar.operators.temporal import count_by_day, current_rows, expand_days, transitions, valid_intervals
+from fleetstar.plans.history import build_time, default_run, read_history
 from fleetstar.session import new_run_folder
 from fleetstar.sources import pages as P
 from fleetstar.sources import tables
 
 
-def _upsert(prior: DataFrame | None, source: DataFrame, keys: list[str], schema, run_ts, what: str) -> DataFrame:
+# Ends the version under which a run empties the status staging table; it sorts behind the run's own.
+STAGING_EMPTIED = "~emptied"
+# Written dimensions say in this column what the run did to each row.
+OUTCOME = "outcome"
+
+
+def _upsert(prior: DataFrame | None, source: DataFrame, keys: list[str], schema, run_ts, what: str, outcome: str | None = None) -> DataFrame:
     cols = schema.fieldNames()
     if prior is None:
-        stamped = source.withColumn("load_date", ntz_literal(run_ts))
-        return fail_on_duplicate_keys(stamped.select(*cols), keys, what)
-    return upsert_if_changed(prior.select(*cols), source, keys, run_ts, what=what)
+        stamped = fail_on_duplicate_keys(source.withColumn("load_date", ntz_literal(run_ts)).select(*cols), keys, what)
+        return stamped.withColumn(outcome, F.lit("inserted")) if outcome else stamped
+    return upsert_if_changed(prior.select(*cols), source, keys, run_ts, what=what, outcome=outcome)
 
 
 # ---------------------------------------------------------------- dictionary
@@ -54,7 +60,7 @@ def load_status_dictionary(spark: SparkSession, data_dir: str, extract_date=None
     """Refresh the status dictionary from the latest pipelines fetch.
 
     The fetch replaces the status staging table, the dictionary is upserted from it
-    and written, and the staging table is then emptied.
+    and written, and the staging table is then replaced by an empty one.
     """
     day, ts = default_run(spark, data_dir, extract_date, run_ts)
     store = tables.TableStore(spark, new_run_folder(spark, "dict_status_leads"))
@@ -64,7 +70,7 @@ def load_status_dictionary(spark: SparkSession, data_dir: str, extract_date=None
     staged = store.read(version, "dict_status_leads_stg", S.STATUS_STG)
     prior = tables.load(spark, data_dir, "status_dict", S.STATUS_DICT)
     store.write(status_dictionary(prior, staged, ts), version, "dict_status_leads")
-    store.write(tables.empty(spark, S.STATUS_STG), version + "-cleared", "dict_status_leads_stg")
+    store.write(tables.empty(spark, S.STATUS_STG), version + STAGING_EMPTIED, "dict_status_leads_stg")
     return store.read(version, "dict_status_leads", S.STATUS_DICT)
 
 
@@ -74,12 +80,12 @@ def load_status_dictionary(spark: SparkSession, data_dir: str, extract_date=None
 def dim_from_history(prior: DataFrame | None, history: DataFrame, schema, run_ts, what: str) -> DataFrame:
     """Dimension rows from the current versions of a history, upserted by id."""
     source = current_rows(history).select(*[c for c in schema.fieldNames() if c != "load_date"])
-    return _upsert(prior, source, ["id"], schema, run_ts, what)
+    return _upsert(prior, source, ["id"], schema, run_ts, what, OUTCOME)
 
 
 def dim_status(prior: DataFrame | None, dictionary: DataFrame, run_ts) -> DataFrame:
     """The whole dictionary, archived statuses included, upserted by status_id."""
-    return _upsert(prior, dictionary.select(*S.STATUS_STG.fieldNames()), ["status_id"], S.DIM_STATUS, run_ts, "status dictionary")
+    return _upsert(prior, dictionary.select(*S.STATUS_STG.fieldNames()), ["status_id"], S.DIM_STATUS, run_ts, "status dictionary", OUTCOME)
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str, schema, run_ts) -> DataFrame:
@@ -90,21 +96,21 @@ def _write_and_read(spark: SparkSession, df: DataFrame, name: str, schema, run_t
 
 def build_dim_car(spark: SparkSession, data_dir: str, run_ts=None) -> DataFrame:
     """Build the car dimension from the current versions of the car history."""
-    _, ts = default_run(spark, data_dir, None, run_ts)
+    ts = build_time(spark, data_dir, run_ts)
     dim = dim_from_history(None, read_history(spark, data_dir, "cars"), S.DIM_CAR, ts, "current cars")
     return _write_and_read(spark, dim, "dim_car", S.DIM_CAR, ts)
 
 
 def build_dim_client(spark: SparkSession, data_dir: str, run_ts=None) -> DataFrame:
     """Build the client dimension from the current versions of the client history."""
-    _, ts = default_run(spark, data_dir, None, run_ts)
+    ts = build_time(spark, data_dir, run_ts)
     dim = dim_from_history(None, read_history(spark, data_dir, "clients"), S.DIM_CLIENT, ts, "current clients")
     return _write_and_read(spark, dim, "dim_client", S.DIM_CLIENT, ts)
 
 
 def build_dim_status(spark: SparkSession, data_dir: str, run_ts=None) -> DataFrame:
     """Build the status dimension from the whole status dictionary."""
-    _, ts = default_run(spark, data_dir, None, run_ts)
+    ts = build_time(spark, data_dir, run_ts)
     dim = dim_status(None, tables.load(spark, data_dir, "status_dict", S.STATUS_DICT), ts)
     return _write_and_read(spark, dim, "dim_status", S.DIM_STATUS, ts)
 
@@ -145,24 +151,20 @@ def fact_lead_status_change(prior, leads_hist: DataFrame, run_ts) -> DataFrame:
     return _upsert(prior, transitions(leads_hist), ["lead_id", "change_ts"], S.FACT_STATUS_CHANGE, run_ts, "status changes")
 
 
-def car_days(leads_hist: DataFrame, dim_car: DataFrame) -> DataFrame:
-    """(lead id, usage_date, car_id, plate) for every current lead with a valid rental
-    window, matched to every car with exactly its plate ('' matches '').
-
-    Rentals are joined to cars before their days are expanded, so the join shuffles
-    one row per rental, not per day.
-    """
-    leads = valid_intervals(current_rows(leads_hist)).select("id", "plate", "rental_start", "rental_end")
-    cars = dim_car.where(F.col("plate").isNotNull()).select("id", "plate")
-    matched = match_all(leads, cars, "plate", "plate", {"id": "car_id"})
-    return expand_days(matched).select("id", "usage_date", "car_id", "plate")
+def plate_days(leads: DataFrame) -> DataFrame:
+    """(plate, usage_date, rentals_cnt): leads with a valid rental window that touch each day, by plate as typed."""
+    days = expand_days(valid_intervals(leads).where(F.col("plate").isNotNull()).select("plate", "rental_start", "rental_end"))
+    return count_by_day(days, ["plate", "usage_date"])
 
 
 def fleet_usage(leads_hist: DataFrame, dim_car: DataFrame) -> DataFrame:
-    """(usage_date, car_id, plate, rentals_cnt): rentals touching each car on each day."""
-    return car_days(leads_hist, dim_car).groupBy("usage_date", "car_id", "plate").agg(
-        F.count(F.lit(1)).alias("rentals_cnt")
-    )
+    """(usage_date, car_id, plate, rentals_cnt): rentals touching each car on each day.
+
+    A rental credits every car with exactly its plate ('' matches ''). Rentals are counted
+    by plate and day first, so many leads and many cars without a plate never meet one by one.
+    """
+    matched = lookup_inner(plate_days(current_rows(leads_hist)), dim_car, "plate", "plate", {"id": "car_id"})
+    return matched.groupBy("usage_date", "car_id", "plate").agg(F.sum("rentals_cnt").alias("rentals_cnt"))
 
 
 def fact_fleet_usage_day(prior, leads_hist: DataFrame, dim_car: DataFrame, run_ts) -> DataFrame:
@@ -180,7 +182,7 @@ def _clients(spark, data_dir):
 
 def build_fact_rentals(spark: SparkSession, data_dir: str, run_ts=None) -> DataFrame:
     """Build the rentals fact from the lead history and today's car, client and status dimensions."""
-    _, ts = default_run(spark, data_dir, None, run_ts)
+    ts = build_time(spark, data_dir, run_ts)
     fact = fact_rentals(
         None,
         read_history(spark, data_dir, "leads"),
@@ -194,13 +196,13 @@ def build_fact_rentals(spark: SparkSession, data_dir: str, run_ts=None) -> DataF
 
 def build_fact_lead_status_change(spark: SparkSession, data_dir: str, run_ts=None) -> DataFrame:
     """Build the status-change fact from every version of the lead history."""
-    _, ts = default_run(spark, data_dir, None, run_ts)
+    ts = build_time(spark, data_dir, run_ts)
     fact = fact_lead_status_change(None, read_history(spark, data_dir, "leads"), ts)
     return _write_and_read(spark, fact, "fact_lead_status_change", S.FACT_STATUS_CHANGE, ts)
 
 
 def build_fact_fleet_usage_day(spark: SparkSession, data_dir: str, run_ts=None) -> DataFrame:
     """Build the daily fleet usage fact: rentals touching each car on each calendar day."""
-    _, ts = default_run(spark, data_dir, None, run_ts)
+    ts = build_time(spark, data_dir, run_ts)
     fact = fact_fleet_usage_day(None, read_history(spark, data_dir, "leads"), _cars(spark, data_dir), ts)
     return _write_and_read(spark, fact, "fact_fleet_usage_day", S.FACT_FLEET_USAGE_DAY, ts)

@@ -42,6 +42,20 @@ def load_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     )
 
 
+def with_body_order(pages: DataFrame) -> DataFrame:
+    """Pages whose `landing_seq` begins with the place of the body, by text, among those of its page.
+
+    A page may be landed more than once with different bodies. Only such bodies are
+    gathered to be compared; there are as many as retries.
+    """
+    keys = ["extract_date", "page"]
+    repeated = pages.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*keys)
+    bodies = pages.join(repeated, keys, "left_semi").groupBy(*keys).agg(F.sort_array(F.collect_set("body")).alias("_bodies"))
+    place = F.coalesce(F.array_position("_bodies", F.col("body")), F.lit(0))
+    ordered = F.struct(place.alias("place"), F.col("landing_seq.file").alias("file"), F.col("landing_seq.row").alias("row"))
+    return pages.join(bodies, keys, "left").withColumn("landing_seq", ordered).drop("_bodies")
+
+
 def lead_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded lead API records, with their landing sequence."""
     df = spark.read.schema(S.LEAD_RECORDS).parquet(f"{data_dir.rstrip('/')}/lead_records.parquet")
@@ -80,9 +94,13 @@ class TableStore:
     the record's file only when its write job commits, so the log never points at a
     partly written table, and concurrent commits of different tables never share a
     folder.
+
+    A version may also take rows over from folders that earlier versions wrote: its record
+    names them in `kept`, with the condition that their rows must meet. So a table that
+    mostly stays the same is not copied.
     """
 
-    _LOG_SCHEMA = "table string, version string, path string, row_count bigint"
+    _LOG_SCHEMA = "table string, version string, path string, row_count bigint, kept array<string>, kept_rows string"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -90,6 +108,7 @@ class TableStore:
         self.log_path = f"{self.root}/_commits"
         self._known: dict[tuple[str, str], dict] = {}
         self._log_ready = False
+        self._read_log = False
         self._lock = threading.Lock()
 
     def _log(self) -> DataFrame:
@@ -107,46 +126,65 @@ class TableStore:
         if table is not None:
             log = log.where(F.col("table") == F.lit(table))
         out: dict[tuple[str, str], dict] = {}
-        for row in log.orderBy("path").collect():
+        for row in sorted(log.collect(), key=lambda row: row["path"]):
             out.setdefault((row["version"], row["table"]), row.asDict())
         self._known.update(out)
+        self._read_log = self._read_log or table is None
         return list(out.values())
 
+    def latest(self, table: str) -> dict | None:
+        """The record of the newest version of `table`, the one that sorts last."""
+        return max(self.records(table), key=lambda record: record["version"], default=None)
+
     def commit_record(self, version: str, table: str) -> dict | None:
-        known = self._known.get((version, table))
-        if known is not None:
-            return known
-        rows = self._log().where((F.col("table") == F.lit(table)) & (F.col("version") == F.lit(version))).orderBy("path").limit(1).collect()
-        if not rows:
-            return None
-        self._known[(version, table)] = rows[0].asDict()
-        return self._known[(version, table)]
+        """The record of one version of a table, or None.
+
+        The log is read once. After that a store object knows of its own commits only, as
+        one run at a time writes to a store; `read` and `latest` look for those of others.
+        """
+        if (version, table) not in self._known and not self._read_log:
+            self.records()
+        return self._known.get((version, table))
 
     def is_committed(self, version: str, table: str) -> bool:
         return self.commit_record(version, table) is not None
 
-    def write(self, df: DataFrame, version: str, table: str, partition_by: list[str] | None = None, check: Callable[[DataFrame], None] | None = None) -> dict:
+    def write(
+        self,
+        df: DataFrame,
+        version: str,
+        table: str,
+        partition_by: list[str] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+        keep: tuple[list[str], str] | None = None,
+        file_format: str = "parquet",
+        options: dict[str, str] | None = None,
+    ) -> dict:
         """Write `df` as a new attempt and commit it; returns the commit record.
 
         A table already committed for `version` is left alone (the call is a no-op),
         which makes reruns of a run idempotent. `check` gets the written rows before the
-        commit; if it raises, nothing is committed.
+        commit; if it raises, nothing is committed. `keep` names folders of earlier
+        versions and the condition under which their rows belong to this one too.
         """
         existing = self.commit_record(version, table)
         if existing is not None:
             return existing
         attempt = uuid.uuid4().hex
         data_path = f"{self.root}/{table}/{_segment(version)}/{attempt}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").format(file_format).options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(data_path)
-        written = self.spark.read.schema(df.schema).parquet(data_path)
+        writer.save(data_path)
+        written = self.spark.read.schema(df.schema).format(file_format).options(**(options or {})).load(data_path)
         if check is not None:
             check(written)
         # Counting a Parquet table reads only its footers.
         count = written.count()
-        record = {"table": table, "version": version, "path": data_path, "row_count": int(count)}
+        kept, condition = keep or ([], None)
+        for path in kept:
+            count += self.spark.read.schema(df.schema).parquet(path).where(condition).count()
+        record = {"table": table, "version": version, "path": data_path, "row_count": int(count), "kept": kept, "kept_rows": condition}
         self.spark.createDataFrame([record], self._LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
             f"{self.log_path}/{_segment(version)}/{table}-{attempt}"
         )
@@ -156,10 +194,23 @@ class TableStore:
     def read(self, version: str, table: str, schema: T.StructType) -> DataFrame:
         """The committed table of `version`, in `schema` column order."""
         record = self.commit_record(version, table)
+        if record is None:
+            self.records()
+            record = self._known.get((version, table))
         if record is None:
             raise FileNotFoundError(f"table {table!r} has no committed version {version!r} in {self.root}")
         # A partitioned table without rows has no files to take a schema from.
-        return self._read_path(record["path"], schema) if record["row_count"] else empty(self.spark, schema)
+        if not record["row_count"]:
+            return empty(self.spark, schema)
+        rows = self._read_path(record["path"], schema)
+        for path in record["kept"] or []:
+            rows = rows.unionByName(self._read_path(path, schema).where(record["kept_rows"]))
+        return rows
+
+    def read_latest(self, table: str, schema: T.StructType) -> DataFrame:
+        """The newest version of a table that is replaced as a whole; empty before the first."""
+        record = self.latest(table)
+        return self.read(record["version"], table, schema) if record else empty(self.spark, schema)
 
     def read_all(self, table: str, schema: T.StructType, prefix: str = "") -> DataFrame:
         """The union of every committed version of `table` whose version starts with `prefix`."""
@@ -170,5 +221,5 @@ class TableStore:
 
     def _read_path(self, path: str | list[str], schema: T.StructType) -> DataFrame:
         paths = [path] if isinstance(path, str) else path
-        df = self.spark.read.parquet(*paths)
+        df = self.spark.read.schema(schema).parquet(*paths)
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetstar.plans import duckdb_sql, history, quality, refresh, reports, staging, warehouse
+from fleetstar.plans import duckdb_sql, history, quality, refresh, reports, staging, trends, warehouse
 from tests.compare import diff, duckdb_over, rows_of_duckdb, rows_of_spark
 
 JOBS = {
@@ -64,6 +64,12 @@ JOBS = {
     "load_lead_staging_latest": staging.load_lead_staging_latest,
     "load_status_dictionary": warehouse.load_status_dictionary,
     "status_dictionary_diff": quality.status_dictionary_diff,
+    "daily_status_snapshot": trends.daily_status_snapshot,
+    "lead_status_stays": trends.lead_status_stays,
+    "fleet_revenue_by_month": trends.fleet_revenue_by_month,
+    "client_retention_by_month": trends.client_retention_by_month,
+    "stale_fleet_usage_days": trends.stale_fleet_usage_days,
+    "backfill_lead_extract": history.backfill_lead_extract,
     "daily_refresh": refresh.daily_refresh,
     "replay_extract_days": refresh.replay_extract_days,
 }
