@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstar.llm.text import read_table, ship_by_value, small_side, spaced_words
+from fleetstar.llm.text import WordHashes, read_table, ship_by_value, small_side, spaced_words
 from fleetstar.operators.graph import connected_components
 from fleetstar.session import checkpointed
 
@@ -28,21 +28,13 @@ from fleetstar.session import checkpointed
 SHINGLE_WORDS, PERCENT = 5, 80
 # Frequent shingles whose order is sent to all tasks; the others count as equally rare.
 FREQUENT_SHINGLES = 400_000
+# Shingles are counted in lots of so many; those that occur once in a large lot are left out of the counts.
+_LOT, _LARGE_LOT = 4_000_000, 500_000
 LEADER_ROUNDS = 2
 _SKETCH = 64
 
 
-class _WordHashes(dict):
-    """64-bit hashes of words, remembered while there are not too many."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-_HASHES = _WordHashes()
+_HASHES = WordHashes()
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -82,39 +74,62 @@ def shingle_sets(documents: DataFrame, size: int) -> DataFrame:
     return made.select("doc_id", F.col("_made.n").alias("n_shingles"), "_made.digest", "_made.sketch")
 
 
-def _frequent(texts: DataFrame, size: int, total: int) -> dict:
-    """Ranks of the groups of shingles, by hash, that occur far more often than others."""
-    bits = 17
+def _frequent(texts: DataFrame, size: int) -> np.ndarray:
+    """The shingles that occur in most documents, rarest first.
+
+    A lot is the same part of the input at any size, so a shingle that a given share of the
+    documents holds is found in a large table as in a small one.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lot, held = [], 0
         for batch in batches:
-            found = [shingles(text, size) >> np.uint64(64 - bits) for text in batch["text"]]
-            groups, counts = np.unique(np.concatenate(found), return_counts=True) if found else ([], [])
-            yield pd.DataFrame({"g": np.asarray(groups, np.int64), "n": np.asarray(counts, np.int64)})
-
-    usual = total / (1 << bits)
-    counts = texts.select("text").mapInPandas(count, "g long, n long").groupBy("g").agg(F.sum("n").alias("n"))
-    # Counts add up to `total`, so no more than FREQUENT_SHINGLES can pass this bound.
-    often = counts.where(F.col("n") > max(4 * usual + 16, total / FREQUENT_SHINGLES)).toPandas().sort_values(["n", "g"])
-    return {"bits": bits, "groups": often["g"].to_numpy(np.uint64)}
+            for text in batch["text"]:
+                lot.append(shingles(text, size))
+                held += len(lot[-1])
+                if held >= _LOT:
+                    yield repeated(lot)
+                    lot, held = [], 0
+        if lot:
+            yield repeated(lot)
+
+    def repeated(lot: list[np.ndarray]) -> pd.DataFrame:
+        found = np.concatenate(lot)
+        found.sort()
+        starts = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])) if len(found) else np.zeros(0, np.int64)
+        counts = np.diff(np.append(starts, len(found)))
+        told = counts > (len(found) >= _LARGE_LOT)
+        return pd.DataFrame({"shingle": found[starts][told].view(np.int64), "n": counts[told]})
+
+    counts = texts.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = checkpointed(counts.where("n > 3"))
+    # The least count, in steps of a quarter power of two, for which the shingles are few enough to send.
+    power, room, least = F.floor(F.log2("n") * 4), FREQUENT_SHINGLES, None
+    for row in sorted(counts.groupBy(power.alias("p")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["p"]
+    if least is None:
+        return np.empty(0, np.uint64)
+    return counts.where(power >= least).toPandas().sort_values(["n", "shingle"])["shingle"].to_numpy(np.int64).view(np.uint64)
 
 
-def _prefixes(texts: DataFrame, order: dict, size: int, percent: int) -> DataFrame:
+def _prefixes(texts: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
     """doc_id, n, shingle and at for the first shingles of every document, rare ones first."""
-    shared = texts.sparkSession.sparkContext.broadcast(order)
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        groups, bits = shared.value["groups"], np.uint64(64 - shared.value["bits"])
-        by_group = np.argsort(groups)
-        ranked = groups[by_group]
+        by_shingle = np.argsort(shared.value)
+        ranked = shared.value[by_shingle]
         for batch in batches:
             parts = []
             for key, text in zip(batch["doc_id"], batch["text"], strict=True):
                 found = shingles(text, size)
                 ranks = np.zeros(len(found), np.int64)
                 if len(ranked):
-                    at = np.minimum(np.searchsorted(ranked, found >> bits), len(ranked) - 1)
-                    ranks = np.where(ranked[at] == found >> bits, by_group[at] + 1, 0)
+                    at = np.minimum(np.searchsorted(ranked, found), len(ranked) - 1)
+                    ranks = np.where(ranked[at] == found, by_shingle[at] + 1, 0)
                 length = len(found) - -(-percent * len(found) // 100) + 1
                 chosen = found[np.lexsort((found, ranks))][:length]
                 parts.append((np.full(len(chosen), key), np.full(len(chosen), len(found)), chosen.view(np.int64), np.arange(len(chosen))))
@@ -171,14 +186,13 @@ def similar_components(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     sets = checkpointed(shingle_sets(documents, size))
-    total = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     filled = sets.where("n_shingles > 0")
     kinds = checkpointed(filled.groupBy("digest").agg(F.min("doc_id").alias("kind")))
     single = filled.join(kinds, "digest").where("doc_id = kind").dropDuplicates(["doc_id"]).select("doc_id", "sketch")
     single = checkpointed(single)
     texts = documents.dropDuplicates(["doc_id"]) if documents.count() > sets.select("doc_id").distinct().count() else documents
 
-    prefixes = _prefixes(documents, _frequent(documents, size, total), size, percent).join(single.select("doc_id"), "doc_id", "left_semi")
+    prefixes = _prefixes(documents, _frequent(documents, size), size, percent).join(single.select("doc_id"), "doc_id", "left_semi")
     prefixes = checkpointed(prefixes)
     shared = prefixes.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1").select("shingle")
     prefixes = checkpointed(prefixes.join(shared, "shingle", "left_semi"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 
+import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,16 @@ def alphanumeric_words(text: str | None) -> list[bytes]:
     return encode(text).translate(_ALPHANUMERIC).split()
 
 
+class WordHashes(dict):
+    """64-bit hashes of words, remembered while there are not too many."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 100_000:
+            self.clear()
+        value = self[word] = xxhash.xxh64_intdigest(word)
+        return value
+
+
 def text_remainder(key: str, modulus: int):
     """crc32 of a key written as text, modulo `modulus`: a stable fold number per document."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % modulus

@@ -17,8 +17,13 @@ Ids are unsigned little-endian integers of `id_bytes` bytes each.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-from collections.abc import Iterator
+import re
+import sys
+import unicodedata
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -36,8 +41,11 @@ SAMPLE_DOCUMENTS, SAMPLE_CHARS = 2_000, 20_000
 DICTIONARY_BYTES = 64_000
 BLOCK_BYTES = 1_000_000
 LEVEL = 3
-# Ids of words up to this many bytes are remembered, for so many words.
-_WORD_BYTES, _WORDS = 40, 200_000
+WIDE = re.compile("[\U00010000-\U0010ffff]").search
+# Ids of pieces of up to so many characters are remembered, for so many pieces.
+PIECE_CHARS, PIECES = 40, 400_000
+# White space as tokenizer patterns understand it, for use in a character class.
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 _BLOCK = pa.schema([
     ("part", pa.int32()), ("start", pa.int64()), ("first_id", pa.int64()), ("last_id", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
@@ -51,27 +59,70 @@ def load_vocabulary(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text(encoding="utf-8")
 
 
-class WordEncoder(dict):
-    """Serialized ids of words. Needs a vocabulary whose tokens never span white space."""
+def _category(first: str, last: int) -> str:
+    """The characters up to `last` whose Unicode category begins with a letter, as ranges for a pattern."""
+    held = np.array([unicodedata.category(chr(c))[0] == first for c in range(last + 1)])
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], held, [False]]))).reshape(-1, 2)
+    return "".join(f"{re.escape(chr(start))}-{re.escape(chr(end - 1))}" for start, end in edges)
+
+
+def _splitter(pattern: str, last: int) -> Callable[[str], list[str]]:
+    """Finds the pieces of a text whose characters go up to `last`."""
+    for name, characters in ((r"\p{L}", _category("L", last)), (r"\p{N}", _category("N", last)), (r"\s", WHITE_SPACE)):
+        pattern = pattern.replace(name, characters)
+    return re.compile(pattern).findall
+
+
+class PieceEncoder(dict):
+    """Serialized ids of texts, as the tokenizer gives them.
+
+    The tokenizer's own way through a text costs far more than looking its pieces up. So texts
+    are normalised and split here, as the vocabulary file says, and only new pieces go to the
+    tokenizer. That is done for vocabularies that compose characters, lower-case them and split
+    by one pattern; texts of others, and texts that hold a special token, take the tokenizer's way.
+    """
 
     def __init__(self, vocabulary: str, end_id: int):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.model = self.tokenizer.model
+        self.special = re.compile("|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)").search
+        steps = [(json.loads(vocabulary)[name] or {}).get(f"{name.replace('_', '')}s", []) for name in ("normalizer", "pre_tokenizer")]
+        self.known = [[step["type"] for step in some] for some in steps] == [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]]
+        if self.known:
+            pattern = steps[1][0]["pattern"]["Regex"]
+            self.pattern, self.split = pattern, _splitter(pattern, 0xFFFF)
         largest = max(end_id, self.tokenizer.get_vocab_size() - 1)
         self.kind = np.dtype("<u2" if largest < 1 << 16 else "<u4")
         self.end = np.array([end_id], self.kind).tobytes()
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, self.kind).tobytes()
-        if len(word) <= _WORD_BYTES:
-            if len(self) >= _WORDS:
+        codes, size = np.arange(self.tokenizer.get_vocab_size(), dtype=self.kind).tobytes(), self.kind.itemsize
+        self.codes = [codes[i : i + size] for i in range(0, len(codes), size)]
+
+    @cached_property
+    def split_wide(self) -> Callable[[str], list[str]]:
+        """For texts with characters beyond 16 bits, where Python's patterns are slower."""
+        return _splitter(self.pattern, sys.maxunicode)
+
+    def _serialized(self, ids: list[int]) -> bytes:
+        return b"".join([self.codes[i] for i in ids])
+
+    def __missing__(self, piece: str) -> bytes:
+        letters = piece if piece.isascii() and piece.isprintable() else self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)[0][0]
+        ids = self._serialized([token.id for token in self.model.tokenize(letters)])
+        if len(piece) <= PIECE_CHARS:
+            if len(self) >= PIECES:
                 self.clear()
-            self[word] = ids
+            self[piece] = ids
         return ids
 
-    def encode(self, text: bytes) -> bytes:
+    def encode(self, text: str) -> bytes:
         """The ids of a whole text and the end id."""
-        return b"".join(map(self.__getitem__, text.split())) + self.end
+        if not self.known or self.special(text):
+            return self._serialized(self.tokenizer.encode(text, add_special_tokens=False).ids) + self.end
+        # The tokenizer lower-cases each character alone, so a sigma does not depend on its place.
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        pieces = self.split_wide(text) if WIDE(text) else self.split(text)
+        return b"".join(map(self.__getitem__, pieces)) + self.end
 
 
 def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
@@ -85,9 +136,9 @@ def train_dictionary(documents: DataFrame, vocabulary: str, end_id: int) -> byte
     """
     ids = documents.where(F.length("text").between(1, SAMPLE_CHARS)).select("doc_id")
     chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).distinct()
-    texts = documents.where(F.length("text").between(1, SAMPLE_CHARS)).join(F.broadcast(chosen), "doc_id").select(F.col("text").cast("binary").alias("text"))
-    encoder = WordEncoder(vocabulary, end_id)
-    samples = sorted(encoder.encode(bytes(row["text"])) for row in texts.orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).collect())
+    texts = documents.where(F.length("text").between(1, SAMPLE_CHARS)).join(F.broadcast(chosen), "doc_id").select("text")
+    encoder = PieceEncoder(vocabulary, end_id)
+    samples = sorted(encoder.encode(row["text"]) for row in texts.orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).collect())
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
@@ -109,7 +160,7 @@ def write_archive(documents: DataFrame, folder: str, vocabulary: str, end_id: in
     shared = spark.sparkContext.broadcast((vocabulary, dictionary))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value[0], end_id)
+        encoder = PieceEncoder(shared.value[0], end_id)
         compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(shared.value[1]))
         part, start, size, keys, counts, frames = 0, 0, 0, [], [], []
 
@@ -134,7 +185,7 @@ def write_archive(documents: DataFrame, folder: str, vocabulary: str, end_id: in
 
     order = [F.col("doc_id"), F.xxhash64("text")]
     ordered = documents.repartitionByRange(*order).sortWithinPartitions(*order)
-    rows = ordered.select(F.spark_partition_id().alias("part"), "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    rows = ordered.select(F.spark_partition_id().alias("part"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows.mapInArrow(pack, _BLOCK_DDL).write.parquet(f"{folder}/blocks")
     written = spark.read.schema(_BLOCK_DDL).parquet(f"{folder}/blocks")
     # One row for each part, so there are no more of them than tasks.

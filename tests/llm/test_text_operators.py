@@ -46,6 +46,30 @@ def test_components_equal_brute_force(spark, texts, size, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {k: (len(sets[k]), label[k]) for k in sets}
 
 
+def test_copies_of_one_original_that_differ_from_each_other(spark):
+    """Every copy has edits of its own, so that it is near the original but not near other copies."""
+    rng = random.Random(9)
+    original = _words(rng, 200)
+    rows = [(0, " ".join(original), "s")]
+    for i in range(1, 40):
+        words = list(original)
+        for _ in range(5):
+            words[rng.randrange(200)] = f"edit{rng.random()}"
+        rows.append((i, " ".join(words), "s"))
+    # A passage that many unlike documents share links none of them.
+    shared = " ".join(original[:60])
+    rows += [(100 + i, " ".join([shared, *_words(rng, 200)]), "s") for i in range(40)]
+    sets = {key: _shingles(text, 3) for key, text, _ in rows}
+    near = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    assert {b for a, b in near if a == 0} and len([pair for pair in near if pair[0]]) < 200
+    label = {key: key for key in sets}
+    for _ in sets:
+        for a, b in near:
+            label[a] = label[b] = min(label[a], label[b])
+    got = similarity_join.similar_components(spark.createDataFrame(rows, DOCS), 3, 85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == label
+
+
 def test_benchmark_hits_equal_brute_force(spark, texts):
     items = [(1, " ".join(texts[0][1].split()[3:16])), (2, "Two, WORDS"), (3, None), (4, "!"), (None, texts[4][1])]
     windows = {}
