@@ -112,7 +112,8 @@ def _frequent(texts: DataFrame, size: int) -> np.ndarray:
         least = row["p"]
     if least is None:
         return np.empty(0, np.uint64)
-    return counts.where(power >= least).toPandas().sort_values(["n", "shingle"])["shingle"].to_numpy(np.int64).view(np.uint64)
+    found, n = (column.to_numpy() for column in counts.where(power >= least).select("shingle", "n").toArrow().columns)
+    return found[np.lexsort((found, n))].view(np.uint64)
 
 
 def _prefixes(texts: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
