@@ -1,85 +1,36 @@
 """Continuous daily fleet usage from a stream of lead versions.
 
-Versions arrive in any order. A stateful step keyed by lead id keeps the lead's
-latest version by valid_from (in the checkpointed state store) and, when a newer
-one arrives, emits a retraction of the old rental window and an insertion of the
-new one. The changelog goes to a file sink; usage per car and day is the sum of
-the changelog over the days each window touches, and a day whose count drops to
-zero has no row.
+Versions arrive in any order. The stream keeps the rental window of every lead's latest
+version by valid_from as an aggregate in the checkpointed state store, and a batch
+writes the windows of the leads that it touched. What was last written for a lead
+replaces its earlier windows, so their days stop counting.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetstar import schemas as S
-from fleetstar.operators.lookup import match_all
-from fleetstar.operators.temporal import expand_days, valid_intervals
-from fleetstar.streaming.common import read_landing, run_available
-
-# Functions of this module run inside Python workers; ship them by value so workers
-# need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_VERSION = S.struct("id bigint, valid_from timestamp_ntz, plate string, rental_start timestamp_ntz, rental_end timestamp_ntz")
-_DELTA = S.struct("id bigint, plate string, rental_start timestamp_ntz, rental_end timestamp_ntz, delta int")
-_STATE = "valid_from timestamp_ntz, plate string, rental_start timestamp_ntz, rental_end timestamp_ntz"
-_COLS = ["plate", "rental_start", "rental_end"]
-
-
-def _latest_version(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    newest = rows.iloc[int(rows["valid_from"].to_numpy().argmax())]
-    old = state.get if state.exists else None
-    if old is not None and not newest["valid_from"] > pd.Timestamp(old[0]):
-        return
-    out = []
-    if old is not None:
-        out.append({"id": key[0], "plate": old[1], "rental_start": old[2], "rental_end": old[3], "delta": -1})
-    out.append({"id": key[0], **{c: newest[c] for c in _COLS}, "delta": 1})
-    state.update(tuple(None if pd.isna(v) else v for v in (newest["valid_from"], *[newest[c] for c in _COLS])))
-    yield pd.DataFrame(out, columns=_DELTA.fieldNames())
-
+from fleetstar.plans.warehouse import fleet_usage
+from fleetstar.streaming.common import read_landing, read_per_lead, run_per_lead
 
-def usage_changelog_stream(versions: DataFrame) -> DataFrame:
-    return versions.select(*_VERSION.fieldNames()).groupBy("id").applyInPandasWithState(
-        _latest_version, _DELTA, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
+_TABLE = "rental_windows"
+_WINDOW = S.struct("id bigint, plate string, rental_start timestamp_ntz, rental_end timestamp_ntz")
 
 
-def usage_from_changelog(changelog: DataFrame, cars: DataFrame) -> DataFrame:
-    """(usage_date, car_id, plate, rentals_cnt, is_rented) from the changelog and current cars."""
-    windows = valid_intervals(changelog).groupBy("id", "plate", "rental_start", "rental_end").agg(
-        F.sum("delta").alias("delta")
-    ).where(F.col("delta") != 0)
-    matched = match_all(windows, cars.where(F.col("plate").isNotNull()).select("id", "plate").withColumnRenamed("id", "_car"), "plate", "plate", {"_car": "car_id"})
-    days = expand_days(matched)
-    usage = days.groupBy("usage_date", "car_id", "plate").agg(F.sum("delta").cast("bigint").alias("rentals_cnt"))
-    return usage.where(F.col("rentals_cnt") > 0).withColumn("is_rented", F.lit(True))
+def latest_windows(versions: DataFrame) -> DataFrame:
+    """(id, plate, rental_start, rental_end) of every lead's latest version, from a stream or a table."""
+    window = F.struct("valid_from", *_WINDOW.fieldNames()[1:])
+    return versions.groupBy("id").agg(F.max(window).alias("_latest")).select("id", "_latest.*").drop("valid_from")
 
 
 def run_fleet_usage(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int | None = 1) -> None:
     """Process every lead-version file landed so far (available-now), then stop."""
-    versions = read_landing(spark, landing_dir, S.LEADS_HIST, files_per_batch)
-    query = (
-        usage_changelog_stream(versions)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/usage")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(f"{out_dir}/usage_changelog")
-    )
-    run_available(query)
+    run_per_lead(latest_windows(read_landing(spark, landing_dir, S.LEADS_HIST, files_per_batch)), out_dir, _TABLE)
 
 
 def read_usage(spark: SparkSession, out_dir: str, cars: DataFrame) -> DataFrame:
-    changelog = spark.read.schema(_DELTA).parquet(f"{out_dir}/usage_changelog")
-    return usage_from_changelog(changelog, cars)
+    """(usage_date, car_id, plate, rentals_cnt, is_rented) of the windows as of the last batch and current cars."""
+    windows = read_per_lead(spark, out_dir, _TABLE, _WINDOW).withColumn("is_current", F.lit(True))
+    return fleet_usage(windows, cars).withColumn("is_rented", F.lit(True))

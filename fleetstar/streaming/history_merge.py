@@ -20,7 +20,7 @@ from fleetstar.plans.decode import decode_leads
 from fleetstar.plans.history import HISTORY_PARTITIONING, merge_history, run_ts_for
 from fleetstar.plans.staging import stage_first_seen
 from fleetstar.sources.tables import TableStore
-from fleetstar.streaming.common import read_landing, run_available
+from fleetstar.streaming.common import batch_version, read_landing, run_available
 
 _BUFFER = "buffered_records"
 _HISTORY = "ods_leads_hist"
@@ -39,10 +39,14 @@ class StreamingHistory:
         return sorted(dt.date.fromisoformat(r["version"][4:]) for r in recs if r["version"].startswith("day-"))
 
     def buffered(self) -> DataFrame | None:
+        """Records of days that are not merged yet, or None before the first record."""
         paths = [r["path"] for r in self.store.records(_BUFFER) if r["row_count"] > 0]
         if not paths:
             return None
-        return self.spark.read.parquet(*paths)
+        # Days arrive in order, so the files' own statistics let the scan pass over merged days.
+        days = self.merged_days()
+        rows = self.spark.read.parquet(*paths)
+        return rows.where(F.col("extract_date") > F.lit(days[-1])) if days else rows
 
     def history(self) -> DataFrame:
         days = self.merged_days()
@@ -52,7 +56,7 @@ class StreamingHistory:
 
     # -- steps
     def buffer_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.write(batch, f"batch-{batch_id:012d}", _BUFFER)
+        self.store.write(batch, batch_version(batch_id), _BUFFER)
 
     def merge_complete_days(self, through: dt.date | None = None) -> None:
         """Merge every buffered day that is complete: earlier than the latest day seen,

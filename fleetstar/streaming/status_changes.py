@@ -1,102 +1,55 @@
 """Continuous status changes from lead versions that may arrive out of order.
 
-A stateful step keyed by lead id keeps the lead's known versions (valid_from and
-status) in the checkpointed state store. When versions arrive, the lead's
-transitions are recomputed; rows that a late version made wrong are retracted and
-new rows inserted, as a changelog in a file sink. The current set of changes is
-the changelog summed per row.
+The stream keeps every lead's known versions (valid_from and status) as an aggregate in
+the checkpointed state store. A batch writes the changes of the leads that it touched
+anew, so a late version also mends the rows that it made wrong. The current set of
+changes is what was last written for each lead.
 """
 
 from __future__ import annotations
 
-import sys
-
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from fleetstar import schemas as S
-from fleetstar.streaming.common import read_landing, run_available
-
-# Functions of this module run inside Python workers; ship them by value so workers
-# need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_CHANGE = S.struct(
-    "lead_id bigint, change_ts timestamp_ntz, from_status_id bigint, to_status_id bigint, dwell_seconds bigint, op int"
-)
-
-
-def _transitions(versions: list[tuple[int, int | None]]) -> set[tuple]:
-    """Status changes of one lead's versions [(valid_from micros, status)]."""
-    out = set()
-    ordered = sorted(versions)
-    for (prev_ts, prev_status), (ts, status) in zip(ordered, ordered[1:]):
-        if prev_status is not None and status != prev_status:
-            micros = ts - prev_ts
-            out.add((ts, prev_status, status, (micros + 500_000) // 1_000_000))
-    return out
-
+from fleetstar.functions import rounded_seconds_between
+from fleetstar.streaming.common import read_landing, read_per_lead, run_per_lead
 
-def _micros(ts: pd.Timestamp) -> int:
-    return int(ts.value // 1000)
+_TABLE = "status_changes"
+_CHANGE = T.ArrayType(S.struct("change_ts timestamp_ntz, from_status_id bigint, to_status_id bigint, dwell_seconds bigint"))
+_CHANGES = S.struct("id bigint").add("changes", _CHANGE)
 
 
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    known = {tuple(v) for v in json.loads(state.get[0])} if state.exists else set()
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    arrived = {
-        (_micros(ts), None if pd.isna(st) else int(st)) for ts, st in zip(rows["valid_from"], rows["status_id"])
-    }
-    merged = known | arrived
-    if merged == known:
-        return
-    before, after = _transitions(list(known)), _transitions(list(merged))
-    state.update((json.dumps(sorted(merged, key=lambda v: v[0])),))
-    out = [(r, -1) for r in before - after] + [(r, 1) for r in after - before]
-    if out:
-        yield pd.DataFrame(
-            {
-                "lead_id": [key[0]] * len(out),
-                "change_ts": [pd.Timestamp(r[0] * 1000) for r, _ in out],
-                "from_status_id": [r[1] for r, _ in out],
-                "to_status_id": [r[2] for r, _ in out],
-                "dwell_seconds": [r[3] for r, _ in out],
-                "op": [op for _, op in out],
-            }
-        ).astype({"from_status_id": "Int64", "to_status_id": "Int64", "dwell_seconds": "int64", "op": "int32"})
+def _changes(versions: Column) -> Column:
+    """Changes between neighbours of an array of versions, as `temporal.transitions` defines them."""
+    ordered = F.sort_array(versions)
 
+    def change(version: Column, place: Column) -> Column:
+        before = F.get(ordered, place)
+        return F.struct(
+            version["valid_from"].alias("change_ts"),
+            before["status_id"].alias("from_status_id"),
+            version["status_id"].alias("to_status_id"),
+            rounded_seconds_between(before["valid_from"], version["valid_from"]).alias("dwell_seconds"),
+        )
 
-def status_changelog_stream(versions: DataFrame) -> DataFrame:
-    return versions.select("id", "valid_from", "status_id").groupBy("id").applyInPandasWithState(
-        _update, _CHANGE, "versions string", "append", GroupStateTimeout.NoTimeout
-    )
+    pairs = F.transform(F.slice(ordered, F.lit(2), F.size(ordered)), change)
+    return F.filter(pairs, lambda c: c["from_status_id"].isNotNull() & ~c["from_status_id"].eqNullSafe(c["to_status_id"]))
 
 
-def changes_from_changelog(changelog: DataFrame) -> DataFrame:
-    keys = ["lead_id", "change_ts", "from_status_id", "to_status_id", "dwell_seconds"]
-    return changelog.groupBy(*keys).agg(F.sum("op").alias("_n")).where(F.col("_n") > 0).select(*keys)
+def changes_by_lead(versions: DataFrame) -> DataFrame:
+    """(id, changes) of every lead, from a stream or a table of lead versions."""
+    known = versions.groupBy("id").agg(F.collect_set(F.struct("valid_from", "status_id")).alias("versions"))
+    return known.select("id", _changes(F.col("versions")).cast(_CHANGE).alias("changes"))
 
 
 def run_status_changes(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int | None = 1) -> None:
     """Process every lead-version file landed so far (available-now), then stop."""
-    versions = read_landing(spark, landing_dir, S.LEADS_HIST, files_per_batch)
-    query = (
-        status_changelog_stream(versions)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/changes")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(f"{out_dir}/status_changelog")
-    )
-    run_available(query)
+    run_per_lead(changes_by_lead(read_landing(spark, landing_dir, S.LEADS_HIST, files_per_batch)), out_dir, _TABLE)
 
 
 def read_changes(spark: SparkSession, out_dir: str) -> DataFrame:
-    return changes_from_changelog(spark.read.schema(_CHANGE).parquet(f"{out_dir}/status_changelog"))
+    """(lead_id, change_ts, from_status_id, to_status_id, dwell_seconds) as of the last batch."""
+    leads = read_per_lead(spark, out_dir, _TABLE, _CHANGES)
+    return leads.select(F.col("id").alias("lead_id"), F.explode("changes").alias("_change")).select("lead_id", "_change.*")

@@ -56,6 +56,9 @@ def test_stream_staging_survives_restart_and_redelivery(spark):
     batch = stage_first_seen(decode_leads(records(spark, day1 + day2)).withColumn("landing_seq", F.lit(0)), "leads")
     assert Counter(got.collect()) == Counter(batch.collect())
     assert {r.id: r.name for r in got.collect()} == {1: "a", 2: "b fixed"}
+    # The record of lead 2 that was rejected on the first day arrived twice and is listed once.
+    rejected = lead_staging.read_quarantined(spark, f"{root}/out").collect()
+    assert sorted((r.extract_date, r.id, r.reasons) for r in rejected) == [(D1, 2, ["status_id"]), (D2, 4, ["rental_start"])]
 
 
 def _versions(spark, rows):
@@ -77,6 +80,9 @@ VERSIONS = [
     (1, ts("2025-08-02"), 150, "A1", ts("2025-08-15 10:00"), ts("2025-08-16 10:00")),
     (2, ts("2025-08-01"), 100, "A1", ts("2025-08-20 12:00"), ts("2025-08-22 00:00")),
     (2, ts("2025-08-05"), None, "B2", ts("2025-08-20 12:00"), ts("2025-08-22 00:00")),
+    # Beyond what a double holds exactly, next to a missing status.
+    (2, ts("2025-08-06"), 2**53 + 1, "B2", ts("2025-08-20 12:00"), ts("2025-08-22 00:00")),
+    (2, ts("2025-08-07"), 2**53 + 3, "B2", ts("2025-08-20 12:00"), ts("2025-08-22 00:00")),
     (3, ts("2025-08-01"), 100, "", ts("2025-08-01 00:00"), ts("2025-08-01 05:00")),
 ]
 
@@ -84,7 +90,7 @@ VERSIONS = [
 def test_stream_status_changes_correct_late_versions(spark):
     root = tempfile.mkdtemp(prefix="stream-changes-")
     first = [VERSIONS[i] for i in (0, 1, 3)]
-    late = [VERSIONS[i] for i in (2, 4, 5)]
+    late = [VERSIONS[i] for i in (2, 4, 5, 6, 7)]
     land(_versions(spark, first), f"{root}/landing/a")
     status_changes.run_status_changes(spark, f"{root}/landing", f"{root}/out")
     land(_versions(spark, late), f"{root}/landing/b")
@@ -103,12 +109,12 @@ def test_stream_fleet_usage_retracts_old_days(spark):
          (30, None, None, None, "", None, None, ts("2025-07-01"), None, True, ts("2025-07-01"))],
         S.CARS_HIST,
     )
-    land(_versions(spark, [VERSIONS[i] for i in (1, 3, 5)]), f"{root}/landing/a")
+    land(_versions(spark, [VERSIONS[i] for i in (1, 3, 7)]), f"{root}/landing/a")
     usage_stream.run_fleet_usage(spark, f"{root}/landing", f"{root}/out")
-    land(_versions(spark, [VERSIONS[i] for i in (0, 2, 4)]), f"{root}/landing/b")
+    land(_versions(spark, [VERSIONS[i] for i in (0, 2, 4, 5, 6)]), f"{root}/landing/b")
     usage_stream.run_fleet_usage(spark, f"{root}/landing", f"{root}/out")
     got = usage_stream.read_usage(spark, f"{root}/out", cars)
-    latest = _versions(spark, [VERSIONS[i] for i in (1, 4, 5)]).withColumn("is_current", F.lit(True))
+    latest = _versions(spark, [VERSIONS[i] for i in (1, 6, 7)]).withColumn("is_current", F.lit(True))
     want = fleet_usage(latest, cars)
     assert Counter((r.usage_date, r.car_id, r.plate, r.rentals_cnt) for r in got.collect()) == Counter(
         (r.usage_date, r.car_id, r.plate, r.rentals_cnt) for r in want.collect()
