@@ -84,7 +84,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
 
     New columns: n_words, n_hit (words inside any occurrence), items (sorted ids of the
     items found) and contaminated. Null and empty texts have no words and no hits; an
-    empty benchmark hits nothing. Rows and other columns stay as they are.
+    empty benchmark hits nothing. Rows and other columns stay as they are; columns with the
+    names of the new ones are replaced.
     """
     windows = checkpointed(benchmark_windows(benchmark, window))
     blocks = max(1, -(-windows.count() // windows_per_block))
@@ -116,7 +117,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
         if block + 1 < blocks:
             found = checkpointed(found)
 
-    return found.select(*documents.columns, "_found.n_words", "_found.n_hit", "_found.items").withColumn("contaminated", F.col("n_hit") > 0)
+    columns = {name: F.col(f"_found.{name}") for name in ("n_words", "n_hit", "items")}
+    return found.withColumns(columns | {"contaminated": F.col("_found.n_hit") > 0}).drop("_found")
 
 
 def _covered(spans) -> int:
@@ -130,7 +132,9 @@ def _covered(spans) -> int:
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark window, with their own columns."""
-    return find_benchmark_passages(documents.select("*"), benchmark).where(~F.col("contaminated")).select(*documents.columns)
+    # Numbered names can't clash with those of the new columns.
+    rows = documents.toDF(*[name if name == "text" else f"own_{i}" for i, name in enumerate(documents.columns)])
+    return find_benchmark_passages(rows, benchmark).where(~F.col("contaminated")).select(*rows.columns).toDF(*documents.columns)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

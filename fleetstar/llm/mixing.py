@@ -137,9 +137,10 @@ def mix_sources(documents: DataFrame, weights: list[float], seed: int = 7, most_
 
 def repeat_documents(documents: DataFrame, weights: list[float], seed: int = 7) -> DataFrame:
     """The mixed documents themselves, each row as often as the mix takes it."""
-    copies = mix_sources(documents, weights, seed).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies").distinct()
-    taken = documents.join(copies, documents["doc_id"].eqNullSafe(copies["_id"]))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*documents.columns)
+    copies = mix_sources(documents, weights, seed).where("copies > 0").select(F.col("doc_id").alias("id"), "copies").distinct()
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    taken = rows.join(copies, rows["doc_id"].eqNullSafe(copies["id"]))
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

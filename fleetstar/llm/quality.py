@@ -16,10 +16,10 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import FMClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstar.llm.text import encode, read_table, ship_by_value, text_remainder
+from fleetstar.llm.text import encode, read_table, sampled, ship_by_value, text_remainder
 from fleetstar.session import checkpointed
 
 # Labelled texts that the machine is fitted on, at most.
@@ -63,9 +63,11 @@ class FactorisationMachine:
     factors: np.ndarray
     metadata: tuple[str, ...] = ()
 
-    def probability(self, x: np.ndarray) -> np.ndarray:
-        pairs = 0.5 * (np.square(x @ self.factors) - np.square(x) @ np.square(self.factors)).sum(axis=1)
-        return 1 / (1 + np.exp(-np.clip(self.intercept + x @ self.weights + pairs, -30, 30)))
+
+def probability(x: np.ndarray, intercept: float, weights: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Probability of label 1 for every row of features."""
+    pairs = 0.5 * (np.square(x @ factors) - np.square(x) @ np.square(factors)).sum(axis=1)
+    return 1 / (1 + np.exp(-np.clip(intercept + x @ weights + pairs, -30, 30)))
 
 
 def _inputs(metadata: tuple[str, ...]):
@@ -77,8 +79,8 @@ def fit_quality(labelled: DataFrame, metadata: tuple[str, ...] = (), training_te
     """Fits the machine on rows of text and quality (0 or 1).
 
     `metadata` names numeric columns to use as further features. About `training_texts`
-    rows are used at most, picked by a hash of the text so that reruns agree. Rows without
-    a label are left out. Without rows of both labels, every text gets the share of label 1.
+    rows are used at most, picked by a hash of the text and, if there is one, doc_id, so that
+    reruns agree and copies are picked one by one. Rows without a label are left out. Without rows of both labels, every text gets the share of label 1.
     """
     rows = labelled.where(F.col("quality").isNotNull())
     totals = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.col("quality").cast("double")), F.lit(0.0)).alias("good")).first()
@@ -86,8 +88,7 @@ def fit_quality(labelled: DataFrame, metadata: tuple[str, ...] = (), training_te
     if not 0 < totals["good"] < totals["n"]:
         share = (totals["good"] + 0.5) / (totals["n"] + 1)
         return FactorisationMachine(float(np.log(share / (1 - share))), np.zeros(size), np.zeros((size, 1)), metadata)
-    share = min(1.0, training_texts / totals["n"])
-    rows = rows.where(F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1_000_000)) < share * 1_000_000)
+    rows = sampled(rows, training_texts)
 
     @F.pandas_udf("array<float>")
     def features(texts: pd.Series, extra: pd.DataFrame) -> pd.Series:
@@ -98,21 +99,27 @@ def fit_quality(labelled: DataFrame, metadata: tuple[str, ...] = (), training_te
     return FactorisationMachine(model.intercept, model.linear.toArray(), model.factors.toArray(), metadata)
 
 
-def score_quality(documents: DataFrame, machine: FactorisationMachine) -> DataFrame:
-    """Adds quality_score (0 to 1) to every document; null and empty texts get the score of no words."""
-    shared = documents.sparkSession.sparkContext.broadcast(machine)
+def quality_of(documents: DataFrame, machine: FactorisationMachine) -> Column:
+    """Probability (0 to 1) that a document is good; null and empty texts get that of no words."""
+    # Plain values only: workers need no copy of the class.
+    shared = documents.sparkSession.sparkContext.broadcast((machine.intercept, machine.weights, machine.factors))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.Series]:
         for texts, extra in batches:
-            yield pd.Series(shared.value.probability(describe(texts, extra)), dtype="float64")
+            yield pd.Series(probability(describe(texts, extra), *shared.value), dtype="float64")
+
+    return score(*_inputs(machine.metadata))
 
-    return documents.withColumn("quality_score", score(*_inputs(machine.metadata)))
+
+def score_quality(documents: DataFrame, machine: FactorisationMachine) -> DataFrame:
+    """Adds quality_score to every document, in place of a column of that name."""
+    return documents.withColumn("quality_score", quality_of(documents, machine))
 
 
 def keep_good_documents(documents: DataFrame, machine: FactorisationMachine, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents whose quality score reaches the threshold."""
-    return score_quality(documents, machine).where(F.col("quality_score") >= threshold).select(*documents.columns)
+    """The documents whose quality score reaches the threshold, with their own columns."""
+    return documents.where(quality_of(documents, machine) >= threshold)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

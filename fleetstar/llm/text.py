@@ -59,6 +59,13 @@ def text_remainder(key: str, modulus: int):
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % modulus
 
 
+def sampled(labelled: DataFrame, most_rows: int) -> DataFrame:
+    """About `most_rows` rows at most, the same in every run, picked by their text and, if there is one, doc_id."""
+    share = min(1.0, most_rows / max(1, labelled.count()))
+    key = [F.col(name) for name in ("text", "doc_id") if name in labelled.columns]
+    return labelled.where(F.pmod(F.xxhash64(*key), F.lit(1_000_000)) < share * 1_000_000)
+
+
 def small_side(table: DataFrame, most_rows: int = 20_000) -> DataFrame:
     """`table` marked for broadcast if it has at most `most_rows` rows, else as it is, for a shuffled join."""
     return F.broadcast(table) if table.limit(most_rows + 1).count() <= most_rows else table

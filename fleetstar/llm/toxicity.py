@@ -11,21 +11,20 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstar.llm.text import read_table, ship_by_value, text_remainder
+from fleetstar.llm.text import read_table, sampled, ship_by_value, text_remainder
 from fleetstar.session import checkpointed
 
-# Most labelled texts that the lexicon is learned from, and most entries it may have.
+# Most labelled texts that the lexicon is learned from.
 TRAINING_TEXTS = 20_000
-LEXICON_ENTRIES = 20_000
 SHORTEST, LONGEST = 4, 12
 # A lexicon entry occurs in at least so many toxic texts and is so many times likelier there.
 LEAST_TEXTS, LEAST_RATIO = 5, 8.0
@@ -38,7 +37,6 @@ SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@":
 JOINERS = {0x200B: None, 0x200C: None, 0x200D: None, 0x2060: None, 0xFEFF: None, 0xAD: None}
 
 
-@lru_cache(maxsize=200_000)
 def fold_word(word: str) -> str:
     """A word without accents, look-alike letters, surrounding signs and digits for letters."""
     plain = unicodedata.normalize("NFKD", word.translate(JOINERS)).lower()
@@ -49,11 +47,19 @@ def fold_word(word: str) -> str:
     return "".join(c for c in letters if c.isalnum())
 
 
-def fold(text: str | None) -> list[str]:
-    """Folded words of a whole text; null has none. Letters set apart one by one form one word."""
+def remembering() -> Callable[[str], str]:
+    """`fold_word` with a memory of frequent words; made inside a task, as it can't be sent to one."""
+    return lru_cache(maxsize=200_000)(fold_word)
+
+
+def fold(text: str | None, fold_short: Callable[[str], str] = fold_word) -> list[str]:
+    """Folded words of a whole text; null has none. Letters set apart one by one form one word.
+
+    `fold_short` folds words of ordinary length and may remember them.
+    """
     words, apart = [], ""
     for raw in text.split() if isinstance(text, str) else ():
-        word = raw.lower() if raw.isascii() and raw.isalpha() else fold_word(raw) if len(raw) < 60 else fold_word.__wrapped__(raw)
+        word = raw.lower() if raw.isascii() and raw.isalpha() else fold_short(raw) if len(raw) < 60 else fold_word(raw)
         if len(word) == 1:
             apart += word
             continue
@@ -74,46 +80,52 @@ class Lexicon:
     slope: float = 2.0
     offset: float = -2.0
 
-    def matcher(self) -> ahocorasick.Automaton:
-        found = ahocorasick.Automaton()
-        for entry, weight in self.weights.items():
-            found.add_word(f" {entry}", (1, len(entry) + 1, weight))
-        for phrase in self.exceptions:
-            found.add_word(f" {phrase} ", (0, len(phrase) + 2, 0.0))
-        found.make_automaton()
-        return found
-
-    def density(self, words: list[str], matcher: ahocorasick.Automaton) -> float:
-        """Weight of the entries found, over the square root of the number of words.
-
-        An entry inside an exception phrase doesn't count; of the entries that begin
-        at one word only the longest does.
-        """
-        if not words or not self.weights:
-            return 0.0
-        best: dict[int, float] = {}
-        excused: list[tuple[int, int]] = []
-        for end, (counts, length, weight) in matcher.iter(f" {' '.join(words)} "):
-            start = end - length + 1
-            if counts:
-                best[start] = weight
-            else:
-                excused.append((start, end))
-        for start, end in excused:
-            for at in [at for at in best if start <= at < end]:
-                del best[at]
-        return sum(best.values()) / math.sqrt(len(words))
-
-    def probability(self, density: float) -> float:
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * density + self.offset))))
+
+def build_matcher(weights: dict[str, float], exceptions: frozenset[str]) -> ahocorasick.Automaton:
+    """Finds entries at the start of words, and exceptions as whole phrases, in folded words joined by blanks."""
+    found = ahocorasick.Automaton()
+    for entry, weight in weights.items():
+        found.add_word(f" {entry}", (1, len(entry) + 1, weight))
+    for phrase in exceptions:
+        found.add_word(f" {phrase} ", (0, len(phrase) + 2, 0.0))
+    found.make_automaton()
+    return found
+
+
+def density(words: list[str], matcher: ahocorasick.Automaton) -> float:
+    """Weight of the entries found, over the square root of the number of words.
+
+    An entry inside an exception phrase doesn't count; of the entries that begin
+    at one word only the longest does. Takes one pass over the matches.
+    """
+    if not words or not len(matcher):
+        return 0.0
+    best: dict[int, float] = {}
+    excused: list[tuple[int, int]] = []
+    for end, (counts, length, weight) in matcher.iter(f" {' '.join(words)} "):
+        start = end - length + 1
+        if counts:
+            best[start] = weight
+        else:
+            excused.append((start, end))
+    total, reach, passed = 0.0, -1, 0
+    excused.sort()
+    for at in sorted(best):
+        while passed < len(excused) and excused[passed][0] <= at:
+            reach = max(reach, excused[passed][1])
+            passed += 1
+        if at >= reach:
+            total += best[at]
+    return total / math.sqrt(len(words))
 
 
 def _beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """In how many toxic and clean texts of a batch each word beginning and, marked, each whole word occurs."""
+    folded = remembering()
     for batch in batches:
         counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
         for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-            words = {w for w in fold(text) if len(w) >= SHORTEST}
+            words = {w for w in fold(text, folded) if len(w) >= SHORTEST}
             counts[toxic].update({(w[:n], False) for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)})
             counts[toxic].update((w, True) for w in words)
         terms = counts[0].keys() | counts[1].keys()
@@ -123,60 +135,62 @@ def _beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def learn_lexicon(labelled: DataFrame, exceptions: frozenset[str] = frozenset(), training_texts: int = TRAINING_TEXTS) -> Lexicon:
     """Learns a lexicon from rows of text and toxic (0 or 1).
 
-    About `training_texts` rows are used at most, picked by a hash of the text so that
-    reruns agree. Rows without a label are left out. An entry's weight is its log odds ratio
+    About `training_texts` rows are used at most, picked by a hash of the text and, if there
+    is one, doc_id, so that reruns agree and copies are picked one by one. Rows without a label are left out. An entry's weight is its log odds ratio
     between toxic and clean texts. A beginning that adds nothing to a shorter one is left
     out. Whole words that start like an entry but are no likelier in toxic texts than in
     clean ones become exceptions, beside those given. Without toxic texts the lexicon is empty.
     """
-    rows = labelled.where(F.col("toxic").isNotNull()).select("text", F.col("toxic").cast("int").alias("toxic"))
-    share = min(1.0, training_texts / max(1, rows.count()))
-    rows = checkpointed(rows.where(F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1_000_000)) < share * 1_000_000))
+    rows = sampled(labelled.where(F.col("toxic").isNotNull()), training_texts)
+    rows = checkpointed(rows.select("text", F.col("toxic").cast("int").alias("toxic")))
     totals = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     toxic, clean = totals["toxic"], totals["n"] - totals["toxic"]
     counts = rows.mapInPandas(_beginnings, "term string, whole boolean, t long, c long").groupBy("term", "whole").agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
     ratio = ((F.col("t") + 0.5) / (toxic + 1)) / ((F.col("c") + 0.5) / (clean + 1))
     counts = checkpointed(counts.withColumn("ratio", ratio).where("t + c >= 3"))
     typical = counts.where(~F.col("whole") & (F.col("t") >= LEAST_TEXTS) & (F.col("ratio") >= LEAST_RATIO))
-    ranked = typical.orderBy(F.col("t").desc(), F.length("term"), "term").limit(LEXICON_ENTRIES).collect()
     weights: dict[str, float] = {}
-    texts: dict[str, int] = {}
-    for row in sorted(ranked, key=lambda r: (len(r["term"]), r["term"])):
+    for row in sorted(typical.select("term", "ratio").collect(), key=lambda r: (len(r["term"]), r["term"])):
         if not any(row["term"][:n] in weights for n in range(SHORTEST, len(row["term"]))):
-            weights[row["term"]], texts[row["term"]] = math.log(row["ratio"]), row["t"]
+            weights[row["term"]] = math.log(row["ratio"])
     starts = F.array(*[F.substring("term", 1, n) for n in range(SHORTEST, LONGEST + 1)])
     entries = rows.sparkSession.createDataFrame([(w,) for w in weights], "entry string")
     harmless = counts.where(F.col("whole") & (F.col("ratio") < 1)).select("term", F.explode(F.array_distinct(starts)).alias("entry")).join(entries, "entry", "left_semi")
-    learned = {r["term"] for r in harmless.select("term").distinct().orderBy("term").limit(LEXICON_ENTRIES).collect()}
+    learned = {r["term"] for r in harmless.select("term").distinct().collect()}
     lexicon = Lexicon(weights, frozenset(learned | exceptions))
     return _calibrated(lexicon, rows)
 
 
 def _calibrated(lexicon: Lexicon, rows: DataFrame) -> Lexicon:
     """Puts even odds half way between the densities usual in clean and in toxic texts."""
-    usual = _with_density(rows, lexicon).groupBy("toxic").agg(F.percentile_approx("_density", F.array(F.lit(0.05), F.lit(0.99))).alias("d"))
+    usual = rows.select("toxic", density_of(rows, lexicon).alias("density")).groupBy("toxic").agg(F.percentile_approx("density", F.array(F.lit(0.05), F.lit(0.99))).alias("d"))
     by_label = {r["toxic"]: r["d"] for r in usual.collect()}
     low, high = by_label.get(0, [0.0, 0.0])[1], by_label.get(1, [1.0, 1.0])[0]
     slope = 6 / max(high - low, 0.05)
     return Lexicon(lexicon.weights, lexicon.exceptions, slope, -slope * (low + high) / 2)
 
 
-def _with_density(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(lexicon)
+def density_of(documents: DataFrame, lexicon: Lexicon) -> Column:
+    """Density of lexicon entries in the column text."""
+    # Plain values only: workers need no copy of the class.
+    shared = documents.sparkSession.sparkContext.broadcast((lexicon.weights, lexicon.exceptions))
 
     @F.pandas_udf("double")
-    def density(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        matcher = shared.value.matcher()
+    def densities(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        matcher, folded = build_matcher(*shared.value), remembering()
         for texts in batches:
-            yield pd.Series([shared.value.density(fold(text), matcher) for text in texts], dtype="float64")
+            yield pd.Series([density(fold(text, folded), matcher) for text in texts], dtype="float64")
 
-    return documents.withColumn("_density", density("text"))
+    return densities("text")
 
 
 def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Adds toxicity (0 to 1) to every document; empty and null texts get the score of a text without matches."""
-    line = F.lit(lexicon.slope) * F.col("_density") + F.lit(lexicon.offset)
-    return _with_density(documents, lexicon).withColumn("toxicity", 1 / (1 + F.exp(-line))).drop("_density")
+    """Adds toxicity (0 to 1) to every document, in place of a column of that name.
+
+    Null and empty texts get the score of a text without matches.
+    """
+    line = F.lit(lexicon.slope) * density_of(documents, lexicon) + F.lit(lexicon.offset)
+    return documents.withColumn("toxicity", 1 / (1 + F.exp(-line)))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def apply_rules(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     for rule in sorted(rules, key=lambda r: len(r.host + r.path)):
         fits = ((F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")) & F.col("path").startswith(rule.path)
         fitting = F.when(fits, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))).otherwise(fitting)
-    return named.withColumn("_fit", fitting).select(*named.columns, "_fit.rule", "_fit.verdict")
+    return named.withColumn("_fit", fitting).withColumns({"rule": F.col("_fit.rule"), "verdict": F.col("_fit.verdict")}).drop("_fit")
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def propagate(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Adds host, path, rule and verdict to every page.
+    """Adds host, path, rule and verdict to every page, in place of columns of these names.
 
     The longest rule that fits decides. Elsewhere a page is blocked if its host's
     distrust exceeds its trust by more than MOST_DISTRUST. A host's seeds are the shares of its pages that rules allow and
