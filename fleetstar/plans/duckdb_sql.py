@@ -951,3 +951,54 @@ ALL.update(
         "backfill_lead_extract": REPLAY_EXTRACT_DAYS,
     }
 )
+
+RENTALS_FACT_HISTORY = """
+WITH leads AS (SELECT id, status_id, plate, license, valid_from AS f, LEAD(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS t FROM lead_history),
+  cars AS (SELECT id, plate AS k, valid_from AS f, LEAD(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS t FROM car_history),
+  clients AS (SELECT id, license AS k, valid_from AS f, LEAD(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS t FROM client_history),
+  moments AS (
+    SELECT id, f AS m FROM leads
+    UNION SELECT l.id, b.m FROM leads l JOIN (SELECT k, f AS m FROM cars UNION SELECT k, t FROM cars) b ON b.k = l.plate AND b.m > l.f AND (l.t IS NULL OR b.m < l.t)
+    UNION SELECT l.id, b.m FROM leads l JOIN (SELECT k, f AS m FROM clients UNION SELECT k, t FROM clients) b ON b.k = l.license AND b.m > l.f AND (l.t IS NULL OR b.m < l.t)),
+  states AS (
+    SELECT m.id, m.m, ROW(l.status_id, c.id, p.id) AS state, l.status_id, c.id AS car_id, p.id AS client_id
+    FROM moments m JOIN leads l ON l.id = m.id AND l.f <= m.m AND (l.t IS NULL OR m.m < l.t)
+    LEFT JOIN cars c ON c.k = l.plate AND c.k <> '' AND c.f <= m.m AND (c.t IS NULL OR m.m < c.t)
+    LEFT JOIN clients p ON p.k = l.license AND p.k <> '' AND p.f <= m.m AND (p.t IS NULL OR m.m < p.t)),
+  marked AS (
+    SELECT *, ROW_NUMBER() OVER w = 1 OR state IS DISTINCT FROM LAG(state) OVER w AS starts FROM states WINDOW w AS (PARTITION BY id ORDER BY m))
+SELECT id AS lead_id, m AS reported_from, LEAD(m) OVER (PARTITION BY id ORDER BY m) AS reported_to, status_id, car_id, client_id
+FROM marked WHERE starts
+"""
+
+
+def _newest(column: str) -> str:
+    filled = f"{column} IS NOT NULL" if column == "birth_date" else f"regexp_replace({column}, '[\\s\\p{{Z}}]', '', 'g') <> ''"
+    return f"(array_agg({column} ORDER BY valid_from DESC, id DESC) FILTER ({filled}))[1] AS {column}"
+
+
+MERGE_DUPLICATE_CLIENTS = (
+    "WITH persons AS (" + CLIENT_IDENTITY_CLUSTERS + f"""),
+  cards AS (SELECT c.*, p.cluster_id, regexp_replace(c.license, '[\\s\\p{{Z}}]', '', 'g') AS k FROM client_history c JOIN persons p ON p.client_id = c.id WHERE c.is_current),
+  rentals AS (
+    SELECT cluster_id, COUNT(DISTINCT l.id)::BIGINT AS n FROM cards c JOIN lead_history l ON l.is_current AND c.k <> '' AND regexp_replace(l.license, '[\\s\\p{{Z}}]', '', 'g') = c.k
+    GROUP BY cluster_id)
+SELECT cluster_id AS client_id, list_sort(list(DISTINCT id)) AS card_ids,
+       {', '.join(_newest(c) for c in ('gender', 'phone', 'email', 'nationality', 'birth_date', 'license', 'client_name'))},
+       COALESCE(ANY_VALUE(n), 0)::BIGINT AS rentals
+FROM cards LEFT JOIN rentals USING (cluster_id) GROUP BY cluster_id
+"""
+)
+
+RETIRE_DELETED_LEADS = f"""
+WITH {_CAR_DAYS},
+  export AS (SELECT * FROM lead_records WHERE extract_date = {_LAST_DAY}),
+  gone AS (
+    SELECT id FROM lead_history WHERE is_current AND id NOT IN (SELECT id FROM export WHERE pipeline_id = 9877710)
+    AND EXISTS (SELECT 1 FROM export WHERE pipeline_id = 9877710))
+SELECT id AS lead_id, CASE WHEN id IN (SELECT id FROM export) THEN 'moved' ELSE 'deleted' END AS reason,
+       (SELECT COUNT(*) FROM car_days d WHERE d.id = gone.id)::BIGINT AS usage_days
+FROM gone
+"""
+
+ALL.update({"rentals_fact_history": RENTALS_FACT_HISTORY, "merge_duplicate_clients": MERGE_DUPLICATE_CLIENTS, "retire_deleted_leads": RETIRE_DELETED_LEADS})

@@ -150,13 +150,12 @@ KNOWN_FIELDS = {
 
 
 def _unknown_entries(rows: DataFrame, entity: str) -> DataFrame:
-    entries = rows.select(
-        F.struct("extract_date", "page", "pos", "landing_seq").alias("_row"),
-        F.explode("custom_fields_values").alias("e"),
-    ).select("_row", F.col("e.field_id").alias("field_id"))
-    unknown = entries.where(~F.col("field_id").isin(KNOWN_FIELDS[entity]))
-    per_row = unknown.groupBy("field_id", "_row").agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.groupBy("field_id").agg(F.count(F.lit(1)).alias("records"), F.sum("_n").cast("bigint").alias("entries")).select(
+    known = KNOWN_FIELDS[entity]
+    unknown = F.filter(F.col("custom_fields_values.field_id"), lambda field: ~field.isin(known))
+    # Counted within each record, so that only sums per field are shuffled.
+    fields = F.transform(F.array_distinct("unknown"), lambda field: F.struct(field.alias("field_id"), F.size(F.filter("unknown", lambda other: other == field)).alias("n")))
+    found = rows.select(unknown.alias("unknown")).select(F.explode(fields).alias("found"))
+    return found.groupBy("found.field_id").agg(F.count(F.lit(1)).alias("records"), F.sum("found.n").alias("entries")).select(
         F.lit(entity).alias("entity"), "field_id", "records", "entries"
     )
 

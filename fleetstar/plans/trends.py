@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetstar import schemas as S
 from fleetstar.functions.columns import month_start, rounded_seconds_between
 from fleetstar.operators.lookup import lookup_inner, lookup_unique
-from fleetstar.operators.temporal import current_rows, expand_days, previous_version, valid_intervals
+from fleetstar.operators.temporal import current_rows, expand_days, lookup_over_time, merged_periods, previous_version, valid_intervals
 from fleetstar.plans.history import read_history
 from fleetstar.plans.quality import parsed_dailyrate
 from fleetstar.sources import tables
@@ -116,3 +116,19 @@ def stale_fleet_usage_days(spark: SparkSession, data_dir: str) -> DataFrame:
     stale = by_plate.where(~F.coalesce(F.col("current"), F.lit(False)))
     cars = current_rows(read_history(spark, data_dir, "cars"))
     return lookup_inner(stale, cars, "plate", "plate", {"id": "car_id"}).select("usage_date", "car_id", "plate", "leads", "last_supported_until")
+
+
+def rentals_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the rentals fact would have reported for each lead at any past moment.
+
+    One row per longest period in which a lead's status, car and client stay the same. Cars
+    and clients are those that held exactly the lead's plate and license at that moment; a
+    plate or license with several holders at one moment of a lead fails the job.
+    """
+    leads = read_history(spark, data_dir, "leads")
+    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
+    periods = leads.select(F.col("id").alias("lead_id"), "status_id", "plate", "license", F.col("valid_from").alias("since"), following.alias("until"))
+    periods = lookup_over_time(periods, read_history(spark, data_dir, "cars"), "plate", "car_id", what="car by plate")
+    periods = lookup_over_time(periods, read_history(spark, data_dir, "clients"), "license", "client_id", what="client by license")
+    merged = merged_periods(periods, "lead_id", ["status_id", "car_id", "client_id"])
+    return merged.select("lead_id", F.col("since").alias("reported_from"), F.col("until").alias("reported_to"), "status_id", "car_id", "client_id")

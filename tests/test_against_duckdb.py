@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetstar.plans import duckdb_sql, history, quality, refresh, reports, staging, trends, warehouse
+from fleetstar.plans import duckdb_sql, history, quality, refresh, reports, staging, trends, upkeep, warehouse
 from tests.compare import diff, duckdb_over, rows_of_duckdb, rows_of_spark
 
 JOBS = {
@@ -69,6 +69,9 @@ JOBS = {
     "fleet_revenue_by_month": trends.fleet_revenue_by_month,
     "client_retention_by_month": trends.client_retention_by_month,
     "stale_fleet_usage_days": trends.stale_fleet_usage_days,
+    "rentals_fact_history": trends.rentals_fact_history,
+    "merge_duplicate_clients": upkeep.merge_duplicate_clients,
+    "retire_deleted_leads": upkeep.retire_deleted_leads,
     "backfill_lead_extract": history.backfill_lead_extract,
     "daily_refresh": refresh.daily_refresh,
     "replay_extract_days": refresh.replay_extract_days,
