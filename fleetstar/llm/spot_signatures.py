@@ -1,8 +1,8 @@
 """Fingerprints documents by spot signatures, with DataFrame operations only.
 
-Very common words are anchors. The content words that follow an anchor, in chains of up to
-four, are the signatures of a text. Navigation and boilerplate hold few common words and so
-add little. The start of a text counts as an anchor, so texts without any have signatures too.
+Very common words are anchors. The content words right behind an anchor, up to four in a
+chain, are the signatures of a text. Navigation and boilerplate hold few common words and so
+add little. The start of a text counts as an anchor, so texts without any have a signature too.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def signatures(text: Column) -> Column:
     """Sorted distinct 32-bit hashes of a text's chains; none for null, empty and all-anchor texts."""
     anchored = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(sorted(set(ANCHORS)))})(?![\p{{L}}\p{{N}}])", "\u0001")
     word = r"[^\x01\s]+"
-    chains = F.regexp_extract_all(anchored, F.lit(rf"{word}(?:\s+{word}){{0,{CHAIN_WORDS - 1}}}"), F.lit(0))
+    chains = F.regexp_extract_all(anchored, F.lit(rf"(?:^|\x01)\s*({word}(?:\s+{word}){{0,{CHAIN_WORDS - 1}}})"), F.lit(1))
     return F.sort_array(F.array_distinct(F.transform(chains, lambda chain: F.hash(chain))))
 
 
