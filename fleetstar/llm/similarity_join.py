@@ -32,6 +32,8 @@ FREQUENT_SHINGLES = 400_000
 _LOT, _LARGE_LOT = 4_000_000, 500_000
 LEADER_ROUNDS = 2
 _SKETCH = 64
+# Bits that tell for ranges of hashes whether a set has an odd number of shingles there, 64 a column.
+_PARITY = ["p0", "p1", "p2", "p3"]
 
 
 _HASHES = WordHashes()
@@ -59,19 +61,25 @@ def _alike(common: Column | np.ndarray, a, b, percent: int):
 
 
 def shingle_sets(documents: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, the digest of the set, and a sketch: how many shingles fall in each of 64 ranges."""
+    """doc_id, n_shingles, the digest of the set, and two sketches of it.
 
-    @F.pandas_udf("struct<n:bigint,digest:string,sketch:binary>")
+    `sketch` holds how many shingles fall in each of 64 ranges, the parity columns whether
+    their number is odd in each of 256 ranges.
+    """
+    fields = "".join(f",{p}:bigint" for p in _PARITY)
+
+    @F.pandas_udf(f"struct<n:bigint,digest:string,sketch:binary{fields}>")
     def describe(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             found = shingles(text, size)
             sketch = np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=_SKETCH).astype(np.uint32)
-            rows.append((len(found), xxhash.xxh128_hexdigest(found.tobytes()), sketch.tobytes()))
-        return pd.DataFrame(rows, columns=["n", "digest", "sketch"])
+            odd = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=64 * len(_PARITY)) % 2
+            rows.append((len(found), xxhash.xxh128_hexdigest(found.tobytes()), sketch.tobytes(), *np.packbits(odd.astype(np.uint8)).view(np.int64)))
+        return pd.DataFrame(rows, columns=["n", "digest", "sketch", *_PARITY])
 
     made = documents.select("doc_id", describe("text").alias("_made"))
-    return made.select("doc_id", F.col("_made.n").alias("n_shingles"), "_made.digest", "_made.sketch")
+    return made.select("doc_id", F.col("_made.n").alias("n_shingles"), "_made.digest", "_made.sketch", *[f"_made.{p}" for p in _PARITY])
 
 
 def _frequent(texts: DataFrame, size: int) -> np.ndarray:
@@ -189,7 +197,7 @@ def similar_components(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     sets = checkpointed(shingle_sets(documents, size))
     filled = sets.where("n_shingles > 0")
     kinds = checkpointed(filled.groupBy("digest").agg(F.min("doc_id").alias("kind")))
-    single = filled.join(kinds, "digest").where("doc_id = kind").dropDuplicates(["doc_id"]).select("doc_id", "sketch")
+    single = filled.join(kinds, "digest").where("doc_id = kind").dropDuplicates(["doc_id"]).select("doc_id", "sketch", *_PARITY)
     single = checkpointed(single)
     texts = documents.dropDuplicates(["doc_id"]) if documents.count() > sets.select("doc_id").distinct().count() else documents
 
@@ -215,10 +223,10 @@ def similar_components(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
 
     rows = prefixes.join(labels, "doc_id")
     mixed = rows.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("shingle")
-    rows = checkpointed(rows.join(checkpointed(mixed), "shingle", "left_semi"))
-    left = rows.select("shingle", F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("at").alias("ata"), F.col("label").alias("la"))
-    right = rows.select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("at").alias("atb"), F.col("label").alias("lb"))
-    rest = _same_length(left.join(right, "shingle").where("la < lb"), percent)
+    rows = checkpointed(rows.join(checkpointed(mixed), "shingle", "left_semi").join(single.select("doc_id", *_PARITY), "doc_id"))
+    left = rows.select("shingle", F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("at").alias("ata"), F.col("label").alias("la"), *[F.col(p).alias(f"{p}a") for p in _PARITY])
+    right = rows.select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("at").alias("atb"), F.col("label").alias("lb"), *[F.col(p).alias(f"{p}b") for p in _PARITY])
+    rest = _same_parity(_same_length(left.join(right, "shingle").where("la < lb"), percent), percent)
     links = links.unionByName(_verified(_candidates(rest, percent), single, texts, size, percent))
     labels = _labels(single, links)
     members = kinds.join(labels, F.col("kind") == F.col("doc_id")).select("digest", "label")
@@ -230,6 +238,13 @@ def _same_length(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
 
 
+def _same_parity(pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may be similar by their parity bits: sets that differ in d bits differ in d members at least."""
+    differing = sum((F.bit_count(F.col(f"{p}a").bitwiseXOR(F.col(f"{p}b"))) for p in _PARITY), F.lit(0))
+    both = F.col("na") + F.col("nb")
+    return pairs.where(100 * (both - differing) >= percent * (both + differing))
+
+
 def _labels(single: DataFrame, links: DataFrame) -> DataFrame:
     found = connected_components(links, "a", "b").select(F.col("node").alias("doc_id"), "component")
     return checkpointed(single.select("doc_id").join(found, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("label")))
