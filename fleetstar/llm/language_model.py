@@ -5,8 +5,10 @@ before, or the two words before. A context is held if its next words, smoothed b
 next shorter context, explain the training text well enough better than the shorter one does.
 Without a context, a word's probability is its share of all words, one added to every count.
 
-A held context changes the logarithm of that probability by a step, and steps add up. So a
-tree too large for one task is used in parts, one after another, and their steps are summed.
+A held context changes the logarithm of that probability by a step, and steps add up. What
+decides about a context lies where its last word occurs. So occurrences are dealt by that word
+into parts; a task grows its part of the tree and scores the occurrences there at once, and
+the sums come back to the texts. The work grows with the texts, whatever the size of the tree.
 """
 
 from __future__ import annotations
@@ -28,13 +30,12 @@ LEAST_WORD, LEAST_NEXT = 16, 4
 LEAST_GAIN = 10.0
 # Taken off every count after a context and given to the shorter context.
 DISCOUNT = 0.75
-# Words with a number of their own, the most frequent ones; the others are counted by a join.
-NUMBERED_WORDS = 1_500_000
-# Contexts and next words that a task holds at a time.
-STATES_PER_PART = 2_000_000
-_BITS = 21
-_MASK = (1 << _BITS) - 1
-_BLOCK_WORDS = 1_000_000
+# Occurrences whose contexts a task grows and uses at a time. A word that fills more than one
+# _SHARES-th of that has its contexts in several parts.
+STATES_PER_PART, _SHARES = 1_000_000, 8
+_MASK = (1 << 32) - 1
+# Words that a task hashes, and deals to parts, at a time.
+_BLOCK_WORDS, _DEALT_WORDS = 300_000, 1_000_000
 _END = b"\n"
 _HASHES = WordHashes()
 
@@ -62,31 +63,15 @@ def _found(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
-def _sorted_columns(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Both columns of a table of bounded size, by the first."""
-    keys, values = (column.to_numpy() for column in table.toArrow().columns)
-    order = np.argsort(keys)
-    return keys[order], values[order]
+def _packed(numbers: np.ndarray) -> bytes:
+    """Rows of 32-bit numbers, equal bytes of each row together, which compresses small numbers well."""
+    rows = np.ascontiguousarray(np.atleast_2d(numbers), np.int32)
+    return rows.view(np.uint8).reshape(*rows.shape, 4).transpose(0, 2, 1).tobytes()
 
 
-def _numbers(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
-    """A number for every word that takes part in contexts, 0 for others; and that of the end."""
-    numbers = np.where(counts >= LEAST_WORD, np.arange(1, len(counts) + 1), 0)
-    at = _found(hashes, np.array([_HASHES[_END]], np.uint64).view(np.int64))[0]
-    return numbers, int(numbers[at]) if at >= 0 else 0
-
-
-def _grams(words: np.ndarray, starts: np.ndarray, numbers: np.ndarray, end: int) -> np.ndarray:
-    """For each word two keys: with the word before, and with the two before; 0 where one has no number.
-
-    A key holds the numbers of the words, the last one lowest. An end stands before a text.
-    """
-    own = np.where(words >= 0, numbers[words], 0) if len(numbers) else np.zeros(len(words), np.int64)
-    before = np.concatenate([[end], own[:-1]])
-    earlier = np.concatenate([[0, end], own[:-2]])[: len(own)]
-    earlier[starts] = 0
-    one = np.where((own > 0) & (before > 0), before << _BITS | own, 0)
-    return np.stack([one, np.where((one > 0) & (earlier > 0), earlier << 2 * _BITS | one, 0)])
+def _unpacked(packed: bytes, rows: int = 1) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(rows, 4, len(packed) // (4 * rows))
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int32)[:, :, 0]
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -102,70 +87,171 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def _split_words(words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The most frequent words, and the others. All words of about one count are on one side."""
-    power, room, least = F.floor(F.log2("n") * 8), NUMBERED_WORDS, math.inf
-    for row in sorted(words.groupBy(power.alias("p")).count().collect(), reverse=True):
-        room -= row["count"]
-        if room < 0:
-            break
-        least = row["p"]
-    return words.where(power >= F.lit(float(least))), words.where(power < F.lit(float(least)))
+    """The words that take part in contexts, and the others."""
+    return words.where(F.col("n") >= LEAST_WORD), words.where(F.col("n") < LEAST_WORD)
 
 
-def _steps(grams: DataFrame) -> DataFrame:
-    """Adds p, held and both steps to grams (context, n, total, shorter): what a context changes.
+class Vocabulary:
+    """Words that take part in contexts, numbered from 1 by falling count; 0 is any other word."""
 
-    `shorter` is the next word's probability after the shorter context. What the counts
-    after a context leave of its total goes to the shorter one.
-    """
-    sums = grams.groupBy("context").agg(F.first("total").alias("_total"), F.sum("n").alias("_n"), F.sum(F.col("n") - DISCOUNT).alias("_kept"))
-    left = sums.select("context", (F.col("_total") - F.col("_n")).alias("_others"), ((F.col("_total") - F.col("_kept")) / F.col("_total")).alias("left"))
-    rows = grams.join(left, "context").withColumn("p", (F.col("n") - DISCOUNT) / F.col("total") + F.col("left") * F.col("shorter"))
-    gain = F.sum(F.col("n") * F.log(F.col("p") / F.col("shorter"))) + F.first("_others") * F.log(F.first("left"))
-    held = rows.groupBy("context").agg((gain >= LEAST_GAIN).alias("held"))
-    return rows.join(held, "context").select("gram", "context", "p", "shorter", "held", F.log10(F.col("p") / F.col("shorter")).alias("step"), F.log10("left").alias("other_step"))
+    def __init__(self, words: pd.DataFrame):
+        words = words.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+        order = np.argsort(words["word"].to_numpy())
+        self.hashes, self.places = words["word"].to_numpy()[order], (order + 1).astype(np.int32)
+        self.counts = np.concatenate([[0], words["n"].to_numpy(np.int64)])
+        self.end = int(self.numbers(np.array([_HASHES[_END]], np.uint64).view(np.int64))[0])
 
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        at = _found(self.hashes, words)
+        return np.where(at >= 0, self.places[at], 0) if len(self.places) else np.zeros(len(words), np.int32)
 
-def grow_tree(texts: DataFrame, frequent: DataFrame, numbered, divisor: int) -> DataFrame:
-    """key and step of all held contexts (key below 0) and their next words, with the context that they belong to."""
+    def parts(self, before: np.ndarray, other: np.ndarray, parts: int) -> np.ndarray:
+        """The part for each word before; a frequent one has several, told apart by another word."""
+        return (_mixed(before) + _mixed(other) % self.spread(before, parts)) % parts
 
-    @F.pandas_udf("long")
-    def number(words: pd.Series) -> pd.Series:
-        hashes, _, numbers, _ = numbered.value
-        return pd.Series(numbers[_found(hashes, words.to_numpy(np.int64))])
+    def spread(self, before: np.ndarray, parts: int) -> np.ndarray:
+        """In how many parts a word's contexts are."""
+        return np.clip(-(-self.counts[before] * _SHARES // STATES_PER_PART), 1, parts)
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    return (numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, _, numbers, end = numbered.value
-        for batch in batches:
-            for words, starts in _blocks(batch["text"]):
-                found, n = np.unique(_grams(_found(hashes, words), starts, numbers, end), return_counts=True)
-                yield pd.DataFrame({"gram": found[found > 0], "n": n[found > 0]})
-
-    grams = texts.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    grams = stored(grams.where(F.col("n") >= LEAST_NEXT)).withColumn("context", F.shiftright("gram", _BITS))
-    short = F.col("gram") < 1 << 2 * _BITS
-    known = stored(frequent.where(F.col("n") >= LEAST_WORD).select(number("word").alias("word"), F.col("n").alias("count")))
-    shares = known.select("word", ((F.col("count") + 1) / divisor).alias("shorter"))
-    one = grams.where(short).join(known.select(F.col("word").alias("context"), F.col("count").alias("total")), "context")
-    one = stored(_steps(one.withColumn("word", F.col("gram").bitwiseAND(F.lit(_MASK))).join(shares, "word")))
-    # A context of two words occurs as often as its second word follows the first.
-    totals = grams.where(short).select(F.col("gram").alias("context"), F.col("n").alias("total"))
-    shorter = one.select(F.col("gram").alias("last"), F.when(F.col("held"), F.col("p")).otherwise(F.col("shorter")).alias("shorter"))
-    two = grams.where(~short).withColumn("last", F.col("gram").bitwiseAND(F.lit((1 << 2 * _BITS) - 1))).join(totals, "context").join(shorter, "last")
-    held = one.unionByName(_steps(two)).where("held")
-    contexts = held.groupBy("context").agg(F.first("other_step").alias("step")).select("context", (-F.col("context")).alias("key"), "step")
-    return stored(held.select("context", F.col("gram").alias("key"), "step").unionByName(contexts))
-
-
-def _tree_steps(keys: np.ndarray, steps: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """The sum of steps at each word, from contexts of either length."""
-    total = np.zeros(grams.shape[1])
-    for gram in grams:
-        used = np.flatnonzero(gram)
-        at, context = _found(keys, gram[used]), _found(keys, -(gram[used] >> _BITS))
-        if len(keys):
-            total[used] += np.where(at >= 0, steps[at], np.where(context >= 0, steps[context], 0))
-    return total
+
+def _keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return contexts.astype(np.int64) << 32 | words
+
+
+def _contexts(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each word of some texts: the word two before, the word before, and itself. An end stands before a text."""
+    own = np.concatenate(texts)
+    starts = np.cumsum([0, *map(len, texts[:-1])])
+    before = np.concatenate([[end], own[:-1]], dtype=np.int32)
+    earlier = np.concatenate([[0, end], own[:-2]], dtype=np.int32)[: len(own)]
+    earlier[starts] = 0
+    return earlier, before, own
+
+
+def _text_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+    """Numbered texts, about _DEALT_WORDS words at a time."""
+    for batch in batches:
+        block = (batch["numbers"].map(len).cumsum() // (4 * _DEALT_WORDS)).to_numpy()
+        for _, rows in batch.groupby(block):
+            yield rows, [_unpacked(numbers)[0] for numbers in rows["numbers"]]
+
+
+class _Grams:
+    """Contexts with their next words, from sorted keys (context << 32 | next word) and counts."""
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray, total: np.ndarray, shorter: np.ndarray):
+        """`total` counts each key's context; `shorter` is the next word's probability after the shorter context."""
+        self.keys = keys
+        self.contexts, first, place, kinds = np.unique(keys >> 32, return_index=True, return_inverse=True, return_counts=True)
+        others = total[first] - np.bincount(place, n, len(first))
+        # What the counts after a context leave of its total goes to the shorter one.
+        left = (others + DISCOUNT * kinds) / total[first]
+        self.p = (n - DISCOUNT) / total + left[place] * shorter
+        gain = np.bincount(place, n * np.log(self.p / shorter), len(first)) + others * np.log(left)
+        self.other_steps = np.where(gain >= LEAST_GAIN, np.log10(left), 0.0)
+        self.held = (gain >= LEAST_GAIN)[place]
+        self.steps = np.where(self.held, np.log10(self.p / shorter), 0.0)
+
+    def steps_of(self, keys: np.ndarray) -> np.ndarray:
+        """What the context of each sorted key changes."""
+        if not len(self.keys):
+            return np.zeros(len(keys))
+        at, context = _found(self.keys, keys), _found(self.contexts, keys >> 32)
+        return np.where(at >= 0, self.steps[at], np.where(context >= 0, self.other_steps[context], 0.0))
+
+
+def _part_steps(words: np.ndarray, learned: np.ndarray, counts: np.ndarray, divisor: int, spread: np.ndarray, sums: pd.DataFrame) -> np.ndarray:
+    """The steps at each occurrence (word two before, word before, word) of a part.
+
+    Contexts are learned from the occurrences marked so; for words before that are `spread`
+    over several parts, `sums` has the counts of all parts.
+    """
+    earlier, before, own = words
+    steps = np.zeros(len(own))
+    used = np.flatnonzero(own)
+    keys, place = np.unique(_keys(before[used], own[used]), return_inverse=True)
+    n = np.bincount(place, learned[used], len(keys))
+    here = (n >= LEAST_NEXT) & ~spread[keys >> 32]
+    known, n = np.concatenate([keys[here], sums["gram"].to_numpy(np.int64)]), np.concatenate([n[here], sums["n"].to_numpy(float)])
+    order = np.argsort(known)
+    known, n = known[order], n[order]
+    share = (counts + 1) / divisor
+    one = _Grams(known, n, counts[known >> 32], share[known & _MASK])
+    steps[used] = one.steps_of(keys)[place]
+
+    used = np.flatnonzero(earlier)
+    pairs, context = np.unique(_keys(earlier[used], before[used]), return_inverse=True)
+    totals = np.bincount(context, learned[used], len(pairs))
+    context, used = context[own[used] > 0], used[own[used] > 0]
+    keys, place = np.unique(_keys(context, own[used]), return_inverse=True)
+    n = np.bincount(place, learned[used], len(keys))
+    known, n = keys[n >= LEAST_NEXT], n[n >= LEAST_NEXT]
+    if len(known):
+        at = _found(one.keys, (pairs[known >> 32] & _MASK) << 32 | known & _MASK)
+        two = _Grams(known, n, totals[known >> 32], np.where(one.held[at], one.p[at], share[known & _MASK]))
+        steps[used] += two.steps_of(keys)[place]
+    return steps
+
+
+def _tree_steps(texts: DataFrame, vocabulary, divisor: int, parts: int) -> DataFrame:
+    """_row and steps, the sum of all steps in a text, of texts (_row, learned, numbers)."""
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, numbers in _text_blocks(batches):
+            earlier, before, own = _contexts(numbers, vocabulary.value.end)
+            text = np.repeat(np.arange(len(rows), dtype=np.int32), [len(x) for x in numbers])
+            learned = rows["learned"].to_numpy(bool)[text]
+            used = np.flatnonzero((before > 0) & ((own > 0) | (earlier > 0) & learned))
+            if len(used):
+                part = vocabulary.value.parts(before[used], np.where(earlier > 0, earlier, own)[used], parts)
+                order = np.argsort(part << 32 | before[used])
+                part, used = part[order], used[order]
+                found, first = np.unique(part, return_index=True)
+                dealt = np.stack([earlier, before, own, text << 1 | learned])[:, used]
+                ids = rows["_row"].to_numpy(np.int64)
+                yield pd.DataFrame({
+                    "part": found, "block": ids[0], "texts": len(rows), "ids": [ids.tobytes(), *[b""] * (len(found) - 1)],
+                    "words": [_packed(words) for words in np.split(dealt, first[1:], axis=1)],
+                })
+
+    def count_spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, numbers in _text_blocks(batches):
+            _, before, own = _contexts(numbers, vocabulary.value.end)
+            used = (own > 0) & (vocabulary.value.spread(before, parts) > 1)
+            found, n = np.unique(_keys(before[used], own[used]), return_counts=True)
+            yield pd.DataFrame({"gram": found, "n": n})
+
+    def to_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for sums in batches:
+            before = sums["gram"].to_numpy() >> 32
+            times = vocabulary.value.spread(before, parts)
+            copies = sums.loc[sums.index.repeat(times)]
+            yield copies.assign(part=(np.repeat(_mixed(before), times) + copies.groupby(level=0).cumcount().to_numpy()) % parts)
+
+    def score(rows: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty:
+            return pd.DataFrame({"block": [], "ids": [], "steps": []})
+        words = np.concatenate([_unpacked(packed, 4) for packed in rows["words"]], axis=1)
+        sizes, counts = rows["words"].map(len).to_numpy() // 16, vocabulary.value.counts
+        steps = _part_steps(words[:3], words[3] & 1, counts, divisor, vocabulary.value.spread(np.arange(len(counts)), parts) > 1, sums)
+        ends = np.cumsum(sizes)
+        made = [np.bincount(words[3, e - n : e] >> 1, steps[e - n : e], texts).tobytes() for e, n, texts in zip(ends, sizes, rows["texts"], strict=True)]
+        return pd.DataFrame({"block": rows["block"], "ids": rows["ids"], "steps": made})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"_row": np.frombuffer(b"".join(rows["ids"]), np.int64), "steps": sum(np.frombuffer(steps) for steps in rows["steps"])})
+
+    dealt = texts.mapInPandas(deal, "part long, block long, texts int, ids binary, words binary")
+    # Contexts of a word that has several parts are counted over all of them first.
+    several = vocabulary.value.spread(np.arange(len(vocabulary.value.counts)), parts).max() > 1
+    sums = texts.where(F.col("learned") & F.lit(bool(several))).mapInPandas(count_spread, "gram long, n long")
+    sums = sums.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_NEXT).mapInPandas(to_parts, "gram long, n long, part long")
+    scored = dealt.groupBy("part").cogroup(sums.groupBy("part")).applyInPandas(score, "block long, ids binary, steps binary")
+    return scored.groupBy("block").applyInPandas(add, "_row long, steps double")
 
 
 def score_language(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -176,62 +262,55 @@ def score_language(documents: DataFrame, training: DataFrame) -> DataFrame:
     (log10 probability by the suffix tree); columns of these names are replaced. Null and
     empty texts are just an end. Without training texts both scores are 0.
     """
-    context = documents.sparkSession.sparkContext
-    words = checkpointed(count_words(training))
+    learned = training.select("text", F.lit(True).alias("_learned"), F.lit(False).alias("_scored"))
+    rows = documents.withColumns({"_learned": F.lit(False), "_scored": F.lit(True)}).unionByName(learned, allowMissingColumns=True)
+    return _score_rows(rows).where("_scored").drop("_scored")
+
+
+def _score_rows(texts: DataFrame) -> DataFrame:
+    """Scores texts with a model of those that are marked `_learned`."""
+    words = checkpointed(count_words(texts.where("_learned")))
     sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("kinds")).first()
     tokens, divisor = sums["tokens"], sums["tokens"] + sums["kinds"] + 1
     frequent, others = _split_words(words)
-    hashes, counts = _sorted_columns(frequent.select("word", "n"))
-    numbered = context.broadcast((hashes, np.log10(counts + 1.0), *_numbers(hashes, counts)))
-    tree = grow_tree(training, frequent, numbered, divisor)
-    parts = max(1, -(-tree.count() // STATES_PER_PART))
-
-    def part_of_tree(i: int):
-        return context.broadcast(_sorted_columns(tree.where(F.pmod(F.xxhash64("context"), F.lit(parts)) == i).select("key", "step")))
-
-    def scorer(part):
-        @F.pandas_udf("struct<n_tokens:bigint,known:bigint,base:double,steps:double,rare:array<bigint>>")
-        def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            hashes, logs, numbers, end = numbered.value
-            keys, steps = part.value
-            for texts in batches:
-                rows = []
-                for block, starts in _blocks(texts):
-                    at = _found(hashes, block)
-                    base = np.where(at >= 0, logs[at], 0.0) if len(logs) else np.zeros(len(block))
-                    stops = np.append(starts[1:], len(block))
-                    sums = [np.add.reduceat(x, starts) for x in (at >= 0, base, _tree_steps(keys, steps, _grams(at, starts, numbers, end)))]
-                    missing = np.flatnonzero(at < 0)
-                    rare = np.split(block[missing], np.searchsorted(missing, stops[:-1]))
-                    rows.append(pd.DataFrame({"n_tokens": stops - starts, "known": sums[0].astype(np.int64), "base": sums[1] - math.log10(divisor) * (stops - starts), "steps": sums[2], "rare": rare}))
-                yield pd.concat(rows) if rows else pd.DataFrame({"n_tokens": [], "known": [], "base": [], "steps": [], "rare": []})
-
-        return score
-
-    rows = documents.withColumn("_row", F.monotonically_increasing_id())
-    rows = stored(rows) if parts > 1 else rows
-    scored = stored(rows.withColumn("_made", scorer(part_of_tree(0))("text")).drop("text"))
-    # Words that are not sent to all tasks are looked up by a join.
-    sought = scored.select("_row", F.explode("_made.rare").alias("word")).groupBy("_row", "word").agg(F.count("*").alias("times"))
-    more = sought.join(others, "word").select("_row", "times", (F.col("times") * F.log10(F.col("n") + 1)).alias("logs"), F.lit(0.0).alias("steps"))
-    for i in range(1, parts):
-        further = rows.select("_row", scorer(part_of_tree(i))("text").alias("_made"))
-        more = more.unionByName(stored(further.select("_row", F.lit(0).cast("long").alias("times"), F.lit(0.0).alias("logs"), "_made.steps")))
-    more = more.groupBy("_row").agg(*[F.sum(c).alias(f"_{c}") for c in ("times", "logs", "steps")])
+    vocabulary = texts.sparkSession.sparkContext.broadcast(Vocabulary(frequent.select("word", "n").toArrow().to_pandas()))
+
+    @F.pandas_udf("struct<n_tokens:bigint,known:bigint,base:double,rare:array<bigint>,numbers:binary>")
+    def number(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        logs = np.log10(vocabulary.value.counts + 1.0)
+        for batch in batches:
+            rows = []
+            for block, starts in _blocks(batch):
+                own = vocabulary.value.numbers(block)
+                sizes = np.diff(np.append(starts, len(block)))
+                missing = np.flatnonzero(own == 0)
+                rows.append(pd.DataFrame({
+                    "n_tokens": sizes, "known": np.add.reduceat((own > 0).astype(np.int64), starts), "base": np.add.reduceat(logs[own], starts) - math.log10(divisor) * sizes,
+                    "rare": np.split(block[missing], np.searchsorted(missing, starts[1:])), "numbers": [_packed(x) for x in np.split(own, starts[1:])],
+                }))
+            yield pd.concat(rows) if rows else pd.DataFrame({"n_tokens": [], "known": [], "base": [], "rare": [], "numbers": []})
+
+    scored = stored(texts.withColumn("_row", F.monotonically_increasing_id()).withColumn("_made", number("text")).drop("text"))
+    parts = max(1, -(-(scored.agg(F.sum("_made.n_tokens")).first()[0] or 0) // STATES_PER_PART))
+    # Words without a number are looked up by a join.
+    sought = scored.where("_scored").select("_row", F.explode("_made.rare").alias("word"))
+    rare = sought.join(others, "word").groupBy("_row").agg(F.count("*").alias("_times"), F.sum(F.log10(F.col("n") + 1)).alias("_logs"))
+    steps = _tree_steps(scored.select("_row", F.col("_learned").alias("learned"), "_made.numbers"), vocabulary, divisor, parts)
     base = F.col("_made.base") + F.coalesce("_logs", F.lit(0.0))
     made = {
         "n_tokens": F.col("_made.n_tokens"), "n_known": (F.col("_made.known") + F.coalesce("_times", F.lit(0))).cast("long"), "train_tokens": F.lit(tokens).cast("long"),
-        "base_score": base, "score": base + F.col("_made.steps") + F.coalesce("_steps", F.lit(0.0)),
+        "base_score": base, "score": base + F.coalesce("steps", F.lit(0.0)),
     }
-    plain = [c for c in documents.columns if c != "text" and c not in made]
-    return scored.join(more, "_row", "left").select(*plain, *[column.alias(name) for name, column in made.items()])
+    plain = [c for c in texts.columns if c not in ("text", "_learned", *made)]
+    steps = steps.withColumnRenamed("_row", "_text")
+    return scored.join(rare, "_row", "left").join(steps, F.col("_row") == F.col("_text"), "left").select(*plain, *[column.alias(name) for name, column in made.items()])
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probabilities of every document; a seventh of the documents is held out from training."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = text_remainder("doc_id", 7) == 2
-    scored = score_language(documents, documents.where(~held_out))
+    scored = _score_rows(documents.withColumns({"_learned": ~held_out, "_scored": F.lit(True)}))
     return scored.withColumn("held_out", text_remainder("doc_id", 7) == 2).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

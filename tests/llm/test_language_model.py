@@ -83,6 +83,25 @@ def test_scores_equal_plain_python(spark, monkeypatch, per_part):
     assert [score for _, score in got] == pytest.approx([score for _, score in wanted], rel=1e-9)
 
 
+def test_a_larger_tree_takes_no_further_passes(spark, monkeypatch):
+    written, stored = [], language_model.stored
+    monkeypatch.setattr(language_model, "stored", lambda table: written.append(1) or stored(table))
+    documents = spark.createDataFrame([(*row, "") for row in _texts()[:150]], DOCS)
+    passes = []
+    for per_part in (1_000_000, 50):
+        monkeypatch.setattr(language_model, "STATES_PER_PART", per_part)
+        language_model.score_language(documents, documents).collect()
+        passes.append(len(written))
+        written.clear()
+    assert passes[0] == passes[1]
+
+
+def test_all_frequent_words_take_part_in_contexts(spark):
+    words = spark.range(1_600_000).select(F.col("id").alias("word"), F.lit(language_model.LEAST_WORD).cast("long").alias("n"))
+    frequent, others = language_model._split_words(words)
+    assert (frequent.count(), others.count()) == (1_600_000, 0)
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "some text", "")], DOCS)
     row = language_model.score_language(documents, documents.limit(0)).first()
