@@ -160,32 +160,24 @@ def history_violations(history: DataFrame, table_name: str) -> DataFrame:
     bad_interval and gap_or_overlap (a closed version whose valid_to is not the next
     version's valid_from).
     """
-    h = history.select("id", "valid_from", "valid_to", "is_current")
-    by_version = Window.partitionBy("id", "valid_from").orderBy("valid_to", "is_current")
-    ranked = h.withColumn("_copy", F.row_number().over(by_version))
-    dup = ranked.where(F.col("_copy") > 1).select("id", "valid_from", F.lit("duplicate_version").alias("rule"))
-
-    per_id = h.groupBy("id").agg(F.sum(F.col("is_current").cast("int")).alias("_n_current"))
-    no_cur = per_id.where(F.coalesce(F.col("_n_current"), F.lit(0)) == 0).select(
-        "id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit("no_current").alias("rule")
-    )
-    many = per_id.where(F.col("_n_current") > 1).select(
-        "id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit("many_current").alias("rule")
-    )
-    closed_flag = h.where(
-        (F.col("is_current") & F.col("valid_to").isNotNull()) | (~F.col("is_current") & F.col("valid_to").isNull())
-    ).select("id", "valid_from", F.lit("current_closed").alias("rule"))
-    bad = h.where(F.col("valid_to") <= F.col("valid_from")).select("id", "valid_from", F.lit("bad_interval").alias("rule"))
-
-    distinct_versions = ranked.where(F.col("_copy") == 1)
-    nxt = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
-    seq = distinct_versions.withColumn("_next_from", nxt)
-    gap = seq.where(
-        F.col("valid_to").isNotNull() & F.col("_next_from").isNotNull() & (F.col("valid_to") != F.col("_next_from"))
-    ).select("id", "valid_from", F.lit("gap_or_overlap").alias("rule"))
-
-    out = dup.unionByName(no_cur).unionByName(many).unionByName(closed_flag).unionByName(bad).unionByName(gap)
-    return out.select(F.lit(table_name).alias("table_name"), "id", "valid_from", "rule")
+    # Every window needs an id's versions together only, so they are shuffled once.
+    per_id = Window.partitionBy("id")
+    h = history.select("id", "valid_from", "valid_to", "is_current").withColumn("_n_current", F.coalesce(F.sum(F.col("is_current").cast("int")).over(per_id), F.lit(0)))
+    h = h.withColumn("_place", F.row_number().over(per_id.orderBy("valid_from", "valid_to", "is_current")))
+    h = h.withColumn("_copy", F.row_number().over(Window.partitionBy("id", "valid_from").orderBy("valid_to", "is_current")) > 1)
+    h = h.withColumn("_next_from", F.lead("valid_from").over(Window.partitionBy("id", "_copy").orderBy("valid_from")))
+    of_id, is_current, valid_to = F.col("_place") == 1, F.col("is_current"), F.col("valid_to")
+    broken = {
+        "duplicate_version": F.col("_copy"),
+        "no_current": of_id & (F.col("_n_current") == 0),
+        "many_current": of_id & (F.col("_n_current") > 1),
+        "current_closed": (is_current & valid_to.isNotNull()) | (~is_current & valid_to.isNull()),
+        "bad_interval": valid_to <= F.col("valid_from"),
+        "gap_or_overlap": ~F.col("_copy") & (valid_to != F.col("_next_from")),
+    }
+    rules = F.filter(F.array(*[F.when(condition, F.lit(rule)) for rule, condition in broken.items()]), lambda rule: rule.isNotNull())
+    valid_from = F.when(~F.col("rule").isin("no_current", "many_current"), F.col("valid_from"))
+    return h.select("id", "valid_from", F.explode(rules).alias("rule")).select(F.lit(table_name).alias("table_name"), "id", valid_from.alias("valid_from"), "rule")
 
 
 def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,3 +161,10 @@ def test_run_time_does_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert {(r.valid_from, r.load_date) for r in rows} == {(T1, T1)}
+
+
+def test_all_history_rules_share_one_shuffle(spark):
+    versions = spark.range(3).repartition(3).selectExpr("id", "timestamp_ntz '2026-01-01 00:00:00' AS valid_from", "CAST(NULL AS timestamp_ntz) AS valid_to", "id > 0 AS is_current")
+    found = history_violations(versions, "made_up")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((row["id"], row["rule"]) for row in found.collect()) == [(0, "current_closed"), (0, "no_current")]
