@@ -24,15 +24,17 @@ from pyspark.sql import functions as F
 from fleetstar.llm.text import WordHashes, read_table, ship_by_value, spaced_words, text_remainder
 from fleetstar.session import checkpointed, stored
 
-# Words take part in contexts if they occur so often, and next words are held if they follow so often.
-LEAST_WORD, LEAST_NEXT = 16, 4
+# Next words are held if they follow a context so often. A rarer word has no next words to hold and
+# is none, so only words that occur as often need numbers.
+LEAST_NEXT = 4
+LEAST_WORD = LEAST_NEXT
 # Nats that a context must save over all its occurrences against the next shorter one.
 LEAST_GAIN = 10.0
 # Taken off every count after a context and given to the shorter context.
 DISCOUNT = 0.75
-# Occurrences whose contexts a task grows and uses at a time. A word that fills more than one
-# _SHARES-th of that has its contexts in several parts.
-STATES_PER_PART, _SHARES = 1_000_000, 8
+# Occurrences whose contexts a task grows and uses at a time. A word that occurs more often has
+# its contexts in several parts.
+STATES_PER_PART = 1_000_000
 _MASK = (1 << 32) - 1
 # Words that a task hashes, and deals to parts, at a time.
 _BLOCK_WORDS, _DEALT_WORDS = 300_000, 1_000_000
@@ -87,12 +89,12 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def _split_words(words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The words that take part in contexts, and the others."""
+    """The words that may be part of a held context or follow one, and the others."""
     return words.where(F.col("n") >= LEAST_WORD), words.where(F.col("n") < LEAST_WORD)
 
 
 class Vocabulary:
-    """Words that take part in contexts, numbered from 1 by falling count; 0 is any other word."""
+    """Words that may be held, numbered from 1 by falling count; 0 is any other word."""
 
     def __init__(self, words: pd.DataFrame):
         words = words.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
@@ -105,13 +107,18 @@ class Vocabulary:
         at = _found(self.hashes, words)
         return np.where(at >= 0, self.places[at], 0) if len(self.places) else np.zeros(len(words), np.int32)
 
-    def parts(self, before: np.ndarray, other: np.ndarray, parts: int) -> np.ndarray:
-        """The part for each word before; a frequent one has several, told apart by another word."""
-        return (_mixed(before) + _mixed(other) % self.spread(before, parts)) % parts
+    def layout(self, parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, the first part that has its contexts, and how many parts have some.
 
-    def spread(self, before: np.ndarray, parts: int) -> np.ndarray:
-        """In how many parts a word's contexts are."""
-        return np.clip(-(-self.counts[before] * _SHARES // STATES_PER_PART), 1, parts)
+        Words that would fill more than one of `parts` equal parts get several of their own.
+        The others fill parts in turn, each word in one part.
+        """
+        size = max(1.0, self.counts.sum() / parts)
+        spread = np.maximum(1, np.ceil(self.counts / size)).astype(np.int64)
+        own = np.where(spread > 1, spread, 0)
+        small = np.where(spread > 1, 0, self.counts)
+        shared = own.sum() + ((np.cumsum(small) - small / 2) // size).astype(np.int64)
+        return np.where(spread > 1, np.cumsum(own) - own, shared), spread
 
 
 def _mixed(numbers: np.ndarray) -> np.ndarray:
@@ -164,32 +171,35 @@ class _Grams:
         return np.where(at >= 0, self.steps[at], np.where(context >= 0, self.other_steps[context], 0.0))
 
 
-def _part_steps(words: np.ndarray, learned: np.ndarray, counts: np.ndarray, divisor: int, spread: np.ndarray, sums: pd.DataFrame) -> np.ndarray:
+def _held(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Which next words follow often enough; 0 stands for many different words, each too rare."""
+    return (n >= LEAST_NEXT) & (keys & _MASK > 0)
+
+
+def _part_steps(words: np.ndarray, learned: np.ndarray, counts: np.ndarray, divisor: int, several: int, sums: pd.DataFrame) -> np.ndarray:
     """The steps at each occurrence (word two before, word before, word) of a part.
 
-    Contexts are learned from the occurrences marked so; for words before that are `spread`
-    over several parts, `sums` has the counts of all parts.
+    Contexts are learned from the occurrences marked so. The first `several` words have their
+    contexts in several parts; for these, `sums` has the counts of all parts.
     """
     earlier, before, own = words
-    steps = np.zeros(len(own))
-    used = np.flatnonzero(own)
-    keys, place = np.unique(_keys(before[used], own[used]), return_inverse=True)
-    n = np.bincount(place, learned[used], len(keys))
-    here = (n >= LEAST_NEXT) & ~spread[keys >> 32]
+    keys, place = np.unique(_keys(before, own), return_inverse=True)
+    n = np.bincount(place, learned, len(keys))
+    here = _held(keys, n) & (keys >> 32 > several)
     known, n = np.concatenate([keys[here], sums["gram"].to_numpy(np.int64)]), np.concatenate([n[here], sums["n"].to_numpy(float)])
     order = np.argsort(known)
     known, n = known[order], n[order]
     share = (counts + 1) / divisor
     one = _Grams(known, n, counts[known >> 32], share[known & _MASK])
-    steps[used] = one.steps_of(keys)[place]
+    steps = one.steps_of(keys)[place]
 
     used = np.flatnonzero(earlier)
     pairs, context = np.unique(_keys(earlier[used], before[used]), return_inverse=True)
     totals = np.bincount(context, learned[used], len(pairs))
-    context, used = context[own[used] > 0], used[own[used] > 0]
     keys, place = np.unique(_keys(context, own[used]), return_inverse=True)
     n = np.bincount(place, learned[used], len(keys))
-    known, n = keys[n >= LEAST_NEXT], n[n >= LEAST_NEXT]
+    here = _held(keys, n)
+    known, n = keys[here], n[here]
     if len(known):
         at = _found(one.keys, (pairs[known >> 32] & _MASK) << 32 | known & _MASK)
         two = _Grams(known, n, totals[known >> 32], np.where(one.held[at], one.p[at], share[known & _MASK]))
@@ -199,15 +209,20 @@ def _part_steps(words: np.ndarray, learned: np.ndarray, counts: np.ndarray, divi
 
 def _tree_steps(texts: DataFrame, vocabulary, divisor: int, parts: int) -> DataFrame:
     """_row and steps, the sum of all steps in a text, of texts (_row, learned, numbers)."""
+    # Words are numbered by falling count, so those with several parts come first.
+    several = int((vocabulary.value.layout(parts)[1] > 1).sum())
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first_part, spread = vocabulary.value.layout(parts)
         for rows, numbers in _text_blocks(batches):
             earlier, before, own = _contexts(numbers, vocabulary.value.end)
             text = np.repeat(np.arange(len(rows), dtype=np.int32), [len(x) for x in numbers])
             learned = rows["learned"].to_numpy(bool)[text]
-            used = np.flatnonzero((before > 0) & ((own > 0) | (earlier > 0) & learned))
+            used = np.flatnonzero(before)
             if len(used):
-                part = vocabulary.value.parts(before[used], np.where(earlier > 0, earlier, own)[used], parts)
+                # All that follow the same two words are in one part.
+                other = np.where(earlier > 0, earlier, own)[used]
+                part = first_part[before[used]] + _mixed(other) % spread[before[used]]
                 order = np.argsort(part << 32 | before[used])
                 part, used = part[order], used[order]
                 found, first = np.unique(part, return_index=True)
@@ -221,23 +236,23 @@ def _tree_steps(texts: DataFrame, vocabulary, divisor: int, parts: int) -> DataF
     def count_spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, numbers in _text_blocks(batches):
             _, before, own = _contexts(numbers, vocabulary.value.end)
-            used = (own > 0) & (vocabulary.value.spread(before, parts) > 1)
+            used = (own > 0) & (before > 0) & (before <= several)
             found, n = np.unique(_keys(before[used], own[used]), return_counts=True)
             yield pd.DataFrame({"gram": found, "n": n})
 
     def to_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first_part, spread = vocabulary.value.layout(parts)
         for sums in batches:
             before = sums["gram"].to_numpy() >> 32
-            times = vocabulary.value.spread(before, parts)
-            copies = sums.loc[sums.index.repeat(times)]
-            yield copies.assign(part=(np.repeat(_mixed(before), times) + copies.groupby(level=0).cumcount().to_numpy()) % parts)
+            copies = sums.loc[sums.index.repeat(spread[before])]
+            yield copies.assign(part=np.repeat(first_part[before], spread[before]) + copies.groupby(level=0).cumcount().to_numpy())
 
     def score(rows: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
         if rows.empty:
             return pd.DataFrame({"block": [], "ids": [], "steps": []})
         words = np.concatenate([_unpacked(packed, 4) for packed in rows["words"]], axis=1)
         sizes, counts = rows["words"].map(len).to_numpy() // 16, vocabulary.value.counts
-        steps = _part_steps(words[:3], words[3] & 1, counts, divisor, vocabulary.value.spread(np.arange(len(counts)), parts) > 1, sums)
+        steps = _part_steps(words[:3], words[3] & 1, counts, divisor, several, sums)
         ends = np.cumsum(sizes)
         made = [np.bincount(words[3, e - n : e] >> 1, steps[e - n : e], texts).tobytes() for e, n, texts in zip(ends, sizes, rows["texts"], strict=True)]
         return pd.DataFrame({"block": rows["block"], "ids": rows["ids"], "steps": made})
@@ -247,8 +262,7 @@ def _tree_steps(texts: DataFrame, vocabulary, divisor: int, parts: int) -> DataF
 
     dealt = texts.mapInPandas(deal, "part long, block long, texts int, ids binary, words binary")
     # Contexts of a word that has several parts are counted over all of them first.
-    several = vocabulary.value.spread(np.arange(len(vocabulary.value.counts)), parts).max() > 1
-    sums = texts.where(F.col("learned") & F.lit(bool(several))).mapInPandas(count_spread, "gram long, n long")
+    sums = texts.where(F.col("learned") & F.lit(several > 0)).mapInPandas(count_spread, "gram long, n long")
     sums = sums.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_NEXT).mapInPandas(to_parts, "gram long, n long, part long")
     scored = dealt.groupBy("part").cogroup(sums.groupBy("part")).applyInPandas(score, "block long, ids binary, steps binary")
     return scored.groupBy("block").applyInPandas(add, "_row long, steps double")

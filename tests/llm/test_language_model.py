@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,14 +32,13 @@ def _expected(texts, training):
     learned = [[*(text or "").lower().split(), None] for text in training]
     counts = Counter(w for words in learned for w in words)
     divisor = sum(counts.values()) + len(counts) + 1
-    known = {w for w, n in counts.items() if n >= language_model.LEAST_WORD}
     grams = Counter()
     for words in learned:
         words = [None, *words]
         for i in range(1, len(words)):
             for size in (1, 2):
                 gram = tuple(words[i - size : i + 1])
-                if i >= size and set(gram) <= known:
+                if i >= size:
                     grams[gram] += 1
     grams = {gram: n for gram, n in grams.items() if n >= language_model.LEAST_NEXT}
     chance, steps, rest = {}, {}, {}
@@ -63,7 +64,7 @@ def _expected(texts, training):
         for i in range(1, len(words)):
             for size in (1, 2):
                 gram = tuple(words[i - size : i + 1])
-                if i >= size and set(gram) <= known:
+                if i >= size:
                     score += steps.get(gram, rest.get(gram[:-1], 0.0))
         scores.append(score)
     return scores, len(steps)
@@ -102,6 +103,22 @@ def test_all_frequent_words_take_part_in_contexts(spark):
     assert (frequent.count(), others.count()) == (1_600_000, 0)
 
 
+def test_words_that_occur_a_few_times_have_contexts(spark):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("abcdefgh", k=20)) for _ in range(100)] + ["seldom seen"] * 8
+    documents = spark.createDataFrame([(i, text, "") for i, text in enumerate(texts)], DOCS)
+    row = language_model.score_language(documents, documents).where("doc_id = 107").first()
+    assert row["score"] > row["base_score"] + 2
+
+
+def test_only_words_that_fill_a_part_are_spread(spark):
+    counts = [5000, *[10] * 999]
+    first, spread = language_model.Vocabulary(pd.DataFrame({"word": range(1000), "n": counts})).layout(10)
+    assert spread[1] == 4 and (spread[2:] == 1).all()
+    held = np.bincount(first[2:], counts[1:])
+    assert not held[:4].any() and held.max() < 2 * sum(counts) / 10
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "some text", "")], DOCS)
     row = language_model.score_language(documents, documents.limit(0)).first()
