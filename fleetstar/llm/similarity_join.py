@@ -28,8 +28,8 @@ from fleetstar.session import checkpointed
 SHINGLE_WORDS, PERCENT = 5, 80
 # Frequent shingles whose order is sent to all tasks; the others count as equally rare.
 FREQUENT_SHINGLES = 400_000
-# Shingles are counted in lots of so many; those that occur once in a large lot are left out of the counts.
-_LOT, _LARGE_LOT = 4_000_000, 500_000
+# Shingles are counted in lots of so many; those that occur once in a lot are left out of the counts.
+_LOT = 1_000_000
 LEADER_ROUNDS = 2
 _SKETCH = 64
 # Bits that tell for ranges of hashes whether a set has an odd number of shingles there, 64 a column.
@@ -39,9 +39,8 @@ _PARITY = ["p0", "p1", "p2", "p3"]
 _HASHES = WordHashes()
 
 
-def shingles(text: str | None, size: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of a text's runs of `size` words; of all words if there are fewer."""
-    words = spaced_words(text)
+def _runs(words: list[bytes], size: int) -> np.ndarray:
+    """64-bit hashes of all runs of `size` words; of all words if there are fewer."""
     if not words:
         return np.empty(0, np.uint64)
     if len(words) < size:
@@ -51,8 +50,22 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     for i in range(size):
         mixed = (mixed ^ each[i : i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    mixed.sort()
-    return mixed[np.concatenate([[True], mixed[1:] != mixed[:-1]])]
+    return mixed
+
+
+def shingles(text: str | None, size: int) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of a text's runs of `size` words; of all words if there are fewer."""
+    found = _runs(spaced_words(text), size)
+    found.sort()
+    return found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found
+
+
+def _measured_shingles(text: str | None, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a text, and how many bytes the words of each have."""
+    words = spaced_words(text)
+    found, first = np.unique(_runs(words, size), return_index=True)
+    ends = np.cumsum([0, *map(len, words)])
+    return found, ends[np.minimum(first + size, len(words))] - ends[first]
 
 
 def _alike(common: Column | np.ndarray, a, b, percent: int):
@@ -106,7 +119,7 @@ def _frequent(texts: DataFrame, size: int) -> np.ndarray:
         found.sort()
         starts = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])) if len(found) else np.zeros(0, np.int64)
         counts = np.diff(np.append(starts, len(found)))
-        told = counts > (len(found) >= _LARGE_LOT)
+        told = counts > 1
         return pd.DataFrame({"shingle": found[starts][told].view(np.int64), "n": counts[told]})
 
     counts = texts.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -134,13 +147,14 @@ def _prefixes(texts: DataFrame, frequent: np.ndarray, size: int, percent: int) -
         for batch in batches:
             parts = []
             for key, text in zip(batch["doc_id"], batch["text"], strict=True):
-                found = shingles(text, size)
+                found, lengths = _measured_shingles(text, size)
                 ranks = np.zeros(len(found), np.int64)
                 if len(ranked):
                     at = np.minimum(np.searchsorted(ranked, found), len(ranked) - 1)
                     ranks = np.where(ranked[at] == found, by_shingle[at] + 1, 0)
                 length = len(found) - -(-percent * len(found) // 100) + 1
-                chosen = found[np.lexsort((found, ranks))][:length]
+                # Where counts tell nothing, runs of long words are the rarer ones.
+                chosen = found[np.lexsort((found, -lengths, ranks))][:length]
                 parts.append((np.full(len(chosen), key), np.full(len(chosen), len(found)), chosen.view(np.int64), np.arange(len(chosen))))
             if parts:
                 yield pd.DataFrame(dict(zip(["doc_id", "n", "shingle", "at"], map(np.concatenate, zip(*parts, strict=True)), strict=True)))
@@ -226,7 +240,7 @@ def similar_components(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     rows = checkpointed(rows.join(checkpointed(mixed), "shingle", "left_semi").join(single.select("doc_id", *_PARITY), "doc_id"))
     left = rows.select("shingle", F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("at").alias("ata"), F.col("label").alias("la"), *[F.col(p).alias(f"{p}a") for p in _PARITY])
     right = rows.select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("at").alias("atb"), F.col("label").alias("lb"), *[F.col(p).alias(f"{p}b") for p in _PARITY])
-    rest = _same_parity(_same_length(left.join(right, "shingle").where("la < lb"), percent), percent)
+    rest = _same_parity(_early_enough(left.join(right, "shingle").where("la < lb"), percent), percent)
     links = links.unionByName(_verified(_candidates(rest, percent), single, texts, size, percent))
     labels = _labels(single, links)
     members = kinds.join(labels, F.col("kind") == F.col("doc_id")).select("digest", "label")
@@ -238,6 +252,12 @@ def _same_length(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
 
 
+def _early_enough(pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs at shared shingles that have enough shingles from there on; the first that similar sets share has."""
+    rest = F.least(F.col("na") - F.col("ata"), F.col("nb") - F.col("atb"))
+    return pairs.where(_alike(rest, F.col("na"), F.col("nb"), percent))
+
+
 def _same_parity(pairs: DataFrame, percent: int) -> DataFrame:
     """Pairs that may be similar by their parity bits: sets that differ in d bits differ in d members at least."""
     differing = sum((F.bit_count(F.col(f"{p}a").bitwiseXOR(F.col(f"{p}b"))) for p in _PARITY), F.lit(0))

@@ -175,7 +175,9 @@ def find_repeats(documents: DataFrame, length: int = LENGTH, array_bytes: int =
     shared = checkpointed(found.join(anchors, "anchor"))
     kinds = shared.groupBy("anchor", "digest", "differs").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one"))
     kinds = checkpointed(kinds)
-    whole = shared.join(kinds.where("n > 1").select("anchor", "digest"), ["anchor", "digest"]).select("doc_id", "first", "last")
+    # Where all surroundings of an anchor are the same, all its stretches repeat.
+    again = shared.where("differs").join(kinds.where("differs and n > 1").select("anchor", "digest"), ["anchor", "digest"])
+    whole = shared.where("not differs").select("doc_id", "first", "last").unionByName(again.select("doc_id", "first", "last"))
 
     # Anchors whose surroundings differ: one stretch of each kind, unless all kinds repeat anyway.
     single = checkpointed(kinds.where("differs and n = 1").select("anchor").distinct())

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,19 @@ def test_copies_of_one_original_that_differ_from_each_other(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == label
 
 
+def test_pairs_are_compared_only_at_early_shared_shingles(spark):
+    pairs = spark.createDataFrame([(100, 100, 5, 5), (100, 100, 5, 19), (100, 82, 0, 0), (100, 82, 0, 3)], "na int, nb int, ata int, atb int")
+    kept = similarity_join._early_enough(pairs, 80).collect()
+    assert [(r["nb"], r["atb"]) for r in kept] == [(100, 5), (82, 0)]
+
+
+def test_runs_of_long_words_come_first_among_uncounted_ones(spark):
+    text = " ".join(["we", "go", "to", "it", "as", "is", "extraordinary", "circumstances", "in", "an", "of", "at", "on"])
+    rows = similarity_join._prefixes(spark.createDataFrame([(1, text, "s")], DOCS), np.empty(0, np.uint64), 2, 80).collect()
+    first = min(rows, key=lambda r: r["at"])
+    assert np.uint64(first["shingle"] % 2**64) == similarity_join.shingles("extraordinary circumstances", 2)[0]
+
+
 def test_benchmark_hits_equal_brute_force(spark, texts):
     items = [(1, " ".join(texts[0][1].split()[3:16])), (2, "Two, WORDS"), (3, None), (4, "!"), (None, texts[4][1])]
     windows = {}
