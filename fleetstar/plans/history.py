@@ -204,10 +204,12 @@ def assert_merge_clean(written: DataFrame, prior: DataFrame, table_name: str, ru
     broke a rule already are left to the report of inherited violations.
     """
     touched = written.where(F.col("load_date") == ntz_literal(run_ts)).select("id").distinct()
-    broken = history_violations(written.join(touched, "id", "left_semi"), table_name)
+    broken = stored(history_violations(written.join(touched, "id", "left_semi"), table_name))
     if broken.isEmpty():
         return
-    earlier = history_violations(prior.join(broken.select("id").distinct(), "id", "left_semi"), table_name)
+    # An inner join: Spark would move a semi join into the parts of a history that lies in several
+    # folders, and may then give these parts different numbers of partitions, which it can't unite.
+    earlier = history_violations(prior.join(broken.select("id").distinct(), "id"), table_name)
     bad = broken.join(earlier.select("id").distinct(), "id", "left_anti").limit(5).collect()
     if bad:
         raise HistoryIntegrityError(f"the merge into {table_name} breaks type-2 rules, e.g. {[r.asDict() for r in bad]}")
