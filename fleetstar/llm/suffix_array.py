@@ -175,8 +175,11 @@ def find_repeats(documents: DataFrame, length: int = LENGTH, array_bytes: int =
     shared = checkpointed(found.join(anchors, "anchor"))
     kinds = shared.groupBy("anchor", "digest", "differs").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one"))
     kinds = checkpointed(kinds)
-    # Where all surroundings of an anchor are the same, all its stretches repeat.
-    again = shared.where("differs").join(kinds.where("differs and n > 1").select("anchor", "digest"), ["anchor", "digest"])
+    # Where all surroundings of an anchor are the same, all its stretches repeat. Elsewhere all do that are
+    # not alone of their kind. These are set against each other by place, so a frequent passage is no frequent key.
+    place = ["doc_id", "first", "last", "anchor", "digest"]
+    alone = kinds.where("differs and n = 1").select("one.*", "anchor", "digest", F.lit(True).alias("alone"))
+    again = shared.where("differs").select(*place, F.lit(False).alias("alone")).unionByName(alone).groupBy(*place).agg(F.max("alone").alias("alone")).where("not alone")
     whole = shared.where("not differs").select("doc_id", "first", "last").unionByName(again.select("doc_id", "first", "last"))
 
     # Anchors whose surroundings differ: one stretch of each kind, unless all kinds repeat anyway.

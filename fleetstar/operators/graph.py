@@ -11,6 +11,9 @@ from fleetstar.session import checkpointed, stored
 
 log = logging.getLogger(__name__)
 
+# Links are written in one file for so many, as a small graph would else be dealt over many tiny files each round.
+LINKS_PER_FILE = 50_000
+
 
 def _hook(edges: DataFrame) -> DataFrame:
     """Points the neighbours of every node that are above it at its smallest neighbour."""
@@ -43,7 +46,8 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
         if state == seen or not state[0]:
             break
         seen = state
-        links = stored(_shorten(stored(_hook(links))).distinct())
+        files = state[0] // LINKS_PER_FILE + 1
+        links = stored(_shorten(stored(_hook(links).coalesce(files))).distinct().coalesce(files))
     roots = links.select(F.col("v").alias("node")).distinct().withColumn("component", F.col("node"))
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 

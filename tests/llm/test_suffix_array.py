@@ -65,6 +65,22 @@ def test_one_passage_in_many_texts_is_split_over_arrays(spark):
     assert {r["doc_id"] for r in found.collect()} == {*range(30), *range(60, 90)}
 
 
+def test_a_frequent_passage_is_not_joined_with_its_digests(spark):
+    # Made-up texts: one passage in all of them, between own words or between the same words.
+    rng = random.Random(5)
+    own = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage, frame = own(900), own(300)
+    texts = [(i, (frame if i % 3 == 0 else own(300)) + passage + own(300)) for i in range(60)]
+    repeats = find_repeats(spark.createDataFrame(texts, "doc_id long, text string"))
+    covered = {key: set() for key, _ in texts}
+    for r in repeats.collect():
+        covered[r["doc_id"]].update(range(r["first"], r["last"] + 1))
+    seen = Counter(text[i : i + 200] for _, text in texts for i in range(len(text) - 199))
+    assert covered == {key: {i for i in range(len(text) - 199) if seen[text[i : i + 200]] > 1} for key, text in texts}
+    # All stretches of the passage would meet at few keys there.
+    assert "Join" not in repeats.select("doc_id").where("first >= 0")._jdf.queryExecution().optimizedPlan().toString().split("FlatMapGroupsInPandas")[0]
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
