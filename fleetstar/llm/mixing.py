@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetstar.llm.text import WORD, read_table, small_side
-from fleetstar.session import checkpointed
+from fleetstar.session import checkpointed, in_few_files
 
 # Most times that a document may be repeated, and source sizes relative to the input.
 MOST_COPIES = 3
@@ -47,7 +47,7 @@ def _fill_gaps(spare: DataFrame, ends: DataFrame) -> DataFrame:
     fitting documents fit together, and what fits of the next one, so few steps are needed.
     """
     units = spare.where(F.col("size") < 2 * F.col("gap")).groupBy("source", "bucket", "rank", "doc_id").agg(F.sum("size").alias("size"))
-    units = checkpointed(units)
+    units = in_few_files(units)
     gaps = ends.select("_source", "gap", (F.col("cut") - 1).alias("passed"))
     taken = units.select("source", "doc_id").limit(0)
     through = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -61,24 +61,24 @@ def _fill_gaps(spare: DataFrame, ends: DataFrame) -> DataFrame:
         fitting = _with_source(units, gaps).where((F.col("bucket") > F.col("passed")) & (F.col("size") <= F.col("gap")))
         buckets = fitting.groupBy("source", "bucket").agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
         buckets = buckets.withColumn("left", F.col("gap") - F.coalesce(F.sum("words").over(through), F.lit(0))).where("left > 0")
-        buckets = checkpointed(buckets.select(F.col("source").alias("_from"), F.col("bucket").alias("_bucket"), "left", F.col("gap").alias("most")))
+        buckets = in_few_files(buckets.select(F.col("source").alias("_from"), F.col("bucket").alias("_bucket"), "left", F.col("gap").alias("most")))
         if buckets.isEmpty():
             break
         reached = units.join(small_side(buckets), units["source"].eqNullSafe(buckets["_from"]) & (F.col("bucket") == F.col("_bucket"))).where("size <= most")
         ordered = reached.groupBy("source", "bucket").agg(F.first("left").alias("gap"), F.sort_array(F.collect_list(F.struct("rank", "doc_id", "size"))).alias("units"))
-        step = checkpointed(ordered.select("source", "bucket", F.aggregate("units", F.struct("gap", F.array().cast(ids).alias("ids")), take).alias("_took")))
+        step = in_few_files(ordered.select("source", "bucket", F.aggregate("units", F.struct("gap", F.array().cast(ids).alias("ids")), take).alias("_took")))
         taken = taken.unionByName(step.select("source", F.explode("_took.ids").alias("doc_id")))
         left = step.groupBy(F.col("source").alias("_from")).agg(F.min("_took.gap").alias("_left"), F.max("bucket").alias("_reached"))
         gaps = gaps.join(left, gaps["_source"].eqNullSafe(left["_from"]), "left")
-        gaps = checkpointed(gaps.select("_source", F.coalesce("_left", "gap").alias("gap"), F.coalesce("_reached", "passed").alias("passed")))
+        gaps = in_few_files(gaps.select("_source", F.coalesce("_left", "gap").alias("gap"), F.coalesce("_reached", "passed").alias("passed")))
 
     # One more document per source, if it brings the source nearer to its target.
-    taken = checkpointed(taken)
+    taken = in_few_files(taken)
     gone = taken.select(F.col("source").alias("_source"), F.col("doc_id").alias("_id"))
     rest = units.join(small_side(gone), units["source"].eqNullSafe(gone["_source"]) & units["doc_id"].eqNullSafe(gone["_id"]), "left_anti")
     miss = F.abs(F.col("gap") - F.col("size"))
     last = _with_source(rest, gaps).where(miss < F.col("gap")).groupBy("source").agg(F.min(F.struct(miss, "rank", "doc_id")).alias("_best"))
-    return checkpointed(taken.unionByName(last.select("source", "_best.doc_id")))
+    return in_few_files(taken.unionByName(last.select("source", "_best.doc_id")))
 
 
 def mix_sources(documents: DataFrame, weights: list[float], seed: int = 7, most_copies: int = MOST_COPIES) -> DataFrame:
@@ -102,7 +102,7 @@ def mix_sources(documents: DataFrame, weights: list[float], seed: int = 7, most_
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")).withColumn("weight", F.array(*map(F.lit, weights))[turn % len(weights)])
     due = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     sources = source_targets(sizes, most_copies).withColumn("whole", F.least(F.floor(due + 1e-12), F.lit(most_copies))).withColumn("odds", F.greatest(due - F.col("whole"), F.lit(0.0)))
-    sources = checkpointed(sources.select(F.col("source").alias("_source"), "source_size", "target", "whole", "odds", (F.col("odds") * F.col("source_size")).alias("wanted"), F.ceil(F.col("n") / BUCKET_DOCUMENTS).alias("buckets")))
+    sources = in_few_files(sources.select(F.col("source").alias("_source"), "source_size", "target", "whole", "odds", (F.col("odds") * F.col("source_size")).alias("wanted"), F.ceil(F.col("n") / BUCKET_DOCUMENTS).alias("buckets")))
 
     # Random odds over inclusion odds. Mapped to (0, 1), the quotient gives the ranges of ranks.
     quotient = (F.col("u") / (1 - F.col("u"))) / (F.col("odds") / (1 - F.col("odds")))
@@ -114,7 +114,7 @@ def mix_sources(documents: DataFrame, weights: list[float], seed: int = 7, most_
     buckets = open_.groupBy("source", "bucket").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
     buckets = buckets.withColumn("before", F.coalesce(F.sum("words").over(through), F.lit(0)))
     cuts = buckets.where((F.col("before") <= F.col("wanted")) & (F.col("before") + F.col("words") > F.col("wanted")))
-    cuts = checkpointed(cuts.select(F.col("source").alias("_source"), F.col("bucket").alias("cut"), "before", F.col("wanted").alias("due")))
+    cuts = in_few_files(cuts.select(F.col("source").alias("_source"), F.col("bucket").alias("cut"), "before", F.col("wanted").alias("due")))
 
     # The range at the cut is ordered; ranks are taken while their words still fit.
     at_cut = _with_source(open_, cuts).where(F.col("bucket") == F.col("cut"))
@@ -122,7 +122,7 @@ def mix_sources(documents: DataFrame, weights: list[float], seed: int = 7, most_
     ends = at_cut.withColumn("_end", F.col("before") + running).where(F.col("_end") <= F.col("wanted"))
     ends = ends.groupBy("source").agg(F.max("_end").alias("reached"), F.max(F.struct("rank", "doc_id")).alias("last"))
     ends = _with_source(cuts.withColumnRenamed("_source", "source"), ends.withColumnRenamed("source", "_source"))
-    ends = checkpointed(ends.select(F.col("source").alias("_source"), "cut", (F.col("due") - F.coalesce("reached", "before")).alias("gap"), "last"))
+    ends = in_few_files(ends.select(F.col("source").alias("_source"), "cut", (F.col("due") - F.coalesce("reached", "before")).alias("gap"), "last"))
 
     inside = (F.col("bucket") < F.col("cut")) | ((F.col("bucket") == F.col("cut")) & F.coalesce(F.struct("rank", "doc_id") <= F.col("last"), F.lit(False)))
     sampled = _with_source(ranked, ends).withColumn("inside", (F.col("odds") > 0) & F.coalesce(inside, F.lit(True)))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetstar.llm.text import WordHashes, read_table, ship_by_value, small_side, spaced_words
 from fleetstar.operators.graph import connected_components
-from fleetstar.session import checkpointed
+from fleetstar.session import checkpointed, in_few_files
 
 # Near duplicates share this percentage of the shingles that either has, unless told otherwise.
 SHINGLE_WORDS, PERCENT = 5, 80
@@ -191,12 +191,12 @@ def _verified(candidates: DataFrame, sets: DataFrame, texts: DataFrame, size: in
         return pd.Series(found, dtype=bool)
 
     sketch = sets.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sa")), sets.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sb"))
-    likely = checkpointed(candidates.join(sketch[0], "a").join(sketch[1], "b").where(may_match("sa", "sb")).select("a", "b"))
+    likely = in_few_files(candidates.join(sketch[0], "a").join(sketch[1], "b").where(may_match("sa", "sb")).select("a", "b"))
     # Only texts that a pair needs are moved; their ids are few as long as they fit a broadcast.
-    ids = checkpointed(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    ids = in_few_files(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = texts.join(small_side(ids, 2_000_000), "doc_id", "left_semi")
     text = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("ta")), texts.select(F.col("doc_id").alias("b"), F.col("text").alias("tb"))
-    return checkpointed(likely.join(text[0], "a").join(text[1], "b").where(match("ta", "tb")).select("a", "b"))
+    return in_few_files(likely.join(text[0], "a").join(text[1], "b").where(match("ta", "tb")).select("a", "b"))
 
 
 def similar_components(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -210,7 +210,7 @@ def similar_components(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     sets = checkpointed(shingle_sets(documents, size))
     filled = sets.where("n_shingles > 0")
-    kinds = checkpointed(filled.groupBy("digest").agg(F.min("doc_id").alias("kind")))
+    kinds = in_few_files(filled.groupBy("digest").agg(F.min("doc_id").alias("kind")))
     single = filled.join(kinds, "digest").where("doc_id = kind").dropDuplicates(["doc_id"]).select("doc_id", "sketch", *_PARITY)
     single = checkpointed(single)
     texts = documents.dropDuplicates(["doc_id"]) if documents.count() > sets.select("doc_id").distinct().count() else documents
@@ -221,12 +221,12 @@ def similar_components(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     prefixes = checkpointed(prefixes.join(shared, "shingle", "left_semi"))
     # The first leaders are those with the fewest shingles of their own: what a group was copied from.
     own = prefixes.groupBy("doc_id").agg((-F.count("*") / F.first("n")).alias("rank"))
-    labels, links = checkpointed(own.withColumn("label", F.col("doc_id"))), None
+    labels, links = in_few_files(own.withColumn("label", F.col("doc_id"))), None
     for round_number in range(LEADER_ROUNDS):
         rows = prefixes.join(labels, "doc_id")
         leaders = rows.groupBy("shingle").agg(F.min_by(F.struct(F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("at").alias("atb"), F.col("label").alias("lb")), F.struct("rank", "doc_id")).alias("_lead"), F.min("label").alias("low"), F.max("label").alias("high"))
-        leaders = checkpointed(leaders.where("low != high").select("shingle", "_lead.*"))
-        prefixes = checkpointed(prefixes.join(leaders.select("shingle"), "shingle", "left_semi"))
+        leaders = in_few_files(leaders.where("low != high").select("shingle", "_lead.*"))
+        prefixes = in_few_files(prefixes.join(leaders.select("shingle"), "shingle", "left_semi"))
         pairs = prefixes.join(labels, "doc_id").join(leaders, "shingle").where("label != lb")
         pairs = pairs.select(F.col("doc_id").alias("a"), "b", F.col("n").alias("na"), "nb", F.col("at").alias("ata"), "atb")
         # One leader a document is enough here, the one it shares most with.
@@ -237,7 +237,7 @@ def similar_components(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
 
     rows = prefixes.join(labels, "doc_id")
     mixed = rows.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("shingle")
-    rows = checkpointed(rows.join(checkpointed(mixed), "shingle", "left_semi").join(single.select("doc_id", *_PARITY), "doc_id"))
+    rows = checkpointed(rows.join(in_few_files(mixed), "shingle", "left_semi").join(single.select("doc_id", *_PARITY), "doc_id"))
     left = rows.select("shingle", F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("at").alias("ata"), F.col("label").alias("la"), *[F.col(p).alias(f"{p}a") for p in _PARITY])
     right = rows.select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("at").alias("atb"), F.col("label").alias("lb"), *[F.col(p).alias(f"{p}b") for p in _PARITY])
     rest = _same_parity(_early_enough(left.join(right, "shingle").where("la < lb"), percent), percent)
@@ -267,13 +267,13 @@ def _same_parity(pairs: DataFrame, percent: int) -> DataFrame:
 
 def _labels(single: DataFrame, links: DataFrame) -> DataFrame:
     found = connected_components(links, "a", "b").select(F.col("node").alias("doc_id"), "component")
-    return checkpointed(single.select("doc_id").join(found, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("label")))
+    return in_few_files(single.select("doc_id").join(found, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("label")))
 
 
 def keep_one_of_each(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """One document of every group of near duplicates: the one with the smallest doc_id."""
     others = similar_components(documents, size, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(checkpointed(others), "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(in_few_files(others), "doc_id", "left_anti").select(*documents.columns)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstar.llm.text import encode, read_table, ship_by_value, small_side
-from fleetstar.session import checkpointed
+from fleetstar.session import checkpointed, in_few_files
 
 LENGTH = 200
 # Bytes that one suffix array orders on average, and most bytes with one anchor that it orders.
@@ -183,10 +183,10 @@ def find_repeats(documents: DataFrame, length: int = LENGTH, array_bytes: int =
     whole = shared.where("not differs").select("doc_id", "first", "last").unionByName(again.select("doc_id", "first", "last"))
 
     # Anchors whose surroundings differ: one stretch of each kind, unless all kinds repeat anyway.
-    single = checkpointed(kinds.where("differs and n = 1").select("anchor").distinct())
+    single = in_few_files(kinds.where("differs and n = 1").select("anchor").distinct())
     needed = kinds.where("differs").join(single, "anchor", "left_semi").select("one.*", "anchor", (F.col("n") == 1).alias("open"))
-    needed = checkpointed(needed)
-    weights = checkpointed(needed.groupBy("anchor").agg(F.sum(F.col("last") - F.col("first") + length).alias("bytes")))
+    needed = in_few_files(needed)
+    weights = in_few_files(needed.groupBy("anchor").agg(F.sum(F.col("last") - F.col("first") + length).alias("bytes")))
     total, largest = weights.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.coalesce(F.max("bytes"), F.lit(0))).first()
     wanted = needed.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "anchor", "open")).alias("wanted"))
 
@@ -216,7 +216,7 @@ def find_repeats(documents: DataFrame, length: int = LENGTH, array_bytes: int =
 def _with_cuts(documents: DataFrame, length: int, kept_type: str) -> DataFrame:
     """Adds _cut: n_bytes, n_removed, n_spans and what is kept, null where nothing is removed."""
     ranges = find_repeats(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null"), length)
-    ranges = checkpointed(ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_ranges")))
+    ranges = in_few_files(ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_ranges")))
     finish = bytes if kept_type == "binary" else lambda raw: raw.decode("utf-8", "ignore")
 
     @F.pandas_udf(f"struct<kept:{kept_type},n_bytes:bigint,n_removed:bigint,n_spans:bigint>")

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetstar.session import checkpointed, stored
+from fleetstar.session import checkpointed, in_few_files, stored
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     a null end, loops and repeated edges change nothing.
     """
     pairs = edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
-    links = stored(pairs.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col("u") != F.col("v"))).distinct())
+    links = in_few_files(pairs.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col("u") != F.col("v"))).distinct(), stored)
     seen = None
     while True:
         state = links.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64("u", "v").cast("decimal(20,0)")), F.lit(0))).first()

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+# Rows that a file holds on average where narrow results are gathered in few files.
+ROWS_PER_FILE = 20_000
+
 # Settings the jobs are designed for. Adaptive execution re-plans joins at run time
 # (broadcasting a side only once its measured size is under the threshold), splits
 # skewed partitions and coalesces small ones.
@@ -83,3 +88,18 @@ def stored(df: DataFrame) -> DataFrame:
     folder = new_run_folder(df.sparkSession, "steps")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def in_few_files(df: DataFrame, write: Callable[[DataFrame], DataFrame] = checkpointed) -> DataFrame:
+    """`df` written by `write`, in as many files as its rows need instead of one for every partition.
+
+    For rows of a few ids and numbers, of which there may be very few: they are computed on all
+    partitions, held on the executors' disks, counted and then written. Where the shared folder is
+    a local one, every file also starts processes that set its permissions. There are two
+    files at least, as Spark does all that follows on a single partition in one task.
+    """
+    held = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        return write(held.coalesce(held.count() // ROWS_PER_FILE + 2))
+    finally:
+        held.unpersist()

@@ -6,12 +6,15 @@ The inputs are random and include one hot key holding a large share of the rows.
 import datetime as dt
 import random
 from collections import Counter
+from pathlib import Path
 
+from pyspark.sql import functions as F
 
-
-from fleetstar.operators.graph import components_by_shared_keys
+from fleetstar.llm.mixing import mix_sources
+from fleetstar.operators.graph import components_by_shared_keys, connected_components
 from fleetstar.operators.intervals import busy_periods, gaps_between, kth_smallest, overlapping_pairs
 from fleetstar.operators.sketches import heavy_hitters
+from fleetstar.session import state_root
 
 BASE = dt.datetime(2025, 1, 1)
 
@@ -111,3 +114,24 @@ def test_components_match_union_find(spark):
 def test_a_long_chain_is_one_component(spark):
     links = spark.range(300).selectExpr("id AS n", "explode(array(id, id + 1)) AS k")
     assert components_by_shared_keys(links, "n", "k").where("component = 0").count() == 300
+
+
+def test_small_results_need_few_files(spark, tmp_path):
+    """Links, labels and sums of a few rows are not written as one file for every shuffle partition."""
+    changed = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    folder = Path(state_root(spark).removeprefix("file:"))
+    files = set(folder.rglob("part-*"))
+    docs = spark.createDataFrame([(i, f"a b c d e f g h {i // 2}", "xy"[i % 2]) for i in range(30)], "doc_id long, text string, source string")
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        mixed = mix_sources(docs, [1.0, 2.0])
+        assert mixed.count() == 30
+        assert len(set(folder.rglob("part-*")) - files) < 80
+        linked = connected_components(docs.select("doc_id", (F.col("doc_id") - 1).alias("other")).where("doc_id > 0"), "doc_id", "other")
+        assert {r["component"] for r in linked.collect()} == {0} and linked.count() == 30
+        assert len(set(folder.rglob("part-*")) - files) < 110
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
